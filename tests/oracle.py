@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).normalize()
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -38,7 +38,15 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(round(x, 3) if isinstance(x, float) else x)) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of(df) -> list[tuple]:
@@ -56,5 +64,5 @@ def assert_matches(df, folder: str, sql: str, ordered: bool = False) -> list[tup
         expected = sorted(expected, key=_key)
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
-        assert g == e, (g, e)
+        assert _same(g, e), (g, e)
     return got
