@@ -147,20 +147,22 @@ def attach_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def run_status_report(
-    runs: DataFrame,
+def package_latest(runs: DataFrame, package: str = "Masterpackage%") -> DataFrame:
+    """Aggregation step of :func:`run_status_report`: per package, latest run and last success.
+
+    Also usable as a streaming aggregation, whose result grows only with the
+    number of packages.
+    """
+    return _package_runs(runs.where(like("package_name", package)))
+
+
+def report_from_latest(
+    latest: DataFrame,
     project: str = "%",
     package: str = "Masterpackage%",
     execution_id: int | None = None,
 ) -> DataFrame:
-    """Latest run of each package with its last success, sorted by ``exec_id`` descending.
-
-    The package pattern filters runs before the aggregate. The project pattern
-    and ``execution_id`` filter the chosen latest run afterwards, so asking for
-    an older run id returns nothing.
-    """
-    kept = runs.where(like("package_name", package))
-    latest = _package_runs(kept)
+    """Projection step of :func:`run_status_report` over :func:`package_latest` rows."""
     cond = like("latest.project_name", project) & like("latest.package_name", package)
     if execution_id is not None:
         cond = cond & (F.col("latest.execution_id") == F.lit(execution_id))
@@ -181,6 +183,21 @@ def run_status_report(
     )
 
 
+def run_status_report(
+    runs: DataFrame,
+    project: str = "%",
+    package: str = "Masterpackage%",
+    execution_id: int | None = None,
+) -> DataFrame:
+    """Latest run of each package with its last success, sorted by ``exec_id`` descending.
+
+    The package pattern filters runs before the aggregate. The project pattern
+    and ``execution_id`` filter the chosen latest run afterwards, so asking for
+    an older run id returns nothing.
+    """
+    return report_from_latest(package_latest(runs, package), project, package, execution_id)
+
+
 def _ended_this_week(report: DataFrame, as_of: dt.datetime) -> Column:
     return F.col("end_time") >= ts_literal(week_start(as_of))
 
