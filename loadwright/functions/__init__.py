@@ -7,6 +7,7 @@ functions, so it stays inside whole-stage code generation.
 from loadwright.functions.names import like, like_regex, name_key
 from loadwright.functions.text import drop_final_comma, message_signature, trim_whitespace
 from loadwright.functions.time import (
+    floor_time,
     minute_boundaries,
     minute_index,
     seconds_between,
@@ -20,6 +21,7 @@ from loadwright.functions.status import STATUS_LABELS, status_label
 __all__ = [
     "STATUS_LABELS",
     "drop_final_comma",
+    "floor_time",
     "like",
     "like_regex",
     "message_signature",

@@ -67,3 +67,10 @@ def week_start_date(col: Column | str) -> Column:
     """Date of the Sunday on or before each value."""
     c = _col(col)
     return F.date_sub(F.to_date(c), F.dayofweek(c) - 1)
+
+
+def floor_time(col: Column | str, seconds: int) -> Column:
+    """Cut a timestamp down to a multiple of ``seconds`` since midnight 1970-01-01 (e.g. 3600: the hour)."""
+    c = _col(col)
+    micros = F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01 00:00:00"), c)
+    return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(seconds * 1_000_000)), c)
