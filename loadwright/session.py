@@ -53,3 +53,18 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name below :func:`shared_root` for one job run."""
     return f"{shared_root(spark)}/loadwright/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the shared folder and return a DataFrame reading it.
+
+    Uses ``checkpoint()`` when the SparkContext has a checkpoint folder, else
+    writes Parquet to a fresh folder below :func:`shared_root`. Either way the
+    data survives the loss of an executor, unlike a local checkpoint.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = fresh_folder(spark, "lineage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
