@@ -90,3 +90,13 @@ def exact_quantiles(
             for i, name in enumerate(names)
         ],
     )
+
+
+def tag_pieces(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """``df`` range-partitioned on ``(keys, order)``, each row tagged with its piece, materialized."""
+    return _tag(df, keys, order)
+
+
+def join_pieces(tagged: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFrame:
+    """Join per-piece values (one row per group and piece) to the rows of that piece."""
+    return _join_pieces(tagged, pieces, keys)

@@ -24,3 +24,31 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, job, sql, ordered):
     tables = request.getfixturevalue(folder)
     assert_matches(job(spark, tables), tables, sql, ordered=ordered)
+
+
+def test_recovery_times_on_one_big_package(spark):
+    import random
+
+    from loadwright.operators import run_analytics as ra
+
+    rng = random.Random(11)
+    # A made-up log where one package owns most runs, so it spans many range pieces.
+    rows = []
+    for i in range(1, 2001):
+        pkg = "Hot" if i % 5 else f"Cold{i % 3}"
+        status = rng.choice([4, 4, 7, 7, 2, 9])
+        rows.append((i, "f", "p", pkg, status, None, None))
+    schema = ("execution_id long, folder_name string, project_name string, package_name string, status int, "
+              "start_time timestamp_ntz, end_time timestamp_ntz")
+    df = spark.createDataFrame(rows, schema).repartition(5)
+    got = sorted((r.failed_exec_id, r.recovered_exec_id) for r in ra.recovery_times(df).collect())
+    expected = []
+    by_pkg = {}
+    for r in rows:
+        by_pkg.setdefault(r[3], []).append(r)
+    for seq in by_pkg.values():
+        for j, r in enumerate(seq):
+            if r[4] == 4 and (j == 0 or seq[j - 1][4] != 4):
+                nxt = next((x[0] for x in seq[j + 1:] if x[4] == 7), None)
+                expected.append((r[0], nxt))
+    assert got == sorted(expected)
