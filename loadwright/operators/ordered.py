@@ -100,3 +100,40 @@ def tag_pieces(df: DataFrame, keys: list[str], order: str) -> DataFrame:
 def join_pieces(tagged: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFrame:
     """Join per-piece values (one row per group and piece) to the rows of that piece."""
     return _join_pieces(tagged, pieces, keys)
+
+
+def rank_in_group(df: DataFrame, keys: list[str], order: str, out: str = "_rank") -> DataFrame:
+    """Add ``out``: 0-based position of each row within its group by ``order`` (ties broken arbitrarily).
+
+    With a rank, "the previous row" or "the last k rows" of a group become
+    equi-joins on ``(keys, rank - j)``, whose keys are unique, so no group
+    ends up in one task.
+    """
+    tagged = _tag(df, keys, order)
+    pieces = tagged.groupBy(*keys, PID).agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(*keys).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select(*keys, PID, F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy(*keys, PID).orderBy(order)
+    return (
+        _join_pieces(tagged, pieces, keys)
+        .withColumn(out, F.col("_offset") + F.row_number().over(local) - 1)
+        .drop("_offset", PID)
+    )
+
+
+def preceding_rows(ranked: DataFrame, keys: list[str], rank: str, depth: int, columns: list[str]) -> DataFrame:
+    """For each row, the ``columns`` of the up to ``depth`` rows just before it in its group.
+
+    Returns one row per (row, earlier row) pair with ``_back`` = 1..depth: the
+    rank of the earlier row is ``rank - _back``. Output grows by at most
+    ``depth`` rows per input row.
+    """
+    wanted = ranked.select(*keys, F.col(rank).alias("_self"), F.explode(F.sequence(F.lit(1), F.lit(depth))).alias("_back"))
+    wanted = wanted.withColumn("_other", F.col("_self") - F.col("_back")).where(F.col("_other") >= 0)
+    earlier = ranked.select(*keys, F.col(rank).alias("_other"), *[F.col(c).alias(f"_prev_{c}") for c in columns])
+    cond = (wanted["_other"] == earlier["_other"])
+    for k in keys:
+        cond = cond & wanted[k].eqNullSafe(earlier[k])
+    return wanted.join(earlier, cond).select(
+        *[wanted[k] for k in keys], "_self", "_back", *[f"_prev_{c}" for c in columns]
+    )

@@ -39,3 +39,21 @@ def test_running_total_matches_cumsum(spark, skewed):
         totals[r.g] = totals.get(r.g, 0) + r.d
         expected[(r.g, r.t)] = totals[r.g]
     assert {(r.g, r.t): r.total for r in out} == expected
+
+
+def test_rank_and_preceding_rows(spark, skewed):
+    from loadwright.operators.ordered import preceding_rows, rank_in_group
+
+    ranked = rank_in_group(skewed, ["g"], "t", "r")
+    rows = skewed.collect()
+    by_group = {}
+    for r in sorted(rows, key=lambda r: r.t):
+        by_group.setdefault(r.g, []).append(r.t)
+    expected = {(g, t): i for g, ts in by_group.items() for i, t in enumerate(ts)}
+    assert {(r.g, r.t): r.r for r in ranked.collect()} == expected
+    prev = preceding_rows(ranked, ["g"], "r", 3, ["t"]).collect()
+    got = sorted((r.g or "", r._self, r._back, r._prev_t) for r in prev)
+    want = sorted(
+        (g or "", i, j, ts[i - j]) for g, ts in by_group.items() for i in range(len(ts)) for j in (1, 2, 3) if i - j >= 0
+    )
+    assert got == want
