@@ -163,6 +163,20 @@ GROUP BY fk, pk, nk, n.folder_name, n.project_name, n.package_name, e.week_start
 """
 
 
+PACKAGE_RUN_GAPS_SQL = f"""
+WITH {_KEYED}, {_NAMES}, {_CLOCK},
+g AS (SELECT fk, pk, nk,
+             (epoch_us(start_time) - epoch_us(lag(start_time) OVER (PARTITION BY fk, pk, nk ORDER BY start_time))) / 3.6e9 AS gap_h
+      FROM k WHERE start_time IS NOT NULL),
+m AS (SELECT fk, pk, nk, count(gap_h) AS gaps, quantile_cont(gap_h, 0.5) AS median_gap_h FROM g GROUP BY ALL),
+l AS (SELECT fk, pk, nk, count(*) AS runs, max(start_time) AS last_start FROM k WHERE start_time IS NOT NULL GROUP BY ALL)
+SELECT n.folder_name, n.project_name, n.package_name, l.runs, l.last_start, m.median_gap_h,
+       (epoch_us(clock.t) - epoch_us(l.last_start)) / 3.6e9 AS hours_since_last,
+       coalesce(m.gaps >= 3 AND (epoch_us(clock.t) - epoch_us(l.last_start)) / 3.6e9 > 3 * m.median_gap_h, false) AS overdue
+FROM l JOIN names n USING (fk, pk, nk) LEFT JOIN m USING (fk, pk, nk), clock
+"""
+
+
 def _runs(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "executions")
 
@@ -231,3 +245,9 @@ def top_error_messages(spark: SparkSession, tables: str) -> DataFrame:
 def error_messages_by_package_week(spark: SparkSession, tables: str) -> DataFrame:
     """Weekly error counts per package."""
     return msg.error_messages_by_package_week(_runs(spark, tables), _messages(spark, tables))
+
+
+def package_run_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Usual interval between run starts of every package, and which are overdue at the end of the log."""
+    runs = _runs(spark, tables)
+    return ra.package_run_gaps(runs, log_clock(runs))

@@ -16,6 +16,7 @@ CASES = [
     (jobs.orphan_messages, jobs.ORPHAN_MESSAGES_SQL, False),
     (jobs.top_error_messages, jobs.TOP_ERROR_MESSAGES_SQL, True),
     (jobs.error_messages_by_package_week, jobs.ERROR_MESSAGES_BY_PACKAGE_WEEK_SQL, False),
+    (jobs.package_run_gaps, jobs.PACKAGE_RUN_GAPS_SQL, False),
 ]
 
 
