@@ -149,16 +149,36 @@ class Warehouse:
         rows = self.spark.read.parquet(path).count()
         self.publish(namespace, name, path, version, rows)
 
+    def publish_empty(self, namespace: str, name: str, schema: T.StructType) -> None:
+        """Make the table an empty version with ``schema``: a view over typed NULLs, no files."""
+        self.ensure_namespace(namespace)
+        columns = ", ".join(
+            f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name.replace('`', '``')}`" for f in schema.fields
+        )
+        props = {VERSION_PROPERTY: "empty", ROWS_PROPERTY: "0"}
+        text = ", ".join(f"'{k}'='{_sql_text(v)}'" for k, v in props.items())
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(namespace, name)} TBLPROPERTIES ({text}) "
+            f"AS SELECT {columns} WHERE false"
+        )
+
     def ensure_table(self, namespace: str, name: str, schema: T.StructType) -> bool:
         """Create an empty table with ``schema`` unless it exists; True when created."""
         self.ensure_namespace(namespace)
         if self.exists(namespace, name):
             return False
-        path = self.new_path(namespace, name, "empty")
-        self.spark.createDataFrame([], schema).write.parquet(path)
-        self.publish(namespace, name, path, "empty", 0)
+        self.publish_empty(namespace, name, schema)
         return True
 
+    def restore(self, namespace: str, name: str, properties: dict[str, str], schema: T.StructType) -> None:
+        """Point the table back to the version described by ``properties`` (from :meth:`properties`)."""
+        if PATH_PROPERTY in properties:
+            self.publish(
+                namespace, name, properties[PATH_PROPERTY], properties[VERSION_PROPERTY], int(properties[ROWS_PROPERTY])
+            )
+        else:
+            self.publish_empty(namespace, name, schema)
+
 
 def _write_checked(
     wh: Warehouse,
@@ -428,11 +448,12 @@ def quarantine_load(
         good_rows = spark.read.parquet(stage_path).count()
         bad_rows = spark.read.parquet(bad_path).count()
         previous = wh.properties(STAGE, name)
+        previous_schema = wh.read(STAGE, name).schema
         wh.publish(STAGE, name, stage_path, version, good_rows)
         try:
             wh.publish(QUARANTINE, name, bad_path, version, bad_rows)
         except Exception:
-            wh.publish(STAGE, name, previous[PATH_PROPERTY], previous[VERSION_PROPERTY], int(previous[ROWS_PROPERTY]))
+            wh.restore(STAGE, name, previous, previous_schema)
             raise
     finally:
         classified.unpersist()

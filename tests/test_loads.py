@@ -172,3 +172,20 @@ def test_trim_restores_padded_documents(spark, sf001):
     pads = F.element_at(F.array(F.lit(""), F.lit("  "), F.lit("\t\t"), F.lit("\r\n")), (F.col("doc_id") % 4 + 1).cast("int"))
     padded = docs.withColumn("text", F.concat(pads, F.col("text"), pads))
     assert clean.trim_columns(padded).exceptAll(docs).count() == 0
+
+
+def test_quarantine_rolls_stage_back_when_second_publish_fails(spark, wh, sf001, monkeypatch):
+    spec = jobs.journal_spec(spark, sf001)
+    source = spark.read.parquet(f"{sf001}/journal_lines.parquet")
+    real = loads.Warehouse.publish
+
+    def failing(self, namespace, name, path, version, rows):
+        if namespace == loads.QUARANTINE:
+            raise RuntimeError("made-up catalog failure")
+        return real(self, namespace, name, path, version, rows)
+
+    monkeypatch.setattr(loads.Warehouse, "publish", failing)
+    with pytest.raises(RuntimeError):
+        loads.quarantine_load(source, spec, wh, LOAD_TIME)
+    assert wh.current_version("Stage", spec.stage_name) == "empty"
+    assert wh.read("Stage", spec.stage_name).count() == 0
