@@ -12,9 +12,10 @@ same load time recognizes work already published and resumes instead of
 loading twice. Old version folders are never deleted by a load.
 
 Within one load the data is read once: conforming, stamping, range
-partitioning on the key and writing are one job, and row, type and NULL
-counts are collected from that same job with ``observe``. The key check reads
-back only the key columns of the written files.
+partitioning on the key and writing are one job, and the row, type, NULL and
+repeated-key counts are collected from that same job with ``observe``. Range
+partitioning puts equal keys in one task, next to each other, so counting the
+rows per key needs no shuffle of its own.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import re
 import uuid
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -203,10 +204,14 @@ def _write_checked(
     metrics.append((F.count_if(any_null(required)) if required else F.lit(0).cast("long")).alias("null_violations"))
     out = df
     if key:
+        # Range partitioning on the key already clusters and sorts equal keys, so
+        # the per-key count below adds no shuffle: it runs in the write's tasks.
         out = out.repartitionByRange(*key).sortWithinPartitions(*key)
-    out = out.observe(obs, *metrics)
-    if violations:
-        out = out.drop(violations)
+        out = out.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+        metrics.append(F.count_if((F.col("_key_rows") > 1) | any_null(key)).alias("key_violations"))
+    else:
+        metrics.append(F.lit(0).cast("long").alias("key_violations"))
+    out = out.observe(obs, *metrics).drop(*([violations] if violations else []), *(["_key_rows"] if key else []))
     path = wh.new_path(namespace, name, version)
     result = LoadResult(label, layer, "failed", 0)
     try:
@@ -214,9 +219,7 @@ def _write_checked(
         m = obs.get
         result.type_violations = int(m["type_violations"])
         result.null_violations = int(m["null_violations"])
-        if key:
-            written = wh.spark.read.parquet(path).select(*key)
-            result.key_violations = int(key_counts(written, key).agg(key_violation_rows(written, key)).first()[0])
+        result.key_violations = int(m["key_violations"])
         problems = [
             f"{n} {what}"
             for n, what in (
