@@ -108,7 +108,7 @@ def primary_key_columns(catalog: Catalog) -> DataFrame:
 def column_inventory_with_type(
     catalog: Catalog, schema: str | None = None, table: str | None = None
 ) -> DataFrame:
-    """:func:`column_inventory` plus the object's ``ObjectType``."""
+    """:func:`column_inventory` plus the object's ``ObjectType`` and the column's ``SystemTypeId``."""
     objects = catalog.objects.select(*DB, "object_id", "schema_id", F.col("name").alias("ObjectName"), F.col("type").alias("ObjectType"))
     if table is not None:
         objects = objects.where(name_key("ObjectName") == name_key(F.lit(table)))
@@ -119,7 +119,7 @@ def column_inventory_with_type(
         *DB, "object_id", "column_id", F.col("name").alias("ColumnName"), "user_type_id", "max_length",
         "precision", "scale", "collation_name", "is_nullable",
     )
-    types = catalog.types.select(*DB, "user_type_id", F.col("name").alias("DataTypeName"))
+    types = catalog.types.select(*DB, "user_type_id", F.col("name").alias("DataTypeName"), "system_type_id")
     dbs = catalog.databases.select(*DB, F.col("name").alias("DbName"))
     joined = (
         columns.join(objects, DB + ["object_id"])
@@ -143,6 +143,7 @@ def column_inventory_with_type(
         F.col("is_nullable").alias("ColumnNullable"),
         F.col("key_ordinal").alias("PrimaryKeyColumnOrdinal"),
         "ObjectType",
+        F.col("system_type_id").alias("SystemTypeId"),
     )
 
 

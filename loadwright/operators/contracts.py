@@ -70,10 +70,15 @@ class ColumnSpec:
     scale: int = 0
     nullable: bool = True
     key_ordinal: int | None = None
+    base_type: str | None = None
 
     @property
     def kind(self) -> str:
-        return self.type_name.lower()
+        """Lower-case type name; an alias type not known here is treated as its base system type."""
+        name = self.type_name.lower()
+        if name not in SPARK_TYPES and name not in ("decimal", "numeric") and self.base_type:
+            return self.base_type.lower()
+        return name
 
     @property
     def limit(self) -> int | None:
@@ -140,6 +145,11 @@ def table_spec(
         inv = inv.where(name_key("ServerName") == name_key(F.lit(server)))
     if database is not None:
         inv = inv.where(name_key("DbName") == name_key(F.lit(database)))
+    base = catalog.types.where(F.col("user_type_id") == F.col("system_type_id")).select(
+        F.col("server_name").alias("ServerName"), F.col("database_id").alias("DatabaseId"),
+        F.col("system_type_id").alias("SystemTypeId"), F.col("name").alias("BaseTypeName"),
+    )
+    inv = inv.join(base, ["ServerName", "DatabaseId", "SystemTypeId"], "left")
     rows = inv.where(~F.lower("ColumnName").isin(*[a.lower() for a in AUDIT_COLUMNS])).collect()
     if not rows:
         raise ValueError(f"table {schema}.{table} not found in the catalog")
@@ -156,6 +166,7 @@ def table_spec(
             scale=r.DataTypeScale,
             nullable=bool(r.ColumnNullable),
             key_ordinal=r.PrimaryKeyColumnOrdinal,
+            base_type=r.BaseTypeName,
         )
         for r in sorted(rows, key=lambda r: r.ColumnOrdinal)
     )

@@ -189,3 +189,11 @@ def test_quarantine_rolls_stage_back_when_second_publish_fails(spark, wh, sf001,
         loads.quarantine_load(source, spec, wh, LOAD_TIME)
     assert wh.current_version("Stage", spec.stage_name) == "empty"
     assert wh.read("Stage", spec.stage_name).count() == 0
+
+
+def test_alias_types_fall_back_to_their_base_type():
+    col = contracts.ColumnSpec("amount", "dt_money", 9, 18, 2, base_type="decimal")
+    assert col.kind == "decimal"
+    assert col.spark_type().simpleString() == "decimal(18,2)"
+    with pytest.raises(ValueError):
+        contracts.ColumnSpec("x", "mystery").spark_type()
