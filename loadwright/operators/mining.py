@@ -27,29 +27,48 @@ def message_tokens(col: Column | str) -> Column:
     return F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), F.lit(SLOT)).otherwise(t))
 
 
+def _template_id(tokens: Column) -> Column:
+    """64-bit id of a template: a hash of its tokens joined by spaces (tokens hold no whitespace)."""
+    return F.xxhash64(F.array_join(tokens, " "))
+
+
 def _merge_round(templates: DataFrame, min_support: int) -> DataFrame:
-    """One merging round over ``(tokens, messages)``: maps each template to its merged form.
+    """One merging round over ``(tid, tokens, messages)``: maps each template to its merged form.
 
     For every token position a template is generalized with a slot at that
     position; templates that share such a generalization with at least
     ``min_support - 1`` others merge into it. A template joins the merge with
     the most members (then the leftmost position).
+
+    Generalizations are compared by hash, never built: a template's hash is
+    the XOR of its per-position token hashes, so XOR-ing out one position
+    gives the key of "this template with a slot there". The work per round is
+    linear in the total number of tokens.
     """
-    positions = templates.select("tokens", F.posexplode("tokens").alias("pos", "tok")).where(F.col("tok") != SLOT)
-    variants = positions.select(
-        "tokens", "pos",
-        F.transform("tokens", lambda t, j: F.when(j == F.col("pos"), F.lit(SLOT)).otherwise(t)).alias("variant"),
+    hashed = templates.select(
+        "tid", "tokens", F.transform("tokens", lambda t, i: F.xxhash64(i, t)).alias("h")
+    ).withColumn("whole", F.aggregate("h", F.lit(0).cast("long"), lambda acc, x: acc.bitwiseXOR(x)))
+    positions = hashed.select(
+        "tid", F.size("tokens").alias("n"), "whole", F.posexplode(F.arrays_zip("tokens", "h")).alias("pos", "p")
+    ).where(F.col("p.tokens") != SLOT).select(
+        "tid", "n", "pos", F.col("whole").bitwiseXOR(F.col("p.h")).alias("masked")
     )
-    support = variants.groupBy("variant").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") >= min_support)
+    variant = ["n", "pos", "masked"]
+    support = positions.groupBy(*variant).agg(F.count(F.lit(1)).alias("members")).where(F.col("members") >= min_support)
     best = (
-        variants.join(support, "variant")
-        .groupBy("tokens")
-        .agg(F.max(F.struct(F.col("members"), -F.col("pos"), F.col("variant"))).alias("b"))
-        .select("tokens", F.col("b.variant").alias("merged"))
+        positions.join(support, variant)
+        .groupBy("tid")
+        .agg(F.max(F.struct(F.col("members"), (-F.col("pos")).alias("neg_pos"))).alias("b"))
+        .select("tid", (-F.col("b.neg_pos")).alias("slot_at"))
     )
-    return templates.join(best, "tokens", "left").select(
-        F.col("tokens").alias("before"), F.coalesce("merged", "tokens").alias("tokens"), "messages"
+    merged_tokens = F.when(
+        F.col("slot_at").isNotNull(),
+        F.transform("tokens", lambda t, i: F.when(i == F.col("slot_at"), F.lit(SLOT)).otherwise(t)),
+    ).otherwise(F.col("tokens"))
+    merged = templates.join(best, "tid", "left").select(
+        F.col("tid").alias("before"), merged_tokens.alias("tokens"), "messages"
     )
+    return merged.withColumn("tid", _template_id(F.col("tokens")))
 
 
 def message_template_mining(messages: DataFrame, rounds: int = 3, min_support: int = 2) -> DataFrame:
@@ -59,27 +78,29 @@ def message_template_mining(messages: DataFrame, rounds: int = 3, min_support: i
     that differ in one token position merge into one with a slot there. Rounds
     run on the table of distinct templates, which is far smaller than the log,
     and each round's result is materialized so the plan does not grow with
-    the rounds; the final map is joined back to every message.
+    the rounds; the final map is joined back to every message by template id.
 
     Columns: ``event_message_id, operation_id, template_id, template``.
     """
-    msgs = unique_messages(messages.where(F.col("message").isNotNull()), "operation_id", "message").withColumn(
-        "tokens", message_tokens("message")
+    msgs = unique_messages(messages.where(F.col("message").isNotNull()), "operation_id", "message").select(
+        "event_message_id", "operation_id", message_tokens("message").alias("tokens")
+    ).withColumn("origin", _template_id(F.col("tokens")))
+    current = cut_lineage(
+        msgs.groupBy(F.col("origin").alias("tid")).agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("messages"))
     )
-    templates = cut_lineage(msgs.groupBy("tokens").agg(F.count(F.lit(1)).alias("messages")))
-    mapping = templates.select(F.col("tokens").alias("origin"), "tokens")
-    current = templates
+    mapping = current.select(F.col("tid").alias("origin"), "tid")
     for _ in range(rounds):
         step = cut_lineage(_merge_round(current, min_support))
         mapping = cut_lineage(
-            mapping.join(step.select("before", F.col("tokens").alias("next")), mapping.tokens == F.col("before")).select(
-                "origin", F.col("next").alias("tokens")
+            mapping.join(step.select("before", F.col("tid").alias("next")), F.col("tid") == F.col("before")).select(
+                "origin", F.col("next").alias("tid")
             )
         )
-        current = step.groupBy("tokens").agg(F.sum("messages").alias("messages"))
-    text = F.array_join("tokens", " ")
-    final = mapping.select("origin", text.alias("template"), F.xxhash64(text).alias("template_id"))
-    return msgs.join(final, msgs.tokens == final.origin).select("event_message_id", "operation_id", "template_id", "template")
+        current = step.groupBy("tid").agg(F.first("tokens").alias("tokens"), F.sum("messages").alias("messages"))
+    final = mapping.join(current.select("tid", F.array_join("tokens", " ").alias("template")), "tid")
+    return msgs.join(final, "origin").select(
+        "event_message_id", "operation_id", F.col("tid").alias("template_id"), "template"
+    )
 
 
 def whole_text_signature(col: Column | str) -> Column:
