@@ -1,7 +1,6 @@
 import math
 import statistics
 
-import pytest
 from pyspark.sql import functions as F
 
 from loadwright.operators import mining
