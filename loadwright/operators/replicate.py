@@ -48,14 +48,22 @@ def replicate_tables(
     nothing. Rerunning with the same ``load_time`` after a stop resumes: a
     layer already holding this load's version is not loaded again.
 
+    Two selected tables whose names map to one stage table (``a_b.c`` and
+    ``a.b_c``) are refused before anything is loaded.
+
     Returns one row per table and layer: ``table_name, layer, status, row_count``.
     """
     results: list[LoadResult] = []
     spark = wh.spark
-    for ref in sorted(sources):
+    selected = [ref for ref in sorted(sources) if all(_matches(w, v) for w, v in zip((server, database, schema, table), ref))]
+    stage_names: dict[str, TableRef] = {}
+    for ref in selected:
+        stage = f"{ref[2]}_{ref[3]}".rstrip(" ").lower()
+        if stage in stage_names:
+            raise ValueError(f"{stage_names[stage]} and {ref} share the stage table Stage.{ref[2]}_{ref[3]}")
+        stage_names[stage] = ref
+    for ref in selected:
         srv, db, sch, tbl = ref
-        if not all(_matches(w, v) for w, v in zip((server, database, schema, table), ref)):
-            continue
         spec = table_spec(catalog, sch, tbl, srv, db)
         staged = stage_load(sources[ref], spec, wh, load_time, force_nullable, raise_on_failure=False)
         results.append(staged)

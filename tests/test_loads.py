@@ -63,6 +63,7 @@ def orders(spark, sf001):
 def _spec(df, key):
     types = {"bigint": "bigint", "int": "int", "double": "float", "string": "nvarchar", "timestamp_ntz": "datetime2",
              "date": "date", "boolean": "bit"}
+    assert all(k in df.columns for k in key)
     cols = []
     for f in df.schema.fields:
         t = types[f.dataType.simpleString()]
@@ -197,3 +198,36 @@ def test_alias_types_fall_back_to_their_base_type():
     assert col.spark_type().simpleString() == "decimal(18,2)"
     with pytest.raises(ValueError):
         contracts.ColumnSpec("x", "mystery").spark_type()
+
+
+def test_table_without_key_loads_without_key_check(spark, wh, orders):
+    spec = _spec(orders, [])
+    doubled = orders.unionByName(orders)
+    result = loads.stage_load(doubled, spec, wh, LOAD_TIME)
+    assert result.status == "loaded" and result.row_count == 2 * orders.count()
+
+
+def test_composite_key_loads_and_duplicates_fail(spark, wh, sf001):
+    conversations = spark.read.parquet(f"{sf001}/conversations.parquet")
+    spec = _spec(conversations, ["conv_id", "turn"])
+    assert loads.stage_load(conversations, spec, wh, LOAD_TIME).status == "loaded"
+    lineitem = spark.read.parquet(f"{sf001}/lineitem.parquet").select("l_orderkey", "l_linenumber", "l_quantity")
+    with pytest.raises(loads.LoadFailed):
+        loads.checked_load(lineitem, _spec(lineitem, ["l_orderkey", "l_linenumber"]), wh)
+
+
+def test_known_duplicate_key_counts(spark, sf001):
+    lineitem = spark.read.parquet(f"{sf001}/lineitem.parquet")
+    assert contracts.key_violations(lineitem, ["l_orderkey", "l_linenumber"]).count() == 11785
+    orders = spark.read.parquet(f"{sf001}/orders.parquet")
+    assert contracts.key_violations(orders, ["o_orderkey"]).count() == 0
+
+
+def test_replicate_refuses_stage_name_collisions(spark, wh, sf001):
+    from loadwright.operators.replicate import replicate_tables
+    from loadwright.sources import load_catalog
+
+    source = spark.read.parquet(f"{sf001}/journal_lines.parquet")
+    refs = {("s", "d", "a_b", "c"): source, ("s", "d", "a", "b_c"): source}
+    with pytest.raises(ValueError, match="share the stage table"):
+        replicate_tables(load_catalog(spark, sf001), refs, wh, load_time=LOAD_TIME)
