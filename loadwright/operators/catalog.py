@@ -47,10 +47,11 @@ def select_databases(databases: DataFrame, user_only: bool = True, names: str |
 def union_catalogs(catalog: Catalog) -> dict[str, DataFrame]:
     """Every relation tagged with its database's name (NULL when the database row is absent).
 
-    Rows are never dropped or merged: the database relation is unique per
-    server and id, so the left join adds one column and no rows.
+    Rows are never dropped or merged: the names are reduced to one per server
+    and database id before the left join, so it adds one column and no rows
+    even when overlapping snapshots repeat a database.
     """
-    names = catalog.databases.select(*DB, F.col("name").alias("database_name"))
+    names = catalog.databases.groupBy(*DB).agg(F.max("name").alias("database_name"))
     tagged = {}
     for rel, df in catalog.relations().items():
         if rel == "databases":

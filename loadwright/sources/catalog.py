@@ -46,6 +46,21 @@ def load_catalog(spark: SparkSession, folder: str) -> Catalog:
     return Catalog(**{rel: spark.read.parquet(f"{base}/{table}.parquet") for rel, table in CATALOG_RELATIONS.items()})
 
 
+def load_catalogs(spark: SparkSession, folders: Iterable[str]) -> Catalog:
+    """Read the catalog snapshots of many folders, one multi-path scan per relation.
+
+    Each folder holds the seven snapshot tables of some servers and
+    databases; rows already carry their server and database, so the scans are
+    plain appends that keep every row.
+    """
+    bases = [f.rstrip("/") for f in folders]
+    if not bases:
+        raise ValueError("no catalog snapshot folders given")
+    return Catalog(
+        **{rel: spark.read.parquet(*[f"{b}/{table}.parquet" for b in bases]) for rel, table in CATALOG_RELATIONS.items()}
+    )
+
+
 def union_snapshots(catalogs: Iterable[Catalog]) -> Catalog:
     """Append the relations of several snapshots, keeping every row.
 

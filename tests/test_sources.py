@@ -27,3 +27,16 @@ def test_file_source_reads_named_columns_unfiltered(spark, sf001):
     df = read_source(spark, path, columns=["journal_id", "memo"])
     assert df.columns == ["journal_id", "memo"]
     assert df.count() == spark.read.parquet(path).count()
+
+
+def test_catalog_snapshots_append_every_row(spark, sf001, sf0001):
+    from loadwright.operators.catalog import tagged_objects
+    from loadwright.sources import load_catalog, load_catalogs, union_snapshots
+
+    one, two = load_catalog(spark, sf001), load_catalog(spark, sf0001)
+    both = load_catalogs(spark, [sf001, sf0001])
+    unioned = union_snapshots([one, two])
+    for rel in ("databases", "objects", "columns", "index_columns"):
+        expected = getattr(one, rel).count() + getattr(two, rel).count()
+        assert getattr(both, rel).count() == expected == getattr(unioned, rel).count()
+    assert tagged_objects(both).count() == one.objects.count() + two.objects.count()
