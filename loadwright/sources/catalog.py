@@ -13,6 +13,7 @@ from dataclasses import dataclass, fields
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Relation name -> snapshot table name.
 CATALOG_RELATIONS = {
@@ -76,3 +77,69 @@ def union_snapshots(catalogs: Iterable[Catalog]) -> Catalog:
             for rel in CATALOG_RELATIONS
         }
     )
+
+
+# Catalog views of a SQL Server database read for each relation; ``{db}`` is
+# the database name. Databases come from the server-wide view.
+SQLSERVER_CATALOG_QUERIES = {
+    "databases": (
+        "SELECT database_id, name, state, state_desc, collation_name, create_date, compatibility_level, "
+        "is_read_only FROM sys.databases"
+    ),
+    "schemas": "SELECT schema_id, name, principal_id FROM [{db}].sys.schemas",
+    "types": (
+        "SELECT user_type_id, name, system_type_id, max_length, precision, scale, is_user_defined "
+        "FROM [{db}].sys.types"
+    ),
+    "objects": (
+        "SELECT object_id, schema_id, name, type, type_desc, parent_object_id, is_ms_shipped, create_date, "
+        "modify_date FROM [{db}].sys.objects"
+    ),
+    "columns": (
+        "SELECT object_id, column_id, name, user_type_id, max_length, precision, scale, collation_name, "
+        "is_nullable, is_identity FROM [{db}].sys.columns"
+    ),
+    "indexes": "SELECT object_id, index_id, name, type_desc, is_primary_key, is_unique FROM [{db}].sys.indexes",
+    "index_columns": (
+        "SELECT object_id, index_id, index_column_id, column_id, key_ordinal, is_descending_key, "
+        "is_included_column FROM [{db}].sys.index_columns"
+    ),
+}
+
+
+def snapshot_catalog_jdbc(
+    spark: SparkSession,
+    url: str,
+    server_name: str,
+    databases: Iterable[tuple[int, str]],
+    properties: dict | None = None,
+    queries: dict[str, str] | None = None,
+) -> Catalog:
+    """Read a server's catalog over JDBC into a :class:`Catalog`.
+
+    ``databases`` lists ``(database_id, name)`` pairs to read (for example the
+    online user databases). Each per-database relation is one JDBC query whose
+    rows are tagged with ``server_name`` and ``database_id``; the queries of
+    all databases are appended into one plan, so Spark reads them in
+    parallel instead of one database after another. Column names are
+    lower-cased.
+    """
+    qs = queries or SQLSERVER_CATALOG_QUERIES
+    props = dict(properties or {})
+    dbs = list(databases)
+
+    def read(query: str) -> DataFrame:
+        df = spark.read.jdbc(url, f"({query}) q", properties=props)
+        return df.toDF(*[c.lower() for c in df.columns])
+
+    server = F.lit(server_name).alias("server_name")
+    relations = {"databases": read(qs["databases"]).select(server, "*")}
+    for rel in CATALOG_RELATIONS:
+        if rel == "databases":
+            continue
+        parts = [
+            read(qs[rel].format(db=name)).select(server, F.lit(db_id).cast("int").alias("database_id"), "*")
+            for db_id, name in dbs
+        ]
+        relations[rel] = reduce(lambda a, b: a.unionByName(b), parts)
+    return Catalog(**relations)

@@ -40,3 +40,34 @@ def test_catalog_snapshots_append_every_row(spark, sf001, sf0001):
         expected = getattr(one, rel).count() + getattr(two, rel).count()
         assert getattr(both, rel).count() == expected == getattr(unioned, rel).count()
     assert tagged_objects(both).count() == one.objects.count() + two.objects.count()
+
+
+def test_catalog_over_jdbc_matches_snapshot(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from loadwright.operators.catalog import column_inventory
+    from loadwright.sources import load_catalog
+    from loadwright.sources.catalog import CATALOG_RELATIONS, snapshot_catalog_jdbc
+
+    snap = load_catalog(spark, sf001)
+    server = "ERPSQL01"
+    # An in-memory Derby database stands in for the server: one table per
+    # relation and database, filled from the snapshot.
+    url = f"jdbc:derby:memory:cat{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    dbs = [(r.database_id, f"DB{r.database_id}") for r in
+           snap.databases.where(F.col("server_name") == server).select("database_id").collect()]
+    snap.databases.where(F.col("server_name") == server).drop("server_name").write.jdbc(url, "DATABASES", properties=props)
+    for rel in CATALOG_RELATIONS:
+        if rel == "databases":
+            continue
+        for db_id, name in dbs:
+            rows = getattr(snap, rel).where((F.col("server_name") == server) & (F.col("database_id") == db_id))
+            rows.drop("server_name", "database_id").write.jdbc(url, f"{name}_{rel.upper()}", properties=props)
+    queries = {rel: ("SELECT * FROM DATABASES" if rel == "databases" else f"SELECT * FROM {{db}}_{rel.upper()}")
+               for rel in CATALOG_RELATIONS}
+    read_url = url.replace(";create=true", "")
+    catalog = snapshot_catalog_jdbc(spark, read_url, server, dbs, props, queries)
+    expected = column_inventory(snap).where(F.col("ServerName") == server)
+    got = column_inventory(catalog)
+    assert sorted(rows_of(got)) == sorted(rows_of(expected))
