@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loadwright.functions import floor_time, message_signature, name_key
 from loadwright.operators.messages import error_messages
 from loadwright.operators.run_analytics import succeeded_durations
+from loadwright.session import cut_lineage
 
 # Relative standard deviation of the distinct-count sketches (2%: a 10% error is five deviations).
 DISTINCT_RSD = 0.02
@@ -71,13 +72,14 @@ def approx_top_error_messages(messages: DataFrame, support: float = 0.015) -> Da
     Counting per signature is a partial aggregation: each partition sends one
     row per signature it saw, so the shuffle is bounded by the number of
     signatures, not messages. The counts are therefore exact, which meets any
-    error bound. The total is taken from the per-signature counts.
+    error bound. The per-signature counts are materialized once; the total
+    (one number) is summed from them.
     """
-    counts = (
+    counts = cut_lineage(
         error_messages(messages)
         .groupBy(message_signature("message").alias("signature"))
         .agg(F.count(F.lit(1)).alias("messages_est"))
-    ).persist()
+    )
     total = counts.agg(F.sum("messages_est")).first()[0] or 0
     return counts.where(F.col("messages_est") > F.lit(support * total))
 
