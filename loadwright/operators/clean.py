@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,15 +20,21 @@ def business_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c) for c in df.columns if c.lower() not in audit])
 
 
+def audit_values(load_time: dt.datetime) -> dict[str, Column]:
+    """The two audit columns' values for a load at ``load_time``, by column name."""
+    return {
+        LOAD_DATE: truncate_fraction(ts_literal(load_time), 3),
+        LOAD_KEY: F.lit(int(load_time.strftime("%Y%m%d"))).cast("long"),
+    }
+
+
 def stamp_audit(df: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Append ``CreateETLDate`` (load time cut to the millisecond) and ``CreateETLKey`` (yyyyMMdd).
 
     Existing audit columns are dropped first. Every row gets the same two
     values, and two loads on one day share the key: it is a day, not a run id.
     """
-    stamp = truncate_fraction(ts_literal(load_time), 3)
-    day_key = int(load_time.strftime("%Y%m%d"))
-    return business_columns(df).withColumns({LOAD_DATE: stamp, LOAD_KEY: F.lit(day_key).cast("long")})
+    return business_columns(df).withColumns(audit_values(load_time))
 
 
 def string_columns(df: DataFrame) -> list[str]:

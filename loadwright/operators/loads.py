@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadwright.operators.clean import business_columns, stamp_audit
+from loadwright.operators.clean import audit_values, business_columns, stamp_audit
 from loadwright.operators.contracts import (
     TableSpec,
     any_null,
@@ -42,6 +42,8 @@ from loadwright.operators.contracts import (
 VERSION_PROPERTY = "loadwright.version"
 PATH_PROPERTY = "loadwright.path"
 ROWS_PROPERTY = "loadwright.rows"
+COUPLED_PROPERTY = "loadwright.coupled"
+LAYER = "_layer"
 STAGE = "Stage"
 QUARANTINE = "Quarantine"
 
@@ -150,13 +152,13 @@ class Warehouse:
         rows = self.spark.read.parquet(path).count()
         self.publish(namespace, name, path, version, rows)
 
-    def publish_empty(self, namespace: str, name: str, schema: T.StructType) -> None:
+    def publish_empty(self, namespace: str, name: str, schema: T.StructType, version: str = "empty") -> None:
         """Make the table an empty version with ``schema``: a view over typed NULLs, no files."""
         self.ensure_namespace(namespace)
         columns = ", ".join(
             f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name.replace('`', '``')}`" for f in schema.fields
         )
-        props = {VERSION_PROPERTY: "empty", ROWS_PROPERTY: "0"}
+        props = {VERSION_PROPERTY: version, ROWS_PROPERTY: "0"}
         text = ", ".join(f"'{k}'='{_sql_text(v)}'" for k, v in props.items())
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(namespace, name)} TBLPROPERTIES ({text}) "
@@ -171,14 +173,27 @@ class Warehouse:
         self.publish_empty(namespace, name, schema)
         return True
 
-    def restore(self, namespace: str, name: str, properties: dict[str, str], schema: T.StructType) -> None:
-        """Point the table back to the version described by ``properties`` (from :meth:`properties`)."""
-        if PATH_PROPERTY in properties:
-            self.publish(
-                namespace, name, properties[PATH_PROPERTY], properties[VERSION_PROPERTY], int(properties[ROWS_PROPERTY])
-            )
-        else:
-            self.publish_empty(namespace, name, schema)
+    def couple(
+        self, namespace: str, name: str, pointer: tuple[str, str], layer: str, columns: list[tuple[str, str]]
+    ) -> None:
+        """Define table ``name`` as the ``layer`` rows of the pointer table, columns renamed.
+
+        Several tables coupled to one pointer change together when the pointer
+        is republished: one catalog update. A table already coupled this way is
+        left alone.
+        """
+        source = self.qualified(*pointer)
+        signature = f"{source}|{layer}|" + ",".join(f"{a}>{b}" for a, b in columns)
+        if self.properties(namespace, name).get(COUPLED_PROPERTY) == signature:
+            return
+        self.ensure_namespace(namespace)
+        select = ", ".join(f"`{a}` AS `{b.replace('`', '``')}`" for a, b in columns)
+        props = {VERSION_PROPERTY: "coupled", COUPLED_PROPERTY: signature}
+        text = ", ".join(f"'{k}'='{_sql_text(v)}'" for k, v in props.items())
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(namespace, name)} TBLPROPERTIES ({text}) "
+            f"AS SELECT {select} FROM {source} WHERE `{LAYER}` = '{layer}'"
+        )
 
 
 def _write_checked(
@@ -403,20 +418,21 @@ def quarantine_load(
 
     Exact repeated rows count once. A row's reason is ``type`` if a value does
     not fit, else ``null_key`` if a key part is NULL, else ``duplicate_key`` if
-    another, different row has its key. Good rows, conformed and stamped,
-    replace the stage; bad rows (source columns and reason) replace
-    ``Quarantine.<schema>_<object>``. Both versions are written before either
-    is published. Returns the quarantine rows.
+    another, different row has its key. Good rows, conformed and stamped, make
+    up ``Stage.<schema>_<object>``; bad rows (source columns and reason) make
+    up ``Quarantine.<schema>_<object>``. Returns the quarantine rows.
+
+    Both layers are written in one pass into one version, partitioned by
+    layer, and both tables are views over one pointer table. Publishing the
+    version repoints that pointer: one catalog update, so readers see both new
+    tables or both old ones. (The very first load of a table also defines the
+    two views, one after the other.)
     """
     key = spec.key
     raw = business_columns(source).distinct()
     raw_cols = raw.columns
     values, violations = conformed_columns(raw, spec)
-    classified = raw.select(
-        *raw_cols,
-        *[v.alias(f"_c_{c.name}") for v, c in zip(values, spec.columns)],
-        violations,
-    )
+    classified = raw.select(*raw_cols, *[v.alias(f"_c{i}") for i, v in enumerate(values)], violations)
     if key:
         repeated = (
             raw.where(~any_null(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
@@ -430,36 +446,36 @@ def quarantine_load(
         )
     else:
         reason = F.when(F.size("violations") > 0, F.lit("type"))
-    classified = classified.withColumn("reason", reason).persist()
-    try:
-        good = classified.where(F.col("reason").isNull()).select(
-            *[F.col(f"_c_{c.name}").alias(c.name) for c in spec.columns]
+    classified = classified.withColumn("reason", reason)
+    good = F.col("reason").isNull()
+    audit = audit_values(load_time)
+    stage_columns = spec.column_names + list(audit)
+    stage_values = [F.col(f"_c{i}") for i in range(len(spec.columns))] + list(audit.values())
+    combined = classified.select(
+        F.when(good, F.lit("stage")).otherwise(F.lit("quarantine")).alias(LAYER),
+        *[F.when(good, v).alias(f"s{i}") for i, v in enumerate(stage_values)],
+        *[F.when(~good, F.col(c)).alias(f"q{i}") for i, c in enumerate(raw_cols)],
+        F.col("reason").alias("q_reason"),
+    )
+    name = spec.stage_name
+    pointer = (QUARANTINE, f"{name}__load")
+    version = load_version(load_time)
+    if wh.current_version(*pointer) != version:
+        order = [LAYER] + [f"s{spec.column_names.index(k)}" for k in key]
+        obs = Observation(f"quarantine-{uuid.uuid4().hex}")
+        path = wh.new_path(*pointer, version)
+        (
+            combined.repartitionByRange(*order).sortWithinPartitions(*order)
+            .observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.partitionBy(LAYER).parquet(path)
         )
-        staged = stamp_audit(good, load_time)
-        bad = classified.where(F.col("reason").isNotNull()).select(*raw_cols, "reason")
-        version = load_version(load_time)
-        name = spec.stage_name
-        wh.ensure_table(STAGE, name, staged.schema)
-        wh.ensure_table(QUARANTINE, name, bad.schema)
-        stage_path = wh.new_path(STAGE, name, version)
-        bad_path = wh.new_path(QUARANTINE, name, version)
-        if key:
-            staged = staged.repartitionByRange(*key).sortWithinPartitions(*key)
-        staged.write.parquet(stage_path)
-        bad.write.parquet(bad_path)
-        spark = source.sparkSession
-        good_rows = spark.read.parquet(stage_path).count()
-        bad_rows = spark.read.parquet(bad_path).count()
-        previous = wh.properties(STAGE, name)
-        previous_schema = wh.read(STAGE, name).schema
-        wh.publish(STAGE, name, stage_path, version, good_rows)
-        try:
-            wh.publish(QUARANTINE, name, bad_path, version, bad_rows)
-        except Exception:
-            wh.restore(STAGE, name, previous, previous_schema)
-            raise
-    finally:
-        classified.unpersist()
+        rows = int(obs.get["rows"])
+        if rows:
+            wh.publish(*pointer, path, version, rows)
+        else:
+            wh.publish_empty(*pointer, combined.schema, version)
+    wh.couple(STAGE, name, pointer, "stage", [(f"s{i}", c) for i, c in enumerate(stage_columns)])
+    wh.couple(QUARANTINE, name, pointer, "quarantine", [(f"q{i}", c) for i, c in enumerate(raw_cols)] + [("q_reason", "reason")])
     return wh.read(QUARANTINE, name)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from loadwright.operators import clean, contracts, loads
 from loadwright.plans import loads as jobs
-from tests.oracle import assert_matches, rows_of
+from tests.oracle import assert_matches, duck, rows_of
 
 CASES = [
     (jobs.business_columns, jobs.BUSINESS_COLUMNS_SQL),
@@ -175,21 +175,31 @@ def test_trim_restores_padded_documents(spark, sf001):
     assert clean.trim_columns(padded).exceptAll(docs).count() == 0
 
 
-def test_quarantine_rolls_stage_back_when_second_publish_fails(spark, wh, sf001, monkeypatch):
+def test_quarantine_layers_switch_together(spark, wh, sf001, monkeypatch):
     spec = jobs.journal_spec(spark, sf001)
     source = spark.read.parquet(f"{sf001}/journal_lines.parquet")
+    loads.quarantine_load(source, spec, wh, LOAD_TIME)
+    good_rows = jobs.QUARANTINE_LOAD_SQL.replace("WHERE reason IS NOT NULL", "WHERE reason IS NULL")
+    _, good = duck(sf001, f"SELECT count(*) FROM ({good_rows})")
+    assert wh.read("Stage", spec.stage_name).count() == good[0][0]
+    assert wh.read("Stage", spec.stage_name).select("CreateETLKey").distinct().collect()[0][0] == 20240102
+    coupled = wh.properties("Stage", spec.stage_name)
+    half = source.where(F.col("journal_id") % 2 == 0)
+    second = loads.quarantine_load(half, spec, wh, LOAD_TIME + dt.timedelta(days=1))
+    assert wh.properties("Stage", spec.stage_name) == coupled
+    assert second.where(F.col("journal_id") % 2 == 1).count() == 0
+    assert wh.read("Stage", spec.stage_name).where(F.col("journal_id") % 2 == 1).count() == 0
+    before = (wh.read("Stage", spec.stage_name).count(), second.count())
     real = loads.Warehouse.publish
 
     def failing(self, namespace, name, path, version, rows):
-        if namespace == loads.QUARANTINE:
-            raise RuntimeError("made-up catalog failure")
-        return real(self, namespace, name, path, version, rows)
+        raise RuntimeError("made-up catalog failure")
 
     monkeypatch.setattr(loads.Warehouse, "publish", failing)
     with pytest.raises(RuntimeError):
-        loads.quarantine_load(source, spec, wh, LOAD_TIME)
-    assert wh.current_version("Stage", spec.stage_name) == "empty"
-    assert wh.read("Stage", spec.stage_name).count() == 0
+        loads.quarantine_load(source, spec, wh, LOAD_TIME + dt.timedelta(days=2))
+    monkeypatch.setattr(loads.Warehouse, "publish", real)
+    assert (wh.read("Stage", spec.stage_name).count(), wh.read("Quarantine", spec.stage_name).count()) == before
 
 
 def test_alias_types_fall_back_to_their_base_type():
