@@ -119,3 +119,34 @@ def error_messages_by_package_week(runs: DataFrame, messages: DataFrame) -> Data
         *[F.col(f"names.{c}").alias(c) for c in PACKAGE_COLUMNS],
         "week_start", F.col("errors").cast("long").alias("errors"), "runs_with_errors", "failed_runs_with_errors",
     )
+
+
+def messages_outside_run(runs: DataFrame, messages: DataFrame) -> DataFrame:
+    """Runs that logged messages before they started or after they ended.
+
+    Such messages point to clock skew between hosts or to late delivery. Each
+    ``event_message_id`` counts once. Runs still open (no end time) have no
+    "after" messages; runs without a start time are left out. One row per run
+    with at least one such message: ``execution_id, package_name,
+    before_start, after_end, first_message_time, last_message_time``.
+
+    The join with the run log is on ``operation_id``; adaptive execution
+    splits the partition of a busy operation.
+    """
+    timed = runs.where(F.col("start_time").isNotNull()).select(
+        F.col("execution_id").alias("operation_id"), "package_name", "start_time", "end_time"
+    )
+    joined = unique_messages(messages, "operation_id", "message_time").join(timed, "operation_id")
+    early = F.col("message_time") < F.col("start_time")
+    late = F.col("end_time").isNotNull() & (F.col("message_time") > F.col("end_time"))
+    return (
+        joined.groupBy("operation_id", "package_name")
+        .agg(
+            F.count_if(early).alias("before_start"),
+            F.count_if(late).alias("after_end"),
+            F.min("message_time").alias("first_message_time"),
+            F.max("message_time").alias("last_message_time"),
+        )
+        .where((F.col("before_start") > 0) | (F.col("after_end") > 0))
+        .withColumnRenamed("operation_id", "execution_id")
+    )

@@ -177,6 +177,28 @@ FROM l JOIN names n USING (fk, pk, nk) LEFT JOIN m USING (fk, pk, nk), clock
 """
 
 
+ENVIRONMENT_FAILURE_RATES_SQL = """
+SELECT server_name, lower(trim(environment_name)) AS environment, count(*) AS runs,
+       count(*) FILTER (WHERE status = 4) AS failed, count(*) FILTER (WHERE status = 7) AS succeeded,
+       CASE WHEN count(*) FILTER (WHERE status IN (4, 7)) > 0
+            THEN (count(*) FILTER (WHERE status = 4))::DOUBLE / count(*) FILTER (WHERE status IN (4, 7)) END AS failure_rate
+FROM executions GROUP BY 1, 2
+"""
+
+MESSAGES_OUTSIDE_RUN_SQL = f"""
+WITH {_UNIQUE}
+SELECT e.execution_id, e.package_name,
+       count(*) FILTER (WHERE m.message_time < e.start_time) AS before_start,
+       count(*) FILTER (WHERE e.end_time IS NOT NULL AND m.message_time > e.end_time) AS after_end,
+       min(m.message_time) AS first_message_time, max(m.message_time) AS last_message_time
+FROM m JOIN executions e ON e.execution_id = m.operation_id
+WHERE e.start_time IS NOT NULL
+GROUP BY e.execution_id, e.package_name
+HAVING count(*) FILTER (WHERE m.message_time < e.start_time) > 0
+    OR count(*) FILTER (WHERE e.end_time IS NOT NULL AND m.message_time > e.end_time) > 0
+"""
+
+
 def _runs(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "executions")
 
@@ -251,3 +273,13 @@ def package_run_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Usual interval between run starts of every package, and which are overdue at the end of the log."""
     runs = _runs(spark, tables)
     return ra.package_run_gaps(runs, log_clock(runs))
+
+
+def environment_failure_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Failure rate per server and normalized environment name."""
+    return ra.environment_failure_rates(_runs(spark, tables))
+
+
+def messages_outside_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs with messages logged before their start or after their end."""
+    return msg.messages_outside_run(_runs(spark, tables), _messages(spark, tables))

@@ -17,6 +17,8 @@ CASES = [
     (jobs.top_error_messages, jobs.TOP_ERROR_MESSAGES_SQL, True),
     (jobs.error_messages_by_package_week, jobs.ERROR_MESSAGES_BY_PACKAGE_WEEK_SQL, False),
     (jobs.package_run_gaps, jobs.PACKAGE_RUN_GAPS_SQL, False),
+    (jobs.environment_failure_rates, jobs.ENVIRONMENT_FAILURE_RATES_SQL, False),
+    (jobs.messages_outside_run, jobs.MESSAGES_OUTSIDE_RUN_SQL, False),
 ]
 
 
