@@ -74,3 +74,17 @@ def floor_time(col: Column | str, seconds: int) -> Column:
     c = _col(col)
     micros = F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01 00:00:00"), c)
     return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(seconds * 1_000_000)), c)
+
+
+def as_event_time(col: Column | str) -> Column:
+    """A zoned ``timestamp`` holding the wall-clock value read as UTC, for watermarks.
+
+    Streaming watermarks need a zoned timestamp; this keeps windows aligned to
+    wall-clock hours whatever the session time zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01 00:00:00"), _col(col)))
+
+
+def from_event_time(col: Column | str) -> Column:
+    """Inverse of :func:`as_event_time`: back to the wall-clock ``timestamp_ntz``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(col)), ts_literal("1970-01-01 00:00:00"))

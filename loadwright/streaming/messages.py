@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions import name_key
+from loadwright.functions.time import as_event_time, from_event_time
 from loadwright.functions.status import FAILED
 from loadwright.operators.ingest import MESSAGE_SCHEMA, RUN_SCHEMA
 from loadwright.operators.loads import Warehouse
@@ -18,15 +19,26 @@ def error_counts(messages: DataFrame, allowed_lateness: str | None = None) -> Da
     """Hourly counts of error (120) and warning (110) messages per event name, for a stream.
 
     Each ``event_message_id`` counts once. Without ``allowed_lateness`` every
-    row counts in its hour however late it arrives, which keeps the ids seen
-    and every hour in state; with it, state older than the watermark is
-    dropped and rows later than that are ignored.
+    row counts in its hour however late it arrives, which keeps every id seen
+    in state. With it, ids are forgotten once the watermark passes them, so
+    the state stays bounded, and a repeat arriving later than that bound
+    would count again. The per-hour counts themselves are few (hours times
+    event names) and are kept either way. Watermarks need a zoned timestamp,
+    so the wall-clock time is carried as UTC for that purpose.
     """
     rows = messages.where(F.col("message_type").isin(*ALERT_TYPES))
     if allowed_lateness:
-        rows = rows.withWatermark("message_time", allowed_lateness).dropDuplicatesWithinWatermark(["event_message_id"])
-    else:
-        rows = rows.dropDuplicates(["event_message_id"])
+        rows = (
+            rows.withColumn("_event_time", as_event_time("message_time"))
+            .withWatermark("_event_time", allowed_lateness)
+            .dropDuplicatesWithinWatermark(["event_message_id"])
+        )
+        counts = rows.groupBy(F.window("_event_time", "1 hour"), "event_name").agg(F.count(F.lit(1)).alias("messages"))
+        return counts.select(
+            F.struct(from_event_time("window.start").alias("start"), from_event_time("window.end").alias("end")).alias("window"),
+            "event_name", "messages",
+        )
+    rows = rows.dropDuplicates(["event_message_id"])
     return rows.groupBy(F.window("message_time", "1 hour"), "event_name").agg(F.count(F.lit(1)).alias("messages"))
 
 

@@ -107,3 +107,18 @@ def test_ingest_sets_aside_unparseable_rows(spark, wh, tmp_path):
     out = ingest.ingest_event_messages(spark, [str(path)], wh, fmt="csv")
     assert [r.event_message_id for r in out.collect()] == [1]
     assert wh.read("ssis", "event_messages_rejected").count() == 2
+
+
+def test_error_counts_with_bounded_state(spark, sf001, wh, tmp_path):
+    messages = spark.read.parquet(f"{sf001}/event_messages.parquet")
+    landing = str(tmp_path / "landing")
+    messages.write.parquet(landing)
+    stream = stream_messages.file_stream(spark, landing, ingest.MESSAGE_SCHEMA)
+    counts = stream_messages.error_counts(stream, allowed_lateness="365 days")
+    query = (
+        counts.writeStream.outputMode("complete").format("memory").queryName(f"counts_{uuid.uuid4().hex[:6]}")
+        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    got = spark.table(query.name).select(F.col("window.start").alias("window_start"), "event_name", "messages")
+    assert_matches(got, sf001, jobs.STREAM_ERROR_COUNTS_SQL)
