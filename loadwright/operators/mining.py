@@ -150,31 +150,91 @@ def message_anomaly_scores(runs: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def catalog_column_clustering(catalog: Catalog) -> DataFrame:
-    """Group tables across databases by their column names, and within that by column types.
-
-    Tables with the same set of column names (ignoring case and trailing
-    spaces) form a cluster: replicas of one table. Within a cluster, tables
-    whose names and types all agree are exact copies; a cluster with several
-    type variants holds drifted replicas. Each table's columns are gathered
-    into one sorted array, bounded by the table's width.
-
-    One row per table with at least one typed column.
-    """
+def _table_columns(catalog: Catalog) -> DataFrame:
+    """Per catalog object: normalized column-name set, sorted ``name:type`` list and width."""
     types = catalog.types.select(*DB, "user_type_id", F.lower("name").alias("type_name"))
     cols = catalog.columns.join(types, DB + ["user_type_id"], "left").select(
         *DB, "object_id", name_key("name").alias("col"), F.coalesce("type_name", F.lit("?")).alias("type_name")
     )
-    tables = cols.groupBy(*DB, "object_id").agg(
+    return cols.groupBy(*DB, "object_id").agg(
         F.array_sort(F.collect_set("col")).alias("names"),
         F.array_sort(F.collect_list(F.concat_ws(":", "col", "type_name"))).alias("typed"),
         F.count(F.lit(1)).alias("column_count"),
-    ).select(
+    ).withColumn("tid", F.xxhash64(*DB, "object_id"))
+
+
+def _similar_links(tables: DataFrame, similarity: float, hashes: int, band_rows: int) -> DataFrame:
+    """Links ``(tid, root)`` between tables whose column-name sets are at least ``similarity`` alike.
+
+    MinHash signatures are cut into bands; tables sharing a band's values
+    share a bucket, and each bucket member is linked only to the bucket's
+    smallest id, so a bucket of n tables gives n - 1 links, never all pairs.
+    Each link is kept only if the exact Jaccard similarity of the two name
+    sets reaches ``similarity``.
+    """
+    names = tables.select("tid", F.explode("names").alias("name"))
+    sig = names.groupBy("tid").agg(*[F.min(F.xxhash64(F.lit(i), "name")).alias(f"h{i}") for i in range(hashes)])
+    bands = sig.select(
+        "tid",
+        F.explode(F.array(*[
+            F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * band_rows + j}") for j in range(band_rows)]).alias("bucket"))
+            for b in range(hashes // band_rows)
+        ])).alias("b"),
+    ).select("tid", "b.band", "b.bucket")
+    roots = bands.groupBy("band", "bucket").agg(F.min("tid").alias("root"))
+    links = bands.join(roots, ["band", "bucket"]).where(F.col("tid") != F.col("root")).select("tid", "root").distinct()
+    a = tables.select(F.col("tid"), F.col("names").alias("a_names"))
+    b = tables.select(F.col("tid").alias("root"), F.col("names").alias("b_names"))
+    scored = links.join(a, "tid").join(b, "root").withColumn(
+        "jaccard", F.size(F.array_intersect("a_names", "b_names")) / F.size(F.array_union("a_names", "b_names"))
+    )
+    return scored.where(F.col("jaccard") >= similarity).select("tid", "root")
+
+
+def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Connected components: ``(tid, component)`` with the smallest tid of each component.
+
+    Labels start as each node's own id and repeatedly take the smallest label
+    among neighbours until nothing changes; every round is materialized.
+    """
+    edges = cut_lineage(links.select(F.col("tid").alias("a"), F.col("root").alias("b")).unionByName(
+        links.select(F.col("root").alias("a"), F.col("tid").alias("b"))
+    ))
+    labels = cut_lineage(nodes.select("tid", F.col("tid").alias("label")))
+    while True:
+        offered = edges.join(labels, edges.b == labels.tid).select(F.col("a").alias("tid"), "label")
+        updated = cut_lineage(labels.unionByName(offered).groupBy("tid").agg(F.min("label").alias("label")))
+        changed = updated.join(labels.withColumnRenamed("label", "old"), "tid").where(F.col("label") != F.col("old")).count()
+        labels = updated
+        if changed == 0:
+            return labels.withColumnRenamed("label", "component")
+
+
+def catalog_column_clustering(
+    catalog: Catalog, similarity: float = 0.8, hashes: int = 24, band_rows: int = 3
+) -> DataFrame:
+    """Group similar tables across databases by their column names and types.
+
+    Tables whose column-name sets (ignoring case and trailing spaces) are at
+    least ``similarity`` alike by Jaccard similarity, directly or through other
+    tables, form a cluster: copies and replicas that gained or lost columns.
+    Within a cluster, ``name_set`` separates exact column lists and
+    ``copy_group`` tables whose names and types all agree; a cluster with
+    several copy groups holds drifted replicas. Each table's columns are
+    gathered into one array, bounded by the table's width.
+
+    One row per catalog object with at least one column.
+    """
+    tables = cut_lineage(_table_columns(catalog))
+    links = _similar_links(tables, similarity, hashes, band_rows)
+    comps = _components(tables.select("tid"), links)
+    labeled = tables.join(comps, "tid").select(
         *DB, "object_id", "column_count",
-        F.xxhash64(F.array_join("names", ",")).alias("cluster_id"),
+        F.col("component").alias("cluster_id"),
+        F.xxhash64(F.array_join("names", ",")).alias("name_set"),
         F.xxhash64(F.array_join("typed", ",")).alias("copy_group"),
     )
-    clusters = tables.groupBy("cluster_id").agg(
+    clusters = labeled.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("cluster_tables"),
         F.count_distinct("copy_group").alias("cluster_variants"),
         F.count_distinct(*DB).alias("cluster_databases"),
@@ -182,13 +242,13 @@ def catalog_column_clustering(catalog: Catalog) -> DataFrame:
     objects = catalog.objects.select(*DB, "object_id", "schema_id", F.col("name").alias("ObjectName"), F.col("type").alias("ObjectType"))
     schemas = catalog.schemas.select(*DB, "schema_id", F.col("name").alias("SchemaName"))
     return (
-        tables.join(clusters, "cluster_id")
+        labeled.join(clusters, "cluster_id")
         .join(objects, DB + ["object_id"], "left")
         .join(schemas, DB + ["schema_id"], "left")
         .select(
             F.col("server_name").alias("ServerName"), F.col("database_id").alias("DatabaseId"),
             F.col("object_id").alias("ObjectId"), "SchemaName", "ObjectName", "ObjectType", "column_count",
-            "cluster_id", "copy_group", "cluster_tables", "cluster_variants", "cluster_databases",
+            "cluster_id", "name_set", "copy_group", "cluster_tables", "cluster_variants", "cluster_databases",
             (F.col("cluster_variants") > 1).alias("drifted"),
         )
     )

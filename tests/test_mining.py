@@ -64,3 +64,28 @@ def test_column_clustering(spark, sf001):
     assert out.count() == expected[0][0]
     sizes = out.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"), F.max("cluster_tables").alias("m")).collect()
     assert all(r.n == r.m for r in sizes)
+    same_names = out.groupBy("name_set").agg(F.count_distinct("cluster_id").alias("c")).collect()
+    assert all(r.c == 1 for r in same_names)
+
+
+def test_column_clustering_joins_drifted_replicas(spark):
+    from loadwright.sources.catalog import Catalog
+
+    # A made-up catalog: t1 and t2 share five columns (t2 adds one), t3 is unrelated.
+    cols = [(1, c) for c in "abcde"] + [(2, c) for c in "abcdef"] + [(3, c) for c in "xy"]
+    columns = spark.createDataFrame(
+        [("s", 5, obj, i, name, 56, True) for i, (obj, name) in enumerate(cols)],
+        "server_name string, database_id int, object_id long, column_id int, name string, user_type_id int, is_nullable boolean",
+    )
+    types = spark.createDataFrame([("s", 5, 56, "int")], "server_name string, database_id int, user_type_id int, name string")
+    objects = spark.createDataFrame(
+        [("s", 5, o, 1, f"t{o}", "U ") for o in (1, 2, 3)],
+        "server_name string, database_id int, object_id long, schema_id int, name string, type string",
+    )
+    schemas = spark.createDataFrame([("s", 5, 1, "dbo")], "server_name string, database_id int, schema_id int, name string")
+    empty = spark.createDataFrame([], "server_name string, database_id int")
+    catalog = Catalog(empty, schemas, types, objects, columns, empty, empty)
+    got = {r.ObjectName: r for r in mining.catalog_column_clustering(catalog).collect()}
+    assert got["t1"].cluster_id == got["t2"].cluster_id != got["t3"].cluster_id
+    assert got["t1"].name_set != got["t2"].name_set
+    assert got["t1"].drifted and not got["t3"].drifted
