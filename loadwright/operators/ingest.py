@@ -108,7 +108,7 @@ def _ordered_export(spark: SparkSession, path: str, seq: int, fmt: str) -> DataF
         position = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
     else:
         position = [F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_row")]
-    return df.select(*RUN_SCHEMA.names, F.lit(seq).alias("_export"), *position)
+    return df.select(*RUN_SCHEMA.names, CORRUPT, F.lit(seq).alias("_export"), *position)
 
 
 def ingest_executions(
@@ -121,7 +121,8 @@ def ingest_executions(
 ) -> DataFrame:
     """Upsert run-log exports, in the given order, into the run table; return it.
 
-    Rows without ``execution_id`` are rejected. A later export replaces an
+    Rows without ``execution_id`` (or that do not parse) are rejected into
+    ``<name>_rejected`` with the export they came from. A later export replaces an
     earlier row of the same id, and within one export the last row in file
     order wins; ids never seen are inserted and nothing is deleted. The
     result flags ``valid_status`` (1..9) and ``valid_times`` (end not before
@@ -131,14 +132,16 @@ def ingest_executions(
     if wh.exists(namespace, name):
         parts.append(
             wh.read(namespace, name).select(
-                *RUN_SCHEMA.names, F.lit(-1).alias("_export"), F.lit("").alias("_file"), F.lit(0).cast("long").alias("_row")
+                *RUN_SCHEMA.names, F.lit(None).cast("string").alias(CORRUPT), F.lit(-1).alias("_export"),
+                F.lit("").alias("_file"), F.lit(0).cast("long").alias("_row"),
             )
         )
     parts += [_ordered_export(spark, p, i, fmt) for i, p in enumerate(exports)]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    rows = rows.where(F.col("execution_id").isNotNull())
+    rejected = rows.where(F.col("execution_id").isNull() | F.col(CORRUPT).isNotNull())
+    rows = rows.where(F.col("execution_id").isNotNull() & F.col(CORRUPT).isNull())
     newest = Window.partitionBy("execution_id").orderBy(F.desc("_export"), F.desc("_file"), F.desc("_row"))
     merged = rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
     status, start, end = F.col("status"), F.col("start_time"), F.col("end_time")
@@ -150,6 +153,9 @@ def ingest_executions(
     version = f"u{uuid.uuid4().hex}"
     wh.ensure_namespace(namespace)
     path = wh.new_path(namespace, name, version)
+    reject_path = wh.new_path(namespace, f"{name}_rejected", version)
     table.repartitionByRange("execution_id").sortWithinPartitions("execution_id").write.parquet(path)
+    rejected.select(*RUN_SCHEMA.names, CORRUPT, "_export").write.parquet(reject_path)
+    wh.publish(namespace, f"{name}_rejected", reject_path, version, spark.read.parquet(reject_path).count())
     wh.publish(namespace, name, path, version, spark.read.parquet(path).count())
     return wh.read(namespace, name)

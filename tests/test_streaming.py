@@ -122,3 +122,16 @@ def test_error_counts_with_bounded_state(spark, sf001, wh, tmp_path):
     query.awaitTermination()
     got = spark.table(query.name).select(F.col("window.start").alias("window_start"), "event_name", "messages")
     assert_matches(got, sf001, jobs.STREAM_ERROR_COUNTS_SQL)
+
+
+def test_ingest_executions_rejects_rows_without_id(spark, wh, tmp_path):
+    path = tmp_path / "runs.csv"
+    # Made-up export lines: a good run, one without an id, one whose status does not parse.
+    path.write_text(
+        "5,f,p,Masterpackage_A,7,2026-12-01 10:00:00,2026-12-01 10:05:00,u,s,PROD\n"
+        ",f,p,Masterpackage_A,7,2026-12-01 10:00:00,2026-12-01 10:05:00,u,s,PROD\n"
+        "6,f,p,Masterpackage_A,seven,2026-12-01 10:00:00,,u,s,PROD\n"
+    )
+    out = ingest.ingest_executions(spark, [str(path)], wh, fmt="csv")
+    assert [(r.execution_id, r.valid_status, r.valid_times) for r in out.collect()] == [(5, True, True)]
+    assert wh.read("ssis", "executions_rejected").count() == 2
