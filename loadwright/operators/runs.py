@@ -217,23 +217,21 @@ def recent_error_report(report: DataFrame, messages: DataFrame, as_of: dt.dateti
     ``event_message_id`` appears once. Sorted by ``exec_id`` descending, then
     ``event_message_id``.
 
-    The gate is a global count over the report: one row when open, none when
-    closed, and the error rows are semi-joined to it. The report holds one
-    row per package, so the join against the message log
+    The gate is an uncorrelated ``EXISTS`` over the report's failed rows,
+    evaluated once as a scalar subquery. The report holds one row per
+    package, so the join against the message log
     is planned by adaptive execution: broadcast when the report is small at
     run time, otherwise a sort-merge join whose skewed partitions (one busy
     run can own a large share of messages) are split.
     """
     ended = report.where(_ended_this_week(report, as_of)).select("exec_id", "package_name", "status")
-    failed = ended.where(F.col("status") == FAILED).agg(F.count(F.lit(1)).alias("_failed"))
-    gate = failed.where(F.col("_failed") > 0).select(F.lit(1).alias("_gate"))
+    failed_this_week = ended.where(F.col("status") == FAILED)
     errors = messages.where(name_key("event_name") == "onerror").select(
         "event_message_id", "operation_id", "message_time", "message"
     )
     joined = errors.join(ended, errors.operation_id == ended.exec_id, "inner")
     return (
-        joined.withColumn("_gate", F.lit(1))
-        .join(F.broadcast(gate), "_gate", "left_semi")
+        joined.where(failed_this_week.exists())
         .select("exec_id", "package_name", "event_message_id", "message_time", "message")
         .dropDuplicates(["event_message_id"])
         .orderBy(F.desc("exec_id"), F.asc("event_message_id"))
