@@ -132,30 +132,10 @@ class TableSpec:
         return [c.name for c in self.columns if c.name in key or (not force_nullable and not c.nullable)]
 
 
-def table_spec(
-    catalog: Catalog,
-    schema: str,
-    table: str,
-    server: str | None = None,
-    database: str | None = None,
-) -> TableSpec:
-    """Read one table's spec from the catalog (audit columns excluded)."""
-    inv = column_inventory_with_type(catalog, schema, table)
-    if server is not None:
-        inv = inv.where(name_key("ServerName") == name_key(F.lit(server)))
-    if database is not None:
-        inv = inv.where(name_key("DbName") == name_key(F.lit(database)))
-    base = catalog.types.where(F.col("user_type_id") == F.col("system_type_id")).select(
-        F.col("server_name").alias("ServerName"), F.col("database_id").alias("DatabaseId"),
-        F.col("system_type_id").alias("SystemTypeId"), F.col("name").alias("BaseTypeName"),
-    )
-    inv = inv.join(base, ["ServerName", "DatabaseId", "SystemTypeId"], "left")
-    rows = inv.where(~F.lower("ColumnName").isin(*[a.lower() for a in AUDIT_COLUMNS])).collect()
-    if not rows:
-        raise ValueError(f"table {schema}.{table} not found in the catalog")
+def _spec_from_rows(rows: list) -> TableSpec:
     places = {(r.ServerName, r.DbName, r.SchemaName, r.ObjectName) for r in rows}
     if len(places) > 1:
-        raise ValueError(f"table {schema}.{table} is ambiguous: {sorted(places)}")
+        raise ValueError(f"table is ambiguous: {sorted(places)}")
     server_name, db_name, schema_name, object_name = places.pop()
     cols = tuple(
         ColumnSpec(
@@ -173,6 +153,66 @@ def table_spec(
     return TableSpec(schema_name, object_name, cols, server_name, db_name)
 
 
+def _spec_inventory(catalog: Catalog, schema: str | None = None, table: str | None = None) -> DataFrame:
+    inv = column_inventory_with_type(catalog, schema, table)
+    base = catalog.types.where(F.col("user_type_id") == F.col("system_type_id")).select(
+        F.col("server_name").alias("ServerName"), F.col("database_id").alias("DatabaseId"),
+        F.col("system_type_id").alias("SystemTypeId"), F.col("name").alias("BaseTypeName"),
+    )
+    return inv.join(base, ["ServerName", "DatabaseId", "SystemTypeId"], "left").where(
+        ~F.lower("ColumnName").isin(*[a.lower() for a in AUDIT_COLUMNS])
+    )
+
+
+def table_spec(
+    catalog: Catalog,
+    schema: str,
+    table: str,
+    server: str | None = None,
+    database: str | None = None,
+) -> TableSpec:
+    """Read one table's spec from the catalog (audit columns excluded)."""
+    inv = _spec_inventory(catalog, schema, table)
+    if server is not None:
+        inv = inv.where(name_key("ServerName") == name_key(F.lit(server)))
+    if database is not None:
+        inv = inv.where(name_key("DbName") == name_key(F.lit(database)))
+    rows = inv.collect()
+    if not rows:
+        raise ValueError(f"table {schema}.{table} not found in the catalog")
+    return _spec_from_rows(rows)
+
+
+def table_specs(catalog: Catalog, refs: list[tuple[str, str, str, str]]) -> dict[tuple[str, str, str, str], TableSpec]:
+    """Specs of many ``(server, database, schema, table)`` tables, read in one job.
+
+    The wanted names are semi-joined to the column inventory, so only those
+    tables' columns (each table bounded by its width) reach the driver.
+    """
+    if not refs:
+        return {}
+    spark = catalog.columns.sparkSession
+    wanted = spark.createDataFrame(
+        [tuple(refs[i]) + (i,) for i in range(len(refs))],
+        "w_server string, w_database string, w_schema string, w_table string, w_ref int",
+    ).select(
+        *[name_key(c).alias(c) for c in ("w_server", "w_database", "w_schema", "w_table")], "w_ref"
+    )
+    inv = _spec_inventory(catalog)
+    cond = (
+        (name_key("ServerName") == F.col("w_server")) & (name_key("DbName") == F.col("w_database"))
+        & (name_key("SchemaName") == F.col("w_schema")) & (name_key("ObjectName") == F.col("w_table"))
+    )
+    rows = inv.join(F.broadcast(wanted), cond).collect()
+    grouped: dict[int, list] = {}
+    for r in rows:
+        grouped.setdefault(r.w_ref, []).append(r)
+    missing = [refs[i] for i in range(len(refs)) if i not in grouped]
+    if missing:
+        raise ValueError(f"tables not found in the catalog: {missing}")
+    return {refs[i]: _spec_from_rows(grouped[i]) for i in range(len(refs))}
+
+
 def conform_column(value: Column, spec: ColumnSpec, overrides: dict[str, T.DataType] | None = None) -> tuple[Column, Column]:
     """``(conformed value, fits)`` for one column.
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
-from loadwright.operators.contracts import table_spec
+from loadwright.operators.contracts import TableSpec, table_specs
 from loadwright.operators.loads import (
     STAGE,
     LoadResult,
@@ -36,6 +37,7 @@ def replicate_tables(
     schema: str | None = None,
     table: str | None = None,
     force_nullable: bool = True,
+    parallel_tables: int = 4,
 ) -> DataFrame:
     """Stage and publish every selected catalog table that has a source.
 
@@ -49,7 +51,9 @@ def replicate_tables(
     layer already holding this load's version is not loaded again.
 
     Two selected tables whose names map to one stage table (``a_b.c`` and
-    ``a.b_c``) are refused before anything is loaded.
+    ``a.b_c``) are refused before anything is loaded. The specs of all
+    selected tables are read in one job, and up to ``parallel_tables`` tables
+    load at once: their Spark jobs run side by side on the same session.
 
     Returns one row per table and layer: ``table_name, layer, status, row_count``.
     """
@@ -62,20 +66,21 @@ def replicate_tables(
         if stage in stage_names:
             raise ValueError(f"{stage_names[stage]} and {ref} share the stage table Stage.{ref[2]}_{ref[3]}")
         stage_names[stage] = ref
-    for ref in selected:
-        srv, db, sch, tbl = ref
-        spec = table_spec(catalog, sch, tbl, srv, db)
+    specs = table_specs(catalog, selected)
+
+    def load(ref: TableRef) -> list[LoadResult]:
+        spec: TableSpec = specs[ref]
         staged = stage_load(sources[ref], spec, wh, load_time, force_nullable, raise_on_failure=False)
-        results.append(staged)
         wh.ensure_table(spec.schema, spec.name, wh.read(STAGE, spec.stage_name).schema)
-        if staged.status == "loaded":
-            version = wh.current_version(STAGE, spec.stage_name)
-            results.append(
-                publish_load(
-                    wh.read(STAGE, spec.stage_name), wh, spec.schema, spec.name, spec.key,
-                    version=version, raise_on_failure=False,
-                )
-            )
-        else:
-            results.append(LoadResult(spec.qualified_name, "target", "skipped", wh.row_count(spec.schema, spec.name)))
+        if staged.status != "loaded":
+            return [staged, LoadResult(spec.qualified_name, "target", "skipped", wh.row_count(spec.schema, spec.name))]
+        version = wh.current_version(STAGE, spec.stage_name)
+        published = publish_load(
+            wh.read(STAGE, spec.stage_name), wh, spec.schema, spec.name, spec.key, version=version, raise_on_failure=False,
+        )
+        return [staged, published]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        for pair in pool.map(load, selected):
+            results.extend(pair)
     return results_frame(spark, results)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadwright.operators import clean, contracts, loads
+from loadwright.plans import catalog as catalog_jobs
 from loadwright.plans import loads as jobs
 from tests.oracle import assert_matches, duck, rows_of
 
@@ -241,3 +242,29 @@ def test_replicate_refuses_stage_name_collisions(spark, wh, sf001):
     refs = {("s", "d", "a_b", "c"): source, ("s", "d", "a", "b_c"): source}
     with pytest.raises(ValueError, match="share the stage table"):
         replicate_tables(load_catalog(spark, sf001), refs, wh, load_time=LOAD_TIME)
+
+
+def test_replicate_loads_several_tables_at_once(spark, wh, sf001):
+    from loadwright.operators.contracts import table_specs
+    from loadwright.operators.replicate import replicate_tables
+    from loadwright.sources import load_catalog
+
+    catalog = load_catalog(spark, sf001)
+    ledger = ("ERPSQL01", "Finance", "gl", "journal_lines")
+    other_row = (
+        catalog_jobs.load_manifest(spark, sf001)
+        .where("size(key_columns) > 0 AND ObjectName <> 'journal_lines'")
+        .join(catalog.databases.selectExpr("server_name AS ServerName", "database_id AS DatabaseId", "name AS DbName"),
+              ["ServerName", "DatabaseId"])
+        .orderBy("ServerName", "DatabaseId", "ObjectId").first()
+    )
+    other = (other_row.ServerName, other_row.DbName, other_row.SchemaName, other_row.ObjectName)
+    specs = table_specs(catalog, [ledger, other])
+    assert specs[ledger].key == ["journal_id", "line_no"]
+    empty = spark.createDataFrame([], ", ".join(f"`{c.name}` string" for c in specs[other].columns))
+    clean_rows = spark.read.parquet(f"{sf001}/journal_lines_target.parquet")
+    out = replicate_tables(catalog, {ledger: clean_rows, other: empty}, wh, load_time=LOAD_TIME, parallel_tables=2)
+    rows = {(r.table_name, r.layer): (r.status, r.row_count) for r in out.collect()}
+    assert rows[("gl.journal_lines", "target")] == ("loaded", clean_rows.count())
+    assert rows[(f"{other[2]}.{other[3]}", "target")] == ("loaded", 0)
+    assert len(rows) == 4
