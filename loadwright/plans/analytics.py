@@ -9,7 +9,7 @@ from loadwright.operators import run_analytics as ra
 from loadwright.plans.clock import log_clock
 from loadwright.sources import read_table
 
-# DuckDB building blocks for the reference statements below.
+# DuckDB building blocks for the test statements below.
 _KEYED = """k AS (
     SELECT *, lower(rtrim(folder_name, ' ')) AS fk, lower(rtrim(project_name, ' ')) AS pk,
            lower(rtrim(package_name, ' ')) AS nk

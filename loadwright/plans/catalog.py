@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadwright.operators import catalog as ops
 from loadwright.sources import load_catalog
 
-# Column inventory in DuckDB, shared by the reference statements below.
+# Column inventory in DuckDB, shared by the test statements below.
 _INVENTORY = """inv AS (
     SELECT c.server_name AS ServerName, c.database_id AS DatabaseId, d.name AS DbName, s.name AS SchemaName,
            c.object_id AS ObjectId, o.name AS ObjectName, c.name AS ColumnName, c.column_id AS ColumnOrdinal,

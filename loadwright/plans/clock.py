@@ -1,4 +1,4 @@
-"""The reference time of a report."""
+"""The clock a report uses for "now"."""
 
 from __future__ import annotations
 
