@@ -7,7 +7,7 @@ from loadwright.operators import clean
 from loadwright.operators import runs as ops
 
 
-def like_reference(value: str, pattern: str) -> bool:
+def like_brute_force(value: str, pattern: str) -> bool:
     """Brute-force LIKE: %, _, [set], [^set], [a-z], no escape; case and trailing spaces ignored."""
     v, p = value.rstrip(" ").lower(), pattern.rstrip(" ").lower()
 
@@ -47,10 +47,10 @@ ALPHABET = st.sampled_from(list("abAB _%[]^-\\.*+"))
 
 @settings(max_examples=60, deadline=None)
 @given(values=st.lists(st.text(ALPHABET, max_size=6), min_size=1, max_size=8), pattern=st.text(ALPHABET, max_size=5))
-def test_like_matches_reference(spark, values, pattern):
+def test_like_matches_brute_force(spark, values, pattern):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = {r.i for r in df.where(like("v", pattern)).collect()}
-    assert got == {i for i, v in enumerate(values) if like_reference(v, pattern)}
+    assert got == {i for i, v in enumerate(values) if like_brute_force(v, pattern)}
 
 
 @settings(max_examples=40, deadline=None)
