@@ -107,14 +107,15 @@ def rank_in_group(df: DataFrame, keys: list[str], order: str, out: str = "_rank"
 
     With a rank, "the previous row" or "the last k rows" of a group become
     equi-joins on ``(keys, rank - j)``, whose keys are unique, so no group
-    ends up in one task.
+    ends up in one task. The ranked rows are materialized, so every later use
+    sees the same ranks even where ties could be numbered either way.
     """
     tagged = _tag(df, keys, order)
     pieces = tagged.groupBy(*keys, PID).agg(F.count(F.lit(1)).alias("_c"))
     earlier = Window.partitionBy(*keys).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.select(*keys, PID, F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_offset"))
     local = Window.partitionBy(*keys, PID).orderBy(order)
-    return (
+    return cut_lineage(
         _join_pieces(tagged, pieces, keys)
         .withColumn(out, F.col("_offset") + F.row_number().over(local) - 1)
         .drop("_offset", PID)
