@@ -5,7 +5,8 @@ and one operation can own a large share of all messages. Every report first
 projects the few columns it needs, drops the copies by id (a shuffle on the
 uniformly spread id), then aggregates per operation with partial
 aggregation, so the busy operation collapses to one row per partition before
-any join.
+any join. Over the deduplicated table that ingest writes, pass
+``unique=True`` and the deduplicating shuffle is skipped.
 """
 
 from __future__ import annotations
@@ -21,16 +22,22 @@ from loadwright.operators.runs import PACKAGE_COLUMNS, PACKAGE_KEY, with_package
 FAILURE_EVENTS = ("onerror", "ontaskfailed")
 
 
-def unique_messages(messages: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of the log with one row per ``event_message_id``."""
+def unique_messages(messages: DataFrame, *columns: str, unique: bool = False) -> DataFrame:
+    """The given columns of the log with one row per ``event_message_id``.
+
+    ``unique=True`` says the log already holds one row per id (the table
+    written by :func:`loadwright.operators.ingest.ingest_event_messages`), so
+    the deduplicating shuffle is skipped.
+    """
     cols = ["event_message_id", *[c for c in columns if c != "event_message_id"]]
-    return messages.select(*cols).dropDuplicates(["event_message_id"])
+    picked = messages.select(*cols)
+    return picked if unique else picked.dropDuplicates(["event_message_id"])
 
 
-def _per_operation(messages: DataFrame) -> DataFrame:
+def _per_operation(messages: DataFrame, unique: bool = False) -> DataFrame:
     event = name_key("event_name")
     return (
-        unique_messages(messages, "operation_id", "event_name", "message_time")
+        unique_messages(messages, "operation_id", "event_name", "message_time", unique=unique)
         .groupBy("operation_id")
         .agg(
             F.count(F.lit(1)).alias("messages"),
@@ -42,9 +49,9 @@ def _per_operation(messages: DataFrame) -> DataFrame:
     )
 
 
-def messages_per_run(runs: DataFrame, messages: DataFrame) -> DataFrame:
+def messages_per_run(runs: DataFrame, messages: DataFrame, unique: bool = False) -> DataFrame:
     """Per run: messages, errors and warnings logged, first and last message time."""
-    per_op = _per_operation(messages)
+    per_op = _per_operation(messages, unique)
     joined = runs.select("execution_id", "package_name").join(
         per_op, F.col("execution_id") == F.col("operation_id"), "left"
     )
@@ -57,31 +64,31 @@ def messages_per_run(runs: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def orphan_messages(runs: DataFrame, messages: DataFrame) -> DataFrame:
+def orphan_messages(runs: DataFrame, messages: DataFrame, unique: bool = False) -> DataFrame:
     """Operations that logged messages but have no run in the run log."""
-    per_op = _per_operation(messages)
+    per_op = _per_operation(messages, unique)
     ids = runs.select(F.col("execution_id").alias("operation_id"))
     return per_op.join(ids, "operation_id", "left_anti").select(
         "operation_id", "messages", "errors", "first_message_time", "last_message_time"
     )
 
 
-def error_messages(messages: DataFrame, events: tuple[str, ...] = FAILURE_EVENTS) -> DataFrame:
+def error_messages(messages: DataFrame, events: tuple[str, ...] = FAILURE_EVENTS, unique: bool = False) -> DataFrame:
     """Messages with a non-NULL text whose event is one of ``events``, once per id."""
     return unique_messages(
         messages.where(name_key("event_name").isin(*events) & F.col("message").isNotNull()),
-        "operation_id", "message_time", "message",
+        "operation_id", "message_time", "message", unique=unique,
     )
 
 
-def top_error_messages(messages: DataFrame, k: int = 20) -> DataFrame:
+def top_error_messages(messages: DataFrame, k: int = 20, unique: bool = False) -> DataFrame:
     """The ``k`` most frequent error signatures with the runs they hit and when.
 
     Ties are broken by signature. ``orderBy(...).limit(k)`` plans as a
     per-partition top-k followed by one small merge.
     """
     counted = (
-        error_messages(messages)
+        error_messages(messages, unique=unique)
         .withColumn("signature", message_signature("message"))
         .groupBy("signature")
         .agg(
@@ -94,14 +101,14 @@ def top_error_messages(messages: DataFrame, k: int = 20) -> DataFrame:
     return counted.orderBy(F.desc("messages"), F.asc("signature")).limit(k)
 
 
-def error_messages_by_package_week(runs: DataFrame, messages: DataFrame) -> DataFrame:
+def error_messages_by_package_week(runs: DataFrame, messages: DataFrame, unique: bool = False) -> DataFrame:
     """Weekly ``OnError`` counts per package, weeks starting on Sunday.
 
     Errors are counted per operation and week before the join with the run
     log, so a busy operation is one row per week when it reaches the join.
     """
     per_op_week = (
-        unique_messages(messages.where(name_key("event_name") == "onerror"), "operation_id", "message_time")
+        unique_messages(messages.where(name_key("event_name") == "onerror"), "operation_id", "message_time", unique=unique)
         .groupBy("operation_id", week_start_date("message_time").alias("week_start"))
         .agg(F.count(F.lit(1)).alias("errors"))
     )
@@ -121,7 +128,7 @@ def error_messages_by_package_week(runs: DataFrame, messages: DataFrame) -> Data
     )
 
 
-def messages_outside_run(runs: DataFrame, messages: DataFrame) -> DataFrame:
+def messages_outside_run(runs: DataFrame, messages: DataFrame, unique: bool = False) -> DataFrame:
     """Runs that logged messages before they started or after they ended.
 
     Such messages point to clock skew between hosts or to late delivery. Each
@@ -136,7 +143,7 @@ def messages_outside_run(runs: DataFrame, messages: DataFrame) -> DataFrame:
     timed = runs.where(F.col("start_time").isNotNull()).select(
         F.col("execution_id").alias("operation_id"), "package_name", "start_time", "end_time"
     )
-    joined = unique_messages(messages, "operation_id", "message_time").join(timed, "operation_id")
+    joined = unique_messages(messages, "operation_id", "message_time", unique=unique).join(timed, "operation_id")
     early = F.col("message_time") < F.col("start_time")
     late = F.col("end_time").isNotNull() & (F.col("message_time") > F.col("end_time"))
     return (

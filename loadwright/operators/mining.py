@@ -71,7 +71,9 @@ def _merge_round(templates: DataFrame, min_support: int) -> DataFrame:
     return merged.withColumn("tid", _template_id(F.col("tokens")))
 
 
-def message_template_mining(messages: DataFrame, rounds: int = 3, min_support: int = 2) -> DataFrame:
+def message_template_mining(
+    messages: DataFrame, rounds: int = 3, min_support: int = 2, unique: bool = False
+) -> DataFrame:
     """Assign every message (once per id) a template of constant tokens and ``<*>`` slots.
 
     Tokens with digits start as slots. Then, for ``rounds`` rounds, templates
@@ -82,7 +84,7 @@ def message_template_mining(messages: DataFrame, rounds: int = 3, min_support: i
 
     Columns: ``event_message_id, operation_id, template_id, template``.
     """
-    msgs = unique_messages(messages.where(F.col("message").isNotNull()), "operation_id", "message").select(
+    msgs = unique_messages(messages.where(F.col("message").isNotNull()), "operation_id", "message", unique=unique).select(
         "event_message_id", "operation_id", message_tokens("message").alias("tokens")
     ).withColumn("origin", _template_id(F.col("tokens")))
     current = cut_lineage(
@@ -108,7 +110,7 @@ def whole_text_signature(col: Column | str) -> Column:
     return F.lower(F.regexp_replace(trim_whitespace(col), r"[0-9]+", "#"))
 
 
-def message_anomaly_scores(runs: DataFrame, messages: DataFrame) -> DataFrame:
+def message_anomaly_scores(runs: DataFrame, messages: DataFrame, unique: bool = False) -> DataFrame:
     """Score each run's messages for unusual volume or content against its package.
 
     ``volume_z`` is the run's ``ln(1 + messages)`` in standard deviations from
@@ -121,7 +123,7 @@ def message_anomaly_scores(runs: DataFrame, messages: DataFrame) -> DataFrame:
     """
     event = name_key("event_name")
     per_sig = (
-        unique_messages(messages, "operation_id", "event_name", "message")
+        unique_messages(messages, "operation_id", "event_name", "message", unique=unique)
         .groupBy("operation_id", whole_text_signature("message").alias("sig"))
         .agg(
             F.count(F.lit(1)).alias("n"),

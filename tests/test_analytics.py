@@ -55,3 +55,27 @@ def test_recovery_times_on_one_big_package(spark):
                 nxt = next((x[0] for x in seq[j + 1:] if x[4] == 7), None)
                 expected.append((r[0], nxt))
     assert got == sorted(expected)
+
+
+def test_reports_over_ingested_messages_skip_deduplication(spark, sf001, tmp_path):
+    import uuid
+
+    from loadwright.operators import ingest
+    from loadwright.operators import messages as msg
+    from loadwright.operators.loads import Warehouse
+    from tests.oracle import rows_of
+
+    wh = Warehouse(spark, str(tmp_path / "wh"), database_prefix=f"m{uuid.uuid4().hex[:6]}_")
+    clean = ingest.ingest_event_messages(spark, [f"{sf001}/event_messages.parquet"], wh)
+    raw = spark.read.parquet(f"{sf001}/event_messages.parquet")
+    runs = spark.read.parquet(f"{sf001}/executions.parquet")
+    import contextlib
+    import io
+
+    fast = msg.messages_per_run(runs, clean, unique=True)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        fast.explain(extended=True)
+    assert "Deduplicate" not in plan.getvalue()
+    assert sorted(rows_of(fast)) == sorted(rows_of(msg.messages_per_run(runs, raw)))
+    assert rows_of(msg.top_error_messages(clean, unique=True)) == rows_of(msg.top_error_messages(raw))
