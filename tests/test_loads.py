@@ -268,3 +268,21 @@ def test_replicate_loads_several_tables_at_once(spark, wh, sf001):
     assert rows[("gl.journal_lines", "target")] == ("loaded", clean_rows.count())
     assert rows[(f"{other[2]}.{other[3]}", "target")] == ("loaded", 0)
     assert len(rows) == 4
+
+
+def test_empty_tables_keep_every_column_type(spark, wh):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("amount", T.DecimalType(18, 2)),
+        T.StructField("at", T.TimestampNTZType()),
+        T.StructField("hash", T.BinaryType()),
+        T.StructField("flags", T.ArrayType(T.StringType())),
+        T.StructField("odd name", T.StructType([T.StructField("x", T.IntegerType())])),
+    ])
+    assert wh.ensure_table("t", "empty", schema)
+    assert not wh.ensure_table("t", "empty", schema)
+    table = wh.read("t", "empty")
+    assert [(f.name, f.dataType) for f in table.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
+    assert table.count() == 0 and wh.row_count("t", "empty") == 0
