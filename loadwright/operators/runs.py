@@ -210,12 +210,15 @@ def recent_failure_gate(report: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def recent_error_report(report: DataFrame, messages: DataFrame, as_of: dt.datetime) -> DataFrame:
+def recent_error_report(
+    report: DataFrame, messages: DataFrame, as_of: dt.datetime, unique: bool = False
+) -> DataFrame:
     """``OnError`` messages of every report run that ended this week.
 
     Produced only when some report run failed this week; otherwise empty. Each
-    ``event_message_id`` appears once. Sorted by ``exec_id`` descending, then
-    ``event_message_id``.
+    ``event_message_id`` appears once (``unique=True`` skips dropping copies
+    when the log already holds one row per id). Sorted by ``exec_id``
+    descending, then ``event_message_id``.
 
     The gate is an uncorrelated ``EXISTS`` over the report's failed rows,
     evaluated once as a scalar subquery. The report holds one row per
@@ -230,9 +233,9 @@ def recent_error_report(report: DataFrame, messages: DataFrame, as_of: dt.dateti
         "event_message_id", "operation_id", "message_time", "message"
     )
     joined = errors.join(ended, errors.operation_id == ended.exec_id, "inner")
-    return (
-        joined.where(failed_this_week.exists())
-        .select("exec_id", "package_name", "event_message_id", "message_time", "message")
-        .dropDuplicates(["event_message_id"])
-        .orderBy(F.desc("exec_id"), F.asc("event_message_id"))
+    rows = joined.where(failed_this_week.exists()).select(
+        "exec_id", "package_name", "event_message_id", "message_time", "message"
     )
+    if not unique:
+        rows = rows.dropDuplicates(["event_message_id"])
+    return rows.orderBy(F.desc("exec_id"), F.asc("event_message_id"))

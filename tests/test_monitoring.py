@@ -103,3 +103,10 @@ def test_like_patterns(spark):
     assert hits("a\\b") == ["a\\b"]
     assert hits("x_y") == ["x_y"]
     assert like_regex("[") == "(?s)^\\[\\z"
+
+
+def test_error_report_over_unique_log(edge_runs, edge_messages):
+    report = ops.run_status_report(edge_runs)
+    as_of = _t(10, "00:00:00")
+    fast = [r.event_message_id for r in ops.recent_error_report(report, edge_messages, as_of, unique=True).collect()]
+    assert fast == [r.event_message_id for r in ops.recent_error_report(report, edge_messages, as_of).collect()]
