@@ -26,3 +26,24 @@ def test_results_do_not_depend_on_session_zone(spark, sf001, zone, job, sql):
         assert_matches(job(spark, sf001), sf001, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+ANSI_CASES = [
+    (monitoring.run_status_report, monitoring.RUN_STATUS_REPORT_SQL),
+    (analytics.package_run_summary, analytics.PACKAGE_RUN_SUMMARY_SQL),
+    (analytics.package_duration_stats, analytics.PACKAGE_DURATION_STATS_SQL),
+    (loads.conform_types, loads.CONFORM_TYPES_SQL),
+    (loads.load_validation_report, loads.LOAD_VALIDATION_REPORT_SQL),
+    (loads.checked_load, loads.CHECKED_LOAD_SQL),
+    (loads.source_target_diff, loads.SOURCE_TARGET_DIFF_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ANSI_CASES, ids=[c[0].__name__ for c in ANSI_CASES])
+def test_results_do_not_depend_on_ansi_mode(spark, sf001, job, sql):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        assert_matches(job(spark, sf001), sf001, sql)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
