@@ -89,13 +89,20 @@ def ingest_event_messages(
         | F.col("message_time").isNull()
     )
     flagged = raw.withColumn("_invalid", invalid)
-    valid = flagged.where(~F.col("_invalid")).select(*MESSAGE_SCHEMA.names).dropDuplicates(["event_message_id"])
+    # Range partitioning on the id clusters equal ids, so dropping the copies
+    # and sorting for the write happen in the same tasks: one shuffle in all.
+    valid = (
+        flagged.where(~F.col("_invalid")).select(*MESSAGE_SCHEMA.names)
+        .repartitionByRange("event_message_id")
+        .dropDuplicates(["event_message_id"])
+        .sortWithinPartitions("event_message_id")
+    )
     rejected = flagged.where(F.col("_invalid")).select(*MESSAGE_SCHEMA.names, CORRUPT)
     version = f"u{uuid.uuid4().hex}"
     wh.ensure_namespace(namespace)
     table_path = wh.new_path(namespace, name, version)
     reject_path = wh.new_path(namespace, f"{name}_rejected", version)
-    valid.repartitionByRange("event_message_id").sortWithinPartitions("event_message_id").write.parquet(table_path)
+    valid.write.parquet(table_path)
     rejected.write.parquet(reject_path)
     wh.publish(namespace, f"{name}_rejected", reject_path, version, spark.read.parquet(reject_path).count())
     wh.publish(namespace, name, table_path, version, spark.read.parquet(table_path).count())
@@ -141,7 +148,9 @@ def ingest_executions(
     for p in parts[1:]:
         rows = rows.unionByName(p)
     rejected = rows.where(F.col("execution_id").isNull() | F.col(CORRUPT).isNotNull())
-    rows = rows.where(F.col("execution_id").isNotNull() & F.col(CORRUPT).isNull())
+    # Range partitioning on the id serves both the "latest row per id" window
+    # and the sorted write, so the merge costs one shuffle.
+    rows = rows.where(F.col("execution_id").isNotNull() & F.col(CORRUPT).isNull()).repartitionByRange("execution_id")
     newest = Window.partitionBy("execution_id").orderBy(F.desc("_export"), F.desc("_file"), F.desc("_row"))
     merged = rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
     status, start, end = F.col("status"), F.col("start_time"), F.col("end_time")
@@ -154,7 +163,7 @@ def ingest_executions(
     wh.ensure_namespace(namespace)
     path = wh.new_path(namespace, name, version)
     reject_path = wh.new_path(namespace, f"{name}_rejected", version)
-    table.repartitionByRange("execution_id").sortWithinPartitions("execution_id").write.parquet(path)
+    table.sortWithinPartitions("execution_id").write.parquet(path)
     rejected.select(*RUN_SCHEMA.names, CORRUPT, "_export").write.parquet(reject_path)
     wh.publish(namespace, f"{name}_rejected", reject_path, version, spark.read.parquet(reject_path).count())
     wh.publish(namespace, name, path, version, spark.read.parquet(path).count())
