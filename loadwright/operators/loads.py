@@ -429,20 +429,22 @@ def quarantine_load(
     two views, one after the other.)
     """
     key = spec.key
-    raw = business_columns(source).distinct()
+    raw = business_columns(source)
+    if key:
+        # One range shuffle on the key serves everything below: equal rows and
+        # equal keys land in the same task, so dropping exact repeats, counting
+        # the different rows of a key and the sorted write need no other shuffle.
+        raw = raw.repartitionByRange(*key)
+    raw = raw.distinct()
     raw_cols = raw.columns
     values, violations = conformed_columns(raw, spec)
     classified = raw.select(*raw_cols, *[v.alias(f"_c{i}") for i, v in enumerate(values)], violations)
     if key:
-        repeated = (
-            raw.where(~any_null(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1).select(*key, F.lit(True).alias("_dup"))
-        )
-        classified = classified.join(repeated, key, "left")
+        classified = classified.withColumn("_rows_of_key", F.count(F.lit(1)).over(Window.partitionBy(*key)))
         reason = (
             F.when(F.size("violations") > 0, F.lit("type"))
             .when(any_null(key), F.lit("null_key"))
-            .when(F.col("_dup"), F.lit("duplicate_key"))
+            .when(F.col("_rows_of_key") > 1, F.lit("duplicate_key"))
         )
     else:
         reason = F.when(F.size("violations") > 0, F.lit("type"))
@@ -465,7 +467,7 @@ def quarantine_load(
         obs = Observation(f"quarantine-{uuid.uuid4().hex}")
         path = wh.new_path(*pointer, version)
         (
-            combined.repartitionByRange(*order).sortWithinPartitions(*order)
+            combined.sortWithinPartitions(*order)
             .observe(obs, F.count(F.lit(1)).alias("rows"))
             .write.partitionBy(LAYER).parquet(path)
         )
