@@ -286,3 +286,11 @@ def test_empty_tables_keep_every_column_type(spark, wh):
     table = wh.read("t", "empty")
     assert [(f.name, f.dataType) for f in table.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
     assert table.count() == 0 and wh.row_count("t", "empty") == 0
+
+
+def test_write_keyed_puts_null_keys_first(spark, tmp_path):
+    # Made-up rows with NULL key parts and a repeated key.
+    rows = [(2, 1, "b"), (None, 5, "n1"), (1, None, "n2"), (1, 2, "a"), (1, 2, "a"), (None, None, "n3")]
+    df = spark.createDataFrame(rows, "k1 long, k2 int, v string")
+    out = loads.write_keyed(df, str(tmp_path / "keyed"), ["k1", "k2"]).collect()
+    assert [(r.k1, r.k2) for r in out] == [(None, None), (None, 5), (1, None), (1, 2), (1, 2), (2, 1)]
