@@ -1,5 +1,6 @@
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -44,3 +45,48 @@ def test_key_check_reads_only_key_columns(spark, sf001):
     text = plan_text(loads.load_reconciliation(spark, sf001))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all(s == "ReadSchema: struct<journal_id:bigint,line_no:int>" for s in schemas)
+
+
+@pytest.mark.parametrize("job", [loads.stage_load, loads.quarantine_load], ids=["stage_load", "quarantine_load"])
+def test_loads_write_after_a_single_shuffle(spark, sf001, job, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    written = []
+    real = DataFrameWriter.parquet
+
+    def capture(self, path, *args, **kwargs):
+        written.append(self._df)
+        return real(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", capture)
+    job(spark, sf001)
+    monkeypatch.setattr(DataFrameWriter, "parquet", real)
+    data_writes = [df for df in written if "Exchange" in plan_text(df)]
+    assert data_writes
+    for df in data_writes:
+        text = plan_text(df)
+        exchanges = [line for line in text.splitlines() if re.match(r"^\(\d+\) Exchange", line)]
+        assert len(exchanges) == 1 and "rangepartitioning" in text, text
+
+
+def test_ingest_deduplicates_inside_the_write_shuffle(spark, sf001, monkeypatch, tmp_path):
+    import uuid
+
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from loadwright.operators import ingest
+    from loadwright.operators.loads import Warehouse
+
+    written = []
+    real = DataFrameWriter.parquet
+
+    def capture(self, path, *args, **kwargs):
+        written.append(self._df)
+        return real(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", capture)
+    wh = Warehouse(spark, str(tmp_path / "wh"), database_prefix=f"p{uuid.uuid4().hex[:6]}_")
+    ingest.ingest_event_messages(spark, [f"{sf001}/event_messages.parquet"], wh)
+    monkeypatch.setattr(DataFrameWriter, "parquet", real)
+    table_plan = plan_text(written[0])
+    assert sum(1 for line in table_plan.splitlines() if re.match(r"^\(\d+\) Exchange", line)) == 1
