@@ -11,7 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import fingerprints, pieces, secrets, simhash
+from loadwright.llm import fingerprints, pieces, secrets, sharding, simhash, url_filters
+
+
+#: Host and path rules that always decide, by the longest that fits.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+SHARDS = 40
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,3 +71,18 @@ def piece_tokens(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(pieces.piece_text(spark, "ids", piece_model()), 256).alias("decoded_sha256"),
     )
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's shard and slot, in Hilbert order of source, language and length; shards differ by one row at most."""
+    docs = documents(spark, tables).select("doc_id", "text", "source", "lang", F.length("text").alias("length"))
+    return sharding.assign_shards(docs, SHARDS, ["source", "lang", "length"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Allow or block every page by its URL; labelled toxic or low-quality pages teach the token rules."""
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    blocked = labels.select(F.col("doc_id").alias("page_id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
+    return url_filters.judge_urls(spark.read.parquet(f"{tables}/pages.parquet"), blocked, URL_RULES)
