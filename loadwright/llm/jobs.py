@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import fingerprints, pieces, secrets, sharding, simhash, url_filters
+from loadwright.llm import decontamination, fingerprints, pieces, secrets, sharding, simhash, toxicity, url_filters
 
 
 #: Host and path rules that always decide, by the longest that fits.
@@ -82,7 +82,18 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Allow or block every page by its URL; labelled toxic or low-quality pages teach the token rules."""
-    labels = spark.read.parquet(f"{tables}/labels.parquet")
-    blocked = labels.select(F.col("doc_id").alias("page_id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
-    return url_filters.judge_urls(spark.read.parquet(f"{tables}/pages.parquet"), blocked, URL_RULES)
+    """Allow or block every page by its URL; token rules extend the fixed rules to pages like those they block."""
+    return url_filters.judge_urls(spark.read.parquet(f"{tables}/pages.parquet"), None, URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it they hold."""
+    return decontamination.find_leaks(documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document; labels whose id hashes to 0 modulo 5 are held out of training."""
+    docs, labels = documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = toxicity.score_toxicity(docs, docs, labels.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence", "nearest")

@@ -1,7 +1,7 @@
 """URL filters: fixed host and path rules first, mined token rules for the rest.
 
-FP-growth finds combinations of URL tokens that often occur together with a
-``block`` label. Rules that keep enough support, confidence and lift are filed
+FP-growth finds combinations of URL tokens whose pages are mostly labelled
+blocked. Rules that keep enough support, confidence and lift are filed
 under their rarest token, so a URL is only held against rules filed under one
 of its own tokens.
 """
@@ -39,11 +39,13 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(labels, words)))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6, min_lift: float = 2.0) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_pages: int = 10, min_confidence: float = 0.8, min_lift: float = 2.0) -> DataFrame:
     """``(key, tokens, confidence, lift, support)`` from ``(tokens, blocked)``: token sets that foretell a block.
 
-    ``key`` is the set's rarest token. A NULL label counts as not blocked.
+    A set must hold for ``min_support`` of all rows and for ``min_pages`` rows
+    at least. ``key`` is its rarest token. A NULL label counts as not blocked.
     """
+    min_support = min(1.0, max(min_support, min_pages / max(1, labelled.count())))
     baskets = labelled.select(F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     frequent = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("key"), "freq")
@@ -54,22 +56,27 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence:
 
 
 def judge_urls(
-    pages: DataFrame, labels: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url",
-    min_support: float = 0.002, min_confidence: float = 0.6, min_lift: float = 2.0,
+    pages: DataFrame, labels: DataFrame | None, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url",
+    min_support: float = 0.001, min_pages: int = 10, min_confidence: float = 0.8, min_lift: float = 2.0,
 ) -> DataFrame:
     """``(id, host, path, rule, verdict, confidence)`` for every row of ``pages``.
 
     ``rules`` maps ``host/path`` to ``allow`` or ``block``; the longest that
     fits decides. Other URLs are blocked if a mined rule's tokens are all
     there (``confidence`` is the best such rule's), else allowed. ``labels``
-    holds ``(id, blocked)`` for some pages. NULL and malformed URLs have no
+    holds ``(id, blocked)`` for some pages; without it, the fixed rules' own
+    verdicts on all pages teach which other tokens mostly lead to blocked
+    pages. NULL and malformed URLs have no
     tokens and are allowed; repeated rows are judged alike.
     """
     host, path = split_url(F.col(url_col))
     parts = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     parts = parts.withColumn("tokens", url_tokens(F.col("host"), F.col("path"))).withColumn("rule", fixed_rule(F.col("host"), F.col("path"), rules))
-    known = labels.select(F.col(id_col).alias("id"), F.col("blocked").cast("boolean").alias("blocked"))
-    mined = mine_rules(parts.join(known, "id").select("tokens", "blocked"), min_support, min_confidence, min_lift)
+    if labels is None:
+        labelled = parts.withColumn("blocked", F.col("rule").isin([rule for rule, verdict in rules.items() if verdict == "block"]))
+    else:
+        labelled = parts.join(labels.select(F.col(id_col).alias("id"), F.col("blocked").cast("boolean").alias("blocked")), "id")
+    mined = mine_rules(labelled.select("tokens", "blocked"), min_support, min_pages, min_confidence, min_lift)
     sets = parts.where(F.col("rule").isNull()).select("tokens").distinct()
     met = sets.select(F.col("tokens").alias("own"), F.explode("tokens").alias("key")).join(mined, "key")
     hits = met.where(F.size(F.array_except("tokens", "own")) == 0).groupBy("own").agg(F.max("confidence").alias("confidence"))
