@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import decontamination, fingerprints, pieces, secrets, sharding, simhash, toxicity, url_filters
+from loadwright.llm import decontamination, fingerprints, lines, pieces, secrets, sharding, simhash, toxicity, url_filters
 
 
 #: Host and path rules that always decide, by the longest that fits.
@@ -97,3 +97,11 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     scored = toxicity.score_toxicity(docs, docs, labels.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence", "nearest")
+
+
+def line_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's lines and characters left once repeated and nearly repeated lines are gone."""
+    docs = documents(spark, tables).select("doc_id", "text", F.size(F.split("text", "\n")).cast("long").alias("n_lines"))
+    return lines.drop_duplicate_lines(docs).select(
+        "doc_id", "n_lines", "removed_lines", F.length("text").cast("long").alias("kept_chars"), F.sha2("text", 256).alias("kept_sha256"),
+    )
