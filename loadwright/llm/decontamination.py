@@ -10,11 +10,12 @@ answer.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.inverted import BlockMaxIndex
@@ -63,12 +64,14 @@ class ItemIndex:
     def leaks(self, text: str | None, threshold: float, overlap: float) -> list[tuple[int, float, float]]:
         """``(item id, BM25 share, shingle overlap)`` of every item that some passage of the text holds."""
         found, best = (text or "").split(), {}
+        if not found:
+            return []
         unknown, length = len(self.index.terms), 2 * self.span
         codes = np.full(-(-len(found) // self.span) * self.span + self.span, unknown, np.int64)
         codes[:len(found)] = list(map(self.codes.__getitem__, found))
         passages = np.lib.stride_tricks.sliding_window_view(codes, length)[::self.span]
         step = max(1, CHUNK_WORDS // length)
-        for first in range(0, len(passages) if found else 0, step):
+        for first in range(0, len(passages), step):
             distinct = np.sort(passages[first:first + step], axis=1)
             distinct[:, 1:][distinct[:, 1:] == distinct[:, :-1]] = unknown
             for at, block in zip(*np.nonzero(self.index.most[distinct].sum(axis=1) >= threshold - 1e-4)):
@@ -97,6 +100,26 @@ def _weigh(items: DataFrame) -> DataFrame:
     return listed.select("id", "text", F.map_from_entries(F.transform("terms", lambda t: F.struct(t["term"], t["impact"] / F.col("own")))).alias("weights"))
 
 
+def leak_finders(items: DataFrame, item_id_col: str = "item_id", item_text_col: str = "text", threshold: float = 0.6, overlap: float = 0.8) -> list[Callable[[Column | str], Column]]:
+    """Functions from a text column to an array of ``(item_id, bm25_share, overlap)``, one for each batch of items."""
+    kept = items.select(F.col(item_id_col).cast("long").alias("id"), F.coalesce(item_text_col, F.lit("")).alias("text")).where(F.col("id").isNotNull())
+    weighed = cut_lineage(_weigh(kept))
+    batches = max(1, -(-weighed.count() // BATCH_ITEMS))
+
+    def finder(batch: int) -> Callable[[Column | str], Column]:
+        rows = weighed.where(F.pmod(F.xxhash64("id", "text"), F.lit(batches)) == batch).orderBy("id", "text").collect()
+        index = items.sparkSession.sparkContext.broadcast(ItemIndex([(r.id, r.text, r.weights) for r in rows]))
+
+        def leaks(column: pa.Array) -> pa.Array:
+            names = ("item_id", "bm25_share", "overlap")
+            kind = pa.list_(pa.struct([("item_id", pa.int64()), ("bm25_share", pa.float64()), ("overlap", pa.float64())]))
+            return pa.array([[dict(zip(names, x)) for x in index.value.leaks(t.as_py(), threshold, overlap)] for t in column], kind)
+
+        return F.arrow_udf(leaks, "array<struct<item_id:long,bm25_share:double,overlap:double>>")
+
+    return list(map(finder, range(batches)))
+
+
 def find_leaks(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
     threshold: float = 0.6, overlap: float = 0.8,
@@ -112,21 +135,13 @@ def find_leaks(
     Texts are compared by lower-cased words. NULL and empty documents and
     items without words match nothing; repeated rows give repeated results.
     """
-    kept = items.select(F.col(item_id_col).cast("long").alias("id"), F.coalesce(item_text_col, F.lit("")).alias("text")).where(F.col("id").isNotNull())
-    weighed = cut_lineage(_weigh(kept))
-    batches = max(1, -(-weighed.count() // BATCH_ITEMS))
-    spark, texts = docs.sparkSession, docs.select(F.col(id_col), F.col(text_col).alias("_text"))
-
-    def search(batch: int) -> DataFrame:
-        rows = weighed.where(F.pmod(F.xxhash64("id", "text"), F.lit(batches)) == batch).orderBy("id", "text").collect()
-        index = spark.sparkContext.broadcast(ItemIndex([(r.id, r.text, r.weights) for r in rows]))
-
-        def leaks(column: pa.Array) -> pa.Array:
-            names = ("item_id", "bm25_share", "overlap")
-            kind = pa.list_(pa.struct([("item_id", pa.int64()), ("bm25_share", pa.float64()), ("overlap", pa.float64())]))
-            return pa.array([[dict(zip(names, x)) for x in index.value.leaks(t.as_py(), threshold, overlap)] for t in column], kind)
+    texts = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
+    found = [texts.select(id_col, F.explode(leaks("_text")).alias("_leak")) for leaks in leak_finders(items, item_id_col, item_text_col, threshold, overlap)]
+    return reduce(DataFrame.unionByName, found).select(id_col, "_leak.*")
 
-        found = F.arrow_udf(leaks, "array<struct<item_id:long,bm25_share:double,overlap:double>>")
-        return texts.select(id_col, found("_text").alias("_found")).select(id_col, F.explode("_found").alias("_leak")).select(id_col, "_leak.*")
 
-    return reduce(DataFrame.unionByName, map(search, range(batches)))
+def drop_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item; ``options`` are those of :func:`leak_finders`."""
+    for leaks in leak_finders(items, **options):
+        docs = docs.where(F.size(leaks(text_col)) == 0)
+    return docs

@@ -7,11 +7,12 @@ page, whole texts included in the work, with digests in place of long values.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import decontamination, fingerprints, lines, pieces, secrets, sharding, simhash, toxicity, url_filters
+from loadwright.llm import decontamination, fingerprints, lines, passages, pieces, secrets, sharding, simhash, toxicity, url_filters
 
 
 #: Host and path rules that always decide, by the longest that fits.
@@ -91,17 +92,38 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     return decontamination.find_leaks(documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
 
 
+def held_out() -> Column:
+    """Documents whose labels no model learns from: a fifth, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scorer(docs: DataFrame, tables: str) -> Callable[[Column | str], Column]:
+    labels = docs.sparkSession.read.parquet(f"{tables}/labels.parquet")
+    return toxicity.toxicity_scorer(docs, labels.where(~held_out()))
+
+
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Toxicity score of every document; labels whose id hashes to 0 modulo 5 are held out of training."""
-    docs, labels = documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    scored = toxicity.score_toxicity(docs, docs, labels.where(~held_out))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence", "nearest")
+    """Toxicity score of every document with the terms and the labelled example behind it."""
+    docs = documents(spark, tables)
+    scored = docs.select("doc_id", toxicity_scorer(docs, tables)("text").alias("s"))
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "s.score", (F.col("s.score") >= 0.5).cast("int").alias("predicted"),
+        F.array_join("s.evidence", " ").alias("evidence"), F.col("s.nearest").cast("long").alias("nearest"),
+    )
 
 
 def line_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's lines and characters left once repeated and nearly repeated lines are gone."""
-    docs = documents(spark, tables).select("doc_id", "text", F.size(F.split("text", "\n")).cast("long").alias("n_lines"))
+    text = F.coalesce("text", F.lit(""))
+    docs = documents(spark, tables).select("doc_id", text.alias("text"), F.size(F.split(text, "\n")).cast("long").alias("n_lines"))
     return lines.drop_duplicate_lines(docs).select(
         "doc_id", "n_lines", "removed_lines", F.length("text").cast("long").alias("kept_chars"), F.sha2("text", 256).alias("kept_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document is left without the passages of 200 bytes or more that occur more than once."""
+    return passages.remove_repeats(documents(spark, tables)).select(
+        "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.graph import connected_components
-from loadwright.llm.simhash import BATCH_ROWS, BROADCAST_ROWS, block_keys, split_buckets
+from loadwright.llm.simhash import BATCH_ROWS, block_keys, split_buckets
+from loadwright.llm.tables import broadcast_if_short
 from loadwright.llm.words import TokenTable, word, words
 from loadwright.session import cut_lineage
 
@@ -139,12 +140,6 @@ def _verified(similarity: float):
     return links
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """``df`` materialized, and marked for broadcast if it is short."""
-    df = cut_lineage(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def similar_lines(docs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """Links ``(a, b)`` between keys of distinct lines; ``classes`` has ``key, print`` and where each occurs first."""
     buckets = classes.select("print").distinct().select("print", F.explode(block_keys(F.col("print"), BLOCK_RADIUS)).alias("bucket"))
@@ -152,8 +147,8 @@ def similar_lines(docs: DataFrame, classes: DataFrame, similarity: float) -> Dat
     near = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_with_neighbours, "bucket long, print long")
     shared = classes.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(F.xxhash64("print").alias("bucket"), "print")
     near = cut_lineage(near.unionByName(shared))
-    wanted = classes.join(_small(near.select("print").distinct()), "print").select("key", "print", "first.*")
-    lines = _small(wanted.groupBy("id").agg(F.collect_list(F.struct("line", "key", "print")).alias("wanted")))
+    wanted = classes.join(broadcast_if_short(near.select("print").distinct()), "print").select("key", "print", "first.*")
+    lines = broadcast_if_short(wanted.groupBy("id").agg(F.collect_list(F.struct("line", "key", "print")).alias("wanted")))
 
     def pick(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         found = []

@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.graph import connected_components
+from loadwright.llm.tables import broadcast_if_short
 from loadwright.session import cut_lineage
 
 BUCKET_ROWS = 8192
-BROADCAST_ROWS = 100_000
 BATCH_ROWS = 65_536
 SEED = 42
 
@@ -179,12 +179,12 @@ def split_buckets(rows: DataFrame, bucket: str, member: str, most: int) -> DataF
     Each row of such a bucket is repeated once for each part. The table of
     large buckets is broadcast only if it is small.
     """
-    large = cut_lineage(rows.groupBy(bucket).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most))
-    if (count := large.count()) == 0:
+    large = broadcast_if_short(rows.groupBy(bucket).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most))
+    if large.isEmpty():
         return rows
     parts = F.ceil(F.col("_n") / (most / 2)).cast("int")
     part = F.pmod(F.xxhash64(F.lit(7), member), parts).cast("int")
-    joined = rows.join(F.broadcast(large) if count <= BROADCAST_ROWS else large, bucket, "left")
+    joined = rows.join(large, bucket, "left")
     meet = F.transform(F.sequence(F.lit(0), parts - 1), lambda j: F.xxhash64(bucket, F.least(j, part), F.greatest(j, part)))
     return joined.withColumn(bucket, F.explode(F.when(F.col("_n").isNull(), F.array(F.col(bucket))).otherwise(meet))).drop("_n")
 
@@ -206,3 +206,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = members.join(smallest, "component").select("print", "component_id")
     return prints.join(classes, "print").select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id")
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", radius: int = 4, shingle_words: int = 4) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each linked group, the document with the smallest id stays.
+
+    Rows without an id can't be told apart and all stay.
+    """
+    linked = near_duplicates(docs, id_col, text_col, radius, shingle_words)
+    gone = linked.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    return docs.join(broadcast_if_short(gone), id_col, "left_anti")

@@ -10,10 +10,11 @@ nearest example are its evidence.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from math import log, sqrt
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.inverted import BlockMaxIndex
@@ -101,28 +102,26 @@ def learn_examples(
     return Examples([(r.terms, r.t, r.n, r.id) for r in merged], {r.term: r.weight for r in told.collect()}, neighbours)
 
 
-def score_toxicity(
-    docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+def toxicity_scorer(
+    labelled_docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
     most_examples: int = 10_000, least_deviation: float = 5.0, neighbours: int = 15,
-) -> DataFrame:
-    """``(id, score, evidence, nearest)`` for every row of ``docs``.
+) -> Callable[[Column | str], Column]:
+    """Learn from ``labels`` and the texts they belong to; gives a function from a text column to ``(score, evidence, nearest)``.
 
     At most ``most_examples`` labelled rows are used, picked by a hash of the
     id; exact copies count once. A term is kept if it occurs in toxic examples
     ``least_deviation`` standard deviations more often than by chance. Texts
     without such terms, NULL and empty ones included, get the share of toxic
     examples among examples without them. Without usable labels every score
-    is 0.05. Repeated rows are scored alike.
+    is 0.05.
     """
-    learned = docs.sparkSession.sparkContext.broadcast(
-        learn_examples(labelled_docs, labels, id_col, text_col, label_col, most_examples, least_deviation, neighbours)
-    )
-    kind = labelled_docs.schema[id_col].dataType.simpleString()
+    examples = learn_examples(labelled_docs, labels, id_col, text_col, label_col, most_examples, least_deviation, neighbours)
+    learned = labelled_docs.sparkSession.sparkContext.broadcast(examples)
 
     def score(texts: pa.Array) -> pa.Array:
         rows = [learned.value.score(t.as_py()) for t in texts]
-        columns = [pa.array([r[0] for r in rows], pa.float64()), pa.array([r[1] for r in rows], pa.list_(pa.string())), pa.array([None if r[2] is None else str(r[2]) for r in rows], pa.string())]
+        scores, evidence, nearest = zip(*rows) if rows else ((), (), ())
+        columns = [pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.string())), pa.array([None if i is None else str(i) for i in nearest], pa.string())]
         return pa.StructArray.from_arrays(columns, ["score", "evidence", "nearest"])
 
-    scored = docs.select(F.col(id_col), F.arrow_udf(score, "struct<score:double,evidence:array<string>,nearest:string>")(text_col).alias("_s"))
-    return scored.select(id_col, "_s.score", "_s.evidence", F.col("_s.nearest").cast(kind).alias("nearest"))
+    return F.arrow_udf(score, "struct<score:double,evidence:array<string>,nearest:string>")
