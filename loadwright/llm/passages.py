@@ -172,11 +172,9 @@ def _sort_groups(rows: pd.DataFrame) -> pd.DataFrame:
     repeated = repeated_suffixes(b"".join(rows["bytes"]), bases[owner] + inside, group[owner] * 256 + before)
     repeated &= (rows["times"].to_numpy() == 1)[owner]
     owner, inside = owner[repeated], inside[repeated]
-    new = np.ones(len(owner), bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (inside[1:] > inside[:-1] + 1)
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(owner)) - 1
-    start = rows["start"].to_numpy()[owner[first]] if len(first) else np.zeros(0, np.int64)
+    breaks = np.flatnonzero((owner[1:] != owner[:-1]) | (inside[1:] > inside[:-1] + 1))
+    first, last = (np.append(0, breaks + 1), np.append(breaks, len(owner) - 1)) if len(owner) else (breaks, breaks)
+    start = rows["start"].to_numpy()[owner[first]]
     return pd.DataFrame({"row": rows["row"].to_numpy()[owner[first]], "start": start + inside[first], "end": start + inside[last] + LENGTH})
 
 
