@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from loadwright.llm.graph import connected_components
 from loadwright.llm.simhash import BATCH_ROWS, block_keys, split_buckets
 from loadwright.llm.tables import broadcast_if_short
-from loadwright.llm.words import TokenTable, word, words
+from loadwright.llm.words import EDGES, words
 from loadwright.session import cut_lineage
 
 #: Lines that share two of four bit blocks are compared: all within 2 bits, and most that differ in few words.
@@ -30,23 +30,15 @@ BLOCK_RADIUS = 2
 #: Compared lines whose SimHashes differ in more bits aren't fetched.
 MOST_BITS = 8
 BUCKET_ROWS = 4096
+BROADCAST_DOCS = 300_000
 LEAST_WORDS = 2
-PRINTS = pa.list_(pa.struct([("line", pa.int32()), ("key", pa.int64()), ("print", pa.int64())]))
-
-
-def _word_hash(token: str) -> bytes:
-    found = word(token)
-    return xxhash.xxh64_digest(found.encode("utf-8", "surrogatepass")) if found else b""
-
-
-WORD_HASHES = TokenTable(_word_hash)
 
 
 def line_prints(text: str | None) -> list[tuple[int, int, int]]:
     """``(line number, hash of its words, SimHash of its words)`` of all lines with two words or more."""
-    kept = []
-    for number, line in enumerate((text or "").split("\n")):
-        hashes = b"".join(map(WORD_HASHES.__getitem__, line.split()))
+    kept, digest = [], xxhash.xxh64_digest
+    for number, line in enumerate((text or "").lower().split("\n")):
+        hashes = b"".join([digest(w) for token in line.split() if (w := token.strip(EDGES))])
         if len(hashes) >= 8 * LEAST_WORDS:
             kept.append((number, hashes))
     if not kept:
@@ -58,6 +50,16 @@ def line_prints(text: str | None) -> list[tuple[int, int, int]]:
     return [(number, xxhash.xxh3_64_intdigest(h) - (1 << 63), p) for (number, h), p in zip(kept, prints)]
 
 
+def _prints(texts: pa.Array) -> pa.Array:
+    found, ends = [], [0]
+    for text in texts:
+        found += line_prints(text.as_py())
+        ends.append(len(found))
+    columns = zip(*found) if found else ((), (), ())
+    fields = [pa.array(c, kind) for c, kind in zip(columns, (pa.int32(), pa.int64(), pa.int64()))]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["line", "key", "print"]))
+
+
 def edit_distance(a: str, b: str) -> int:
     """Levenshtein distance; a whole column of the table is one pair of large integers."""
     start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
@@ -145,10 +147,12 @@ def similar_lines(docs: DataFrame, classes: DataFrame, similarity: float) -> Dat
     buckets = classes.select("print").distinct().select("print", F.explode(block_keys(F.col("print"), BLOCK_RADIUS)).alias("bucket"))
     buckets = split_buckets(buckets, "bucket", "print", BUCKET_ROWS).select("bucket", "print")
     near = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_with_neighbours, "bucket long, print long")
-    shared = classes.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(F.xxhash64("print").alias("bucket"), "print")
-    near = cut_lineage(near.unionByName(shared))
-    wanted = classes.join(broadcast_if_short(near.select("print").distinct()), "print").select("key", "print", "first.*")
-    lines = broadcast_if_short(wanted.groupBy("id").agg(F.collect_list(F.struct("line", "key", "print")).alias("wanted")))
+    near = cut_lineage(near)
+    alike_prints = classes.join(classes.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("print"), "print")
+    same = split_buckets(alike_prints.select(F.xxhash64("print").alias("bucket"), "key"), "bucket", "key", BUCKET_ROWS)
+    met = cut_lineage(near.join(classes.select("print", "key"), "print").select("bucket", "key").unionByName(same.select("bucket", "key")))
+    wanted = classes.join(broadcast_if_short(met.select("key").distinct(), BROADCAST_DOCS), "key").select("key", "print", "first.*")
+    lines = broadcast_if_short(wanted.groupBy("id").agg(F.collect_list(F.struct("line", "key", "print")).alias("wanted")), BROADCAST_DOCS)
 
     def pick(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         found = []
@@ -160,7 +164,7 @@ def similar_lines(docs: DataFrame, classes: DataFrame, similarity: float) -> Dat
 
     picked = F.arrow_udf(pick, "array<struct<key:long,print:long,text:string>>")
     texts = docs.join(lines, docs["id"].eqNullSafe(lines["id"])).select(F.explode(picked("text", "wanted")).alias("l")).select("l.*").dropDuplicates(["key"])
-    rows = split_buckets(near.join(texts, "print"), "bucket", "key", BUCKET_ROWS).select("bucket", "key", "print", "text")
+    rows = met.join(texts, "key").select("bucket", "key", "print", "text")
     return rows.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_verified(similarity), "a long, b long")
 
 
@@ -183,7 +187,7 @@ def drop_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows with the same id count as one document, whose lines are numbered
     alike. A column already named ``removed_lines`` is replaced.
     """
-    prints = F.arrow_udf(lambda texts: pa.array([[dict(zip(("line", "key", "print"), p)) for p in line_prints(t.as_py())] for t in texts], PRINTS), "array<struct<line:int,key:long,print:long>>")
+    prints = F.arrow_udf(_prints, "array<struct<line:int,key:long,print:long>>")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = cut_lineage(texts.select("id", F.explode(prints("text")).alias("l")).select("id", "l.*"))
     classes = cut_lineage(lines.groupBy("key", "print").agg(F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("n")))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
+from string import punctuation
 
-EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+#: Punctuation taken off the ends of words.
+EDGES = punctuation + "¡¿«»‹›“”„‘’‚…–—·•。，、；：！？「」（）"
 
 
 def word(token: str) -> str:
-    """The word in a token without white space; empty if it has no letter or digit."""
-    return EDGES.sub("", token.lower())
+    """The word in a token without white space; empty if it is punctuation only."""
+    return token.lower().strip(EDGES)
 
 
 def words(text: str | None) -> list[str]:
