@@ -35,19 +35,19 @@ LEAST_WORDS = 2
 
 
 def line_prints(text: str | None) -> list[tuple[int, int, int]]:
-    """``(line number, hash of its words, SimHash of its words)`` of all lines with two words or more."""
+    """``(line number, hash of its words, SimHash of its distinct words)`` of all lines with two words or more."""
     kept, digest = [], xxhash.xxh64_digest
     for number, line in enumerate((text or "").lower().split("\n")):
-        hashes = b"".join([digest(w) for token in line.split() if (w := token.strip(EDGES))])
-        if len(hashes) >= 8 * LEAST_WORDS:
-            kept.append((number, hashes))
+        own = [w for token in line.split() if (w := token.strip(EDGES))]
+        if len(own) >= LEAST_WORDS:
+            kept.append((number, xxhash.xxh3_64_intdigest(" ".join(own)) - (1 << 63), b"".join(map(digest, set(own)))))
     if not kept:
         return []
-    bits = np.unpackbits(np.frombuffer(b"".join(h for _, h in kept), np.uint8).reshape(-1, 8), axis=1)
-    sizes = np.array([len(h) // 8 for _, h in kept])
+    bits = np.unpackbits(np.frombuffer(b"".join(h for _, _, h in kept), np.uint8).reshape(-1, 8), axis=1)
+    sizes = np.array([len(h) // 8 for _, _, h in kept])
     ones = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int32)
     prints = np.packbits(2 * ones > sizes[:, None], axis=1).view(">i8").ravel().tolist()
-    return [(number, xxhash.xxh3_64_intdigest(h) - (1 << 63), p) for (number, h), p in zip(kept, prints)]
+    return [(number, key, p) for (number, key, _), p in zip(kept, prints)]
 
 
 def _prints(texts: pa.Array) -> pa.Array:
