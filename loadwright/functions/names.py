@@ -46,7 +46,8 @@ def like_regex(pattern: str) -> str:
             j = 0
             while j < len(body):
                 if j + 2 < len(body) and body[j + 1] == "-":
-                    parts.append(f"{_escape(body[j])}-{_escape(body[j + 2])}")
+                    if body[j] <= body[j + 2]:  # a reversed range holds no character
+                        parts.append(f"{_escape(body[j])}-{_escape(body[j + 2])}")
                     j += 3
                 else:
                     parts.append(_escape(body[j]))

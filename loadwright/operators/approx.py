@@ -31,9 +31,7 @@ def approx_distinct_packages(runs: DataFrame, rsd: float = DISTINCT_RSD) -> Data
     )
 
 
-# Percentage grid read from each quantile summary: with at most this many runs
-# every rank is reachable, so small folders get the observed duration nearest
-# to the requested rank.
+# Steps of the percentage grid read from each quantile summary.
 RANK_GRID = 1000
 
 
@@ -43,26 +41,23 @@ def approx_duration_quantiles(
     """Per folder: exact succeeded-run count and approximate 50th, 90th and 99th percentile durations.
 
     Every estimate is an observed duration. ``percentile_approx`` at
-    percentage ``g`` returns the element at 0-based rank ``ceil(g * n) - 1``
-    (exactly while ``n`` is below ``accuracy``). Folders with at most
-    :data:`RANK_GRID` runs read the summary on a percentage grid and take the
-    rank nearest ``q * (n - 1)``; larger folders read ``q`` itself, whose rank
-    is within ``1 + n / accuracy`` of it. Memory per folder is the fixed-size
-    summary either way.
+    percentage ``g`` returns the element at 0-based rank ``ceil(g * n) - 1``,
+    exactly while ``n`` is below ``accuracy``. The summary is read on a grid of
+    percentages at the one nearest to rank ``q * (n - 1)``, which is off by at
+    most ``n / RANK_GRID`` ranks and by none with up to that many runs. Memory
+    per folder is the fixed-size summary.
     """
     grid = [j / RANK_GRID for j in range(RANK_GRID + 1)]
-    percentages = F.array(*[F.lit(g) for g in grid + list(quantiles)])
+    percentages = F.array(*map(F.lit, grid))
     agg = succeeded_durations(runs).groupBy("folder_name").agg(
         F.count(F.lit(1)).alias("runs"), F.percentile_approx("duration_s", percentages, accuracy).alias("q")
     )
     n = F.col("runs")
     estimates = []
-    for i, q in enumerate(quantiles):
+    for q in quantiles:
         nearest = F.round(F.lit(q) * (n - 1)).cast("long")
         slot = (F.floor(nearest * RANK_GRID / n) + 1).cast("int")
-        small = F.col("q")[slot]
-        large = F.col("q")[len(grid) + i]
-        estimates.append(F.when(n <= RANK_GRID, small).otherwise(large).alias(f"p{round(q * 100)}_s"))
+        estimates.append(F.col("q")[F.least(slot, F.lit(RANK_GRID))].alias(f"p{round(q * 100)}_s"))
     return agg.select("folder_name", "runs", *estimates)
 
 
@@ -85,11 +80,13 @@ def approx_top_error_messages(messages: DataFrame, support: float = 0.015) -> Da
 
 
 def sample_source_preview(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``.
+    """Bernoulli sample of a table read from files: each row is kept with probability ``fraction``.
 
-    The same seed over the same input and partitioning returns the same rows.
+    A hash of the seed, the row's file and its place there decides, so the same
+    seed over the same files returns the same rows however the files are split.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1 << 53)) < F.lit(int(fraction * (1 << 53))))
 
 
 def message_volume_sketch(messages: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -107,9 +107,12 @@ def primary_key_columns(catalog: Catalog) -> DataFrame:
 
 
 def column_inventory_with_type(
-    catalog: Catalog, schema: str | None = None, table: str | None = None
+    catalog: Catalog, schema: str | None = None, table: str | None = None, untyped: bool = False
 ) -> DataFrame:
-    """:func:`column_inventory` plus the object's ``ObjectType`` and the column's ``SystemTypeId``."""
+    """:func:`column_inventory` plus the object's ``ObjectType`` and the column's ``SystemTypeId``.
+
+    With ``untyped``, columns whose type is gone from the catalog are kept, with NULL as type name.
+    """
     objects = catalog.objects.select(*DB, "object_id", "schema_id", F.col("name").alias("ObjectName"), F.col("type").alias("ObjectType"))
     if table is not None:
         objects = objects.where(name_key("ObjectName") == name_key(F.lit(table)))
@@ -125,7 +128,7 @@ def column_inventory_with_type(
     joined = (
         columns.join(objects, DB + ["object_id"])
         .join(schemas, DB + ["schema_id"])
-        .join(types, DB + ["user_type_id"])
+        .join(types, DB + ["user_type_id"], "left" if untyped else "inner")
         .join(dbs, DB, "left")
         .join(primary_key_columns(catalog), DB + ["object_id", "column_id"], "left")
     )

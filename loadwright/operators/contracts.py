@@ -140,7 +140,7 @@ def _spec_from_rows(rows: list) -> TableSpec:
     cols = tuple(
         ColumnSpec(
             name=r.ColumnName,
-            type_name=r.DataTypeName,
+            type_name=r.DataTypeName or "",
             length=r.DataTypeLength,
             precision=r.DataTypePrecision,
             scale=r.DataTypeScale,
@@ -154,7 +154,7 @@ def _spec_from_rows(rows: list) -> TableSpec:
 
 
 def _spec_inventory(catalog: Catalog, schema: str | None = None, table: str | None = None) -> DataFrame:
-    inv = column_inventory_with_type(catalog, schema, table)
+    inv = column_inventory_with_type(catalog, schema, table, untyped=True)
     base = catalog.types.where(F.col("user_type_id") == F.col("system_type_id")).select(
         F.col("server_name").alias("ServerName"), F.col("database_id").alias("DatabaseId"),
         F.col("system_type_id").alias("SystemTypeId"), F.col("name").alias("BaseTypeName"),
@@ -231,6 +231,9 @@ def conform_column(value: Column, spec: ColumnSpec, overrides: dict[str, T.DataT
         return F.when(fits, kept), fits
     cast = value.try_cast(target)
     fits = value.isNull() | cast.isNotNull()
+    if kind == "tinyint":
+        fits = value.isNull() | F.coalesce(cast.between(0, 255), F.lit(False))
+        cast = F.when(fits, cast)
     if kind == "datetime2":
         cast = truncate_fraction(cast, spec.scale)
     return cast, fits

@@ -270,6 +270,7 @@ def stage_load(
     load_time: dt.datetime,
     force_nullable: bool = True,
     raise_on_failure: bool = True,
+    overrides: dict[str, T.DataType] | None = None,
 ) -> LoadResult:
     """Fully reload ``Stage.<schema>_<object>`` from ``source``, conformed and stamped.
 
@@ -278,7 +279,7 @@ def stage_load(
     """
     name, label = spec.stage_name, f"{STAGE}.{spec.stage_name}"
     version = load_version(load_time)
-    staged = stamp_audit(conform_types(business_columns(source), spec), load_time)
+    staged = stamp_audit(conform_types(business_columns(source), spec, overrides), load_time)
     wh.ensure_table(STAGE, name, staged.drop("violations").schema)
     done = _resumed(wh, STAGE, name, version, label, "stage")
     if done:

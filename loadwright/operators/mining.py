@@ -124,7 +124,7 @@ def message_anomaly_scores(runs: DataFrame, messages: DataFrame, unique: bool =
     event = name_key("event_name")
     per_sig = (
         unique_messages(messages, "operation_id", "event_name", "message", unique=unique)
-        .groupBy("operation_id", whole_text_signature("message").alias("sig"))
+        .groupBy("operation_id", F.coalesce(whole_text_signature("message"), F.lit("\u0000")).alias("sig"))
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(event == "onerror").alias("e"),

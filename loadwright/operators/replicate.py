@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from loadwright.operators.contracts import TableSpec, table_specs
 from loadwright.operators.loads import (
@@ -19,6 +21,8 @@ from loadwright.operators.loads import (
 )
 from loadwright.sources.catalog import Catalog
 
+log = logging.getLogger(__name__)
+
 TableRef = tuple[str, str, str, str]
 
 
@@ -38,6 +42,7 @@ def replicate_tables(
     table: str | None = None,
     force_nullable: bool = True,
     parallel_tables: int = 4,
+    overrides: dict[str, T.DataType] | None = None,
 ) -> DataFrame:
     """Stage and publish every selected catalog table that has a source.
 
@@ -55,6 +60,11 @@ def replicate_tables(
     selected tables are read in one job, and up to ``parallel_tables`` tables
     load at once: their Spark jobs run side by side on the same session.
 
+    A table that can't be loaded, for instance because the type of one of its
+    columns is gone from the catalog, is reported as failed while the others
+    load; the reason of each failure is logged. ``overrides`` names Spark types
+    for declared types, with the empty name for missing ones.
+
     Returns one row per table and layer: ``table_name, layer, status, row_count``.
     """
     results: list[LoadResult] = []
@@ -70,7 +80,7 @@ def replicate_tables(
 
     def load(ref: TableRef) -> list[LoadResult]:
         spec: TableSpec = specs[ref]
-        staged = stage_load(sources[ref], spec, wh, load_time, force_nullable, raise_on_failure=False)
+        staged = stage_load(sources[ref], spec, wh, load_time, force_nullable, raise_on_failure=False, overrides=overrides)
         wh.ensure_table(spec.schema, spec.name, wh.read(STAGE, spec.stage_name).schema)
         if staged.status != "loaded":
             return [staged, LoadResult(spec.qualified_name, "target", "skipped", wh.row_count(spec.schema, spec.name))]
@@ -80,7 +90,18 @@ def replicate_tables(
         )
         return [staged, published]
 
+    def attempt(ref: TableRef) -> list[LoadResult]:
+        spec = specs[ref]
+        try:
+            return load(ref)
+        except Exception as exc:
+            stage = LoadResult(f"{STAGE}.{spec.stage_name}", "stage", "failed", wh.row_count(STAGE, spec.stage_name), error=f"{type(exc).__name__}: {exc}")
+            return [stage, LoadResult(spec.qualified_name, "target", "skipped", wh.row_count(spec.schema, spec.name))]
+
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
-        for pair in pool.map(load, selected):
+        for pair in pool.map(attempt, selected):
             results.extend(pair)
+    for result in results:
+        if result.error:
+            log.error("%s (%s) %s: %s", result.table_name, result.layer, result.status, result.error)
     return results_frame(spark, results)

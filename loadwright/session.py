@@ -41,13 +41,16 @@ def shared_root(spark: SparkSession) -> str:
     It is ``spark.checkpoint.dir`` (or the checkpoint folder set on the
     SparkContext), falling back to the SQL warehouse folder. Jobs write their
     tables, versions and streaming checkpoints below it, never to a
-    machine-local temporary folder.
+    machine-local temporary folder: off a local master, a warehouse folder on
+    the local machine is refused.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; {root} is local")
     return root.rstrip("/")
 
 

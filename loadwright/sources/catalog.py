@@ -138,7 +138,7 @@ def snapshot_catalog_jdbc(
         if rel == "databases":
             continue
         parts = [
-            read(qs[rel].format(db=name)).select(server, F.lit(db_id).cast("int").alias("database_id"), "*")
+            read(qs[rel].format(db=name.replace("]", "]]"))).select(server, F.lit(db_id).cast("int").alias("database_id"), "*")
             for db_id, name in dbs
         ]
         relations[rel] = reduce(lambda a, b: a.unionByName(b), parts)

@@ -36,14 +36,13 @@ def publish_each_batch(
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function replacing table ``namespace.name`` with ``shape(batch)``.
 
-    The version id is the batch id, so a batch replayed after a failure finds
-    its version already published and writes nothing.
+    Every batch is written, also one replayed after a stop: it holds the whole
+    result, so it replaces what the first attempt published. Reading it is also
+    what lets Spark commit the query's state.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = batch_version(batch_id)
-        if wh.current_version(namespace, name) == version:
-            return
         out = shape(batch)
         path = wh.new_path(namespace, name, version)
         out.write.parquet(path)
