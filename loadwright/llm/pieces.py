@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Entries kept in the tables of encoded words and of compatible pairs, which are emptied when full.
-KEPT = 200_000
+#: Together they take up to some 300 MB in each worker.
+KEPT_WORDS, KEPT_PAIRS = 400_000, 2_000_000
 #: Independent parts of a text: no vocabulary entry holds a space mark after another character or a line break.
 PART = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
@@ -51,7 +52,7 @@ class PieceModel:
             self.ends.add_word(piece, (len(piece), i))
         self.ends.make_automaton()
         self.words: dict[str, tuple[int, ...]] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by repeatedly merging the best-scored neighbours, leftmost first."""
@@ -65,11 +66,12 @@ class PieceModel:
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether ``right`` can follow ``left`` in an encoding."""
-        if (known := self.pairs.get((left, right))) is None:
-            if len(self.pairs) >= KEPT:
+        pair = left * len(self.pieces) + right
+        if (known := self.pairs.get(pair)) is None:
+            if len(self.pairs) >= KEPT_PAIRS:
                 self.pairs.clear()
             a, b = self.pieces[left], self.pieces[right]
-            known = self.pairs[left, right] = self.merged(a + b) == [a, b]
+            known = self.pairs[pair] = self.merged(a + b) == [a, b]
         return known
 
     def _character(self, character: str) -> list[int]:
@@ -103,7 +105,7 @@ class PieceModel:
         if text:
             for part in PART.findall(SPACE + text.replace(" ", SPACE)):
                 if (known := words.get(part)) is None:
-                    if len(words) >= KEPT:
+                    if len(words) >= KEPT_WORDS:
                         words.clear()
                     known = self.encode_part(part)
                     if len(part) < 64:
