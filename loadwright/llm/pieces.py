@@ -23,6 +23,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+NEVER = float("-inf")
 #: Entries kept in the tables of encoded words and of compatible pairs, which are emptied when full.
 #: Together they take up to some 300 MB in each worker.
 KEPT_WORDS, KEPT_PAIRS = 400_000, 2_000_000
@@ -56,13 +57,17 @@ class PieceModel:
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by repeatedly merging the best-scored neighbours, leftmost first."""
-        parts = list(text)
-        while True:
-            best = max(((self.score[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score), default=None)
-            if best is None:
-                return parts
-            i = -best[1]
+        parts, score = list(text), self.score.get
+        scores = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > NEVER:
+            i = scores.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = score(parts[i - 1] + parts[i], NEVER)
+            if i < len(scores):
+                scores[i] = score(parts[i] + parts[i + 1], NEVER)
+        return parts
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether ``right`` can follow ``left`` in an encoding."""
@@ -83,12 +88,12 @@ class PieceModel:
         if part.startswith(SPACE * 2):  # runs of spaces have equal scores, so their merges depend on the order
             return tuple(i for p in self.merged(part) for i in ([self.ids[p]] if p in self.ids else self._character(p)))
         last = [-1] * (len(part) + 1)  # -1: the prefix ends in a character that the vocabulary lacks
+        known, size = self.pairs.get, len(self.pieces)
         for end, (length, piece) in self.ends.iter(part):
-            end += 1
-            if last[end] < 0:
-                before = last[end - length] if end > length else -1
-                if before < 0 or self.compatible(before, piece):
-                    last[end] = piece
+            if last[end + 1] < 0:
+                before = last[end + 1 - length]
+                if before < 0 or ((fits := known(before * size + piece)) is None and self.compatible(before, piece)) or fits:
+                    last[end + 1] = piece
         found, end = [], len(part)
         while end:
             if last[end] < 0:
