@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby
+from string import punctuation
 
 import ahocorasick
 import numpy as np
@@ -27,8 +29,19 @@ NEVER = float("-inf")
 #: Entries kept in the tables of encoded words and of compatible pairs, which are emptied when full.
 #: Together they take up to some 300 MB in each worker.
 KEPT_WORDS, KEPT_PAIRS = 400_000, 2_000_000
-#: Independent parts of a text: no vocabulary entry holds a space mark after another character or a line break.
-PART = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+
+
+def part_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Matches the parts of a text that are encoded independently, since no piece reaches from one into the next.
+
+    No piece holds a space mark or line break after another character. Most
+    punctuation also never follows a letter within a piece, so words part from
+    the marks behind them.
+    """
+    joined = {mark for piece in pieces for mark in re.findall(r"(?<=[^\W\d_])[^\w]", piece)}
+    marks = re.escape("".join(c for c in punctuation if c not in joined and c != "_"))
+    word = f"{SPACE}*[^\\w{SPACE}\n]*[^\\W\\d_]++(?=[{marks}])|" if marks else ""
+    return re.compile(f"{word}{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
 class PieceModel:
@@ -52,14 +65,20 @@ class PieceModel:
         for piece, i in self.ids.items():
             self.ends.add_word(piece, (len(piece), i))
         self.ends.make_automaton()
+        self.part = part_pattern(self.score)
         self.words: dict[str, tuple[int, ...]] = {}
         self.pairs: dict[int, bool] = {}
+        self.steps: dict[str, list[tuple[str, str, float]]] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces of a short text by repeatedly merging the best-scored neighbours, leftmost first."""
+    def merges(self, text: str) -> Iterator[tuple[list[str], float]]:
+        """The parts of a short text before each merge of the best-scored neighbours, leftmost first, and that merge's score.
+
+        The last parts are the pieces of the text. All items share one list.
+        """
         parts, score = list(text), self.score.get
         scores = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
-        while scores and (best := max(scores)) > NEVER:
+        while (best := max(scores, default=NEVER)) > NEVER:
+            yield parts, best
             i = scores.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
             del scores[i]
@@ -67,16 +86,36 @@ class PieceModel:
                 scores[i - 1] = score(parts[i - 1] + parts[i], NEVER)
             if i < len(scores):
                 scores[i] = score(parts[i] + parts[i + 1], NEVER)
+        yield parts, NEVER
+
+    def merged(self, text: str) -> list[str]:
+        """The pieces of a short text."""
+        for parts, _ in self.merges(text):
+            pass
         return parts
 
+    def ends_while_merging(self, piece: str) -> list[tuple[str, str, float]]:
+        """First part, last part and the next merge's score after each merge that leads to ``piece``."""
+        if (known := self.steps.get(piece)) is None:
+            known = self.steps[piece] = [(parts[0], parts[-1], best) for parts, best in self.merges(piece)]
+        return known
+
     def compatible(self, left: int, right: int) -> bool:
-        """Whether ``right`` can follow ``left`` in an encoding."""
+        """Whether ``right`` can follow ``left`` in an encoding: no merge across the border comes before those within."""
         pair = left * len(self.pieces) + right
         if (known := self.pairs.get(pair)) is None:
             if len(self.pairs) >= KEPT_PAIRS:
                 self.pairs.clear()
-            a, b = self.pieces[left], self.pieces[right]
-            known = self.pairs[pair] = self.merged(a + b) == [a, b]
+            before, after, score = iter(self.ends_while_merging(self.pieces[left])), iter(self.ends_while_merging(self.pieces[right])), self.score.get
+            (_, a, best_before), (b, _, best_after) = next(before), next(after)
+            while (across := score(a + b, NEVER)) <= best_before or across < best_after:
+                if best_before == best_after == NEVER:
+                    break
+                if best_before >= best_after:
+                    _, a, best_before = next(before)
+                else:
+                    b, _, best_after = next(after)
+            known = self.pairs[pair] = across == NEVER
         return known
 
     def _character(self, character: str) -> list[int]:
@@ -108,7 +147,7 @@ class PieceModel:
         """Ids of a text, as the library gives them without begin and end marks; none for NULL or an empty text."""
         ids, words = array("i"), self.words
         if text:
-            for part in PART.findall(SPACE + text.replace(" ", SPACE)):
+            for part in self.part.findall(SPACE + text.replace(" ", SPACE)):
                 if (known := words.get(part)) is None:
                     if len(words) >= KEPT_WORDS:
                         words.clear()

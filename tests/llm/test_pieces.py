@@ -34,6 +34,13 @@ def test_ids_and_text_equal_the_library(library, model, sf001):
         assert model.decode(ids) == library.decode(ids), text
 
 
+def test_pairs_fit_if_merging_both_leaves_them(model):
+    rng, ids = random.Random(3), list(model.ids.values())
+    for _ in range(20_000):
+        a, b = rng.choice(ids), rng.choice(ids[:2000])
+        assert model.compatible(a, b) == (model.merged(model.pieces[a] + model.pieces[b]) == [model.pieces[a], model.pieces[b]])
+
+
 def test_any_ids_decode_like_the_library(library, model):
     rng = random.Random(2)
     for _ in range(3000):
