@@ -12,10 +12,9 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import groupby
-from string import punctuation
 
 import ahocorasick
 import numpy as np
@@ -26,22 +25,28 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 NEVER = float("-inf")
-#: Entries kept in the tables of encoded words and of compatible pairs, which are emptied when full.
+#: Entries kept in the tables of encoded words and of compatible pairs, which drop entries when full.
 #: Together they take up to some 300 MB in each worker.
 KEPT_WORDS, KEPT_PAIRS = 400_000, 2_000_000
+#: Independent parts of a text: no vocabulary entry holds a space mark after another character or a line break.
+PART = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
-def part_pattern(pieces: Iterable[str]) -> re.Pattern:
-    """Matches the parts of a text that are encoded independently, since no piece reaches from one into the next.
+class PartTable(dict):
+    """Encoded parts of texts, each made on first use; those in use outlive the rest when the table is full."""
 
-    No piece holds a space mark or line break after another character. Most
-    punctuation also never follows a letter within a piece, so words part from
-    the marks behind them.
-    """
-    joined = {mark for piece in pieces for mark in re.findall(r"(?<=[^\W\d_])[^\w]", piece)}
-    marks = re.escape("".join(c for c in punctuation if c not in joined and c != "_"))
-    word = f"{SPACE}*[^\\w{SPACE}\n]*[^\\W\\d_]++(?=[{marks}])|" if marks else ""
-    return re.compile(f"{word}{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= KEPT_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
+        value = self.older.get(part) or self.encode(part)
+        if len(part) < 64:
+            self[part] = value
+        return value
 
 
 class PieceModel:
@@ -65,8 +70,8 @@ class PieceModel:
         for piece, i in self.ids.items():
             self.ends.add_word(piece, (len(piece), i))
         self.ends.make_automaton()
-        self.part = part_pattern(self.score)
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.joined = {pair for piece in self.score for pair in zip(piece, piece[1:])}
+        self.words = PartTable(self.encode_word)
         self.pairs: dict[int, bool] = {}
         self.steps: dict[str, list[tuple[str, str, float]]] = {}
 
@@ -122,10 +127,10 @@ class PieceModel:
         found = [self.byte_ids.get(b, self.unknown) for b in character.encode("utf-8", "surrogatepass")]
         return found if self.unknown not in found else [self.unknown]
 
-    def encode_part(self, part: str) -> tuple[int, ...]:
+    def encode_part(self, part: str) -> list[int]:
         """Ids of one independent part."""
         if part.startswith(SPACE * 2):  # runs of spaces have equal scores, so their merges depend on the order
-            return tuple(i for p in self.merged(part) for i in ([self.ids[p]] if p in self.ids else self._character(p)))
+            return [i for p in self.merged(part) for i in ([self.ids[p]] if p in self.ids else self._character(p))]
         last = [-1] * (len(part) + 1)  # -1: the prefix ends in a character that the vocabulary lacks
         known, size = self.pairs.get, len(self.pieces)
         for end, (length, piece) in self.ends.iter(part):
@@ -141,21 +146,19 @@ class PieceModel:
             else:
                 found.append(last[end])
                 end -= len(self.pieces[last[end]])
-        return tuple(reversed(found))
+        return found[::-1]
+
+    def encode_word(self, word: str) -> bytes:
+        """Ids of an independent part, which is cut further where no piece holds the two characters side by side."""
+        cuts = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.joined]
+        if cuts:
+            return b"".join([self.words[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
+        return array("i", self.encode_part(word)).tobytes()
 
-    def encode(self, text: str | None) -> array:
+    def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text, as the library gives them without begin and end marks; none for NULL or an empty text."""
-        ids, words = array("i"), self.words
-        if text:
-            for part in self.part.findall(SPACE + text.replace(" ", SPACE)):
-                if (known := words.get(part)) is None:
-                    if len(words) >= KEPT_WORDS:
-                        words.clear()
-                    known = self.encode_part(part)
-                    if len(part) < 64:
-                        words[part] = known
-                ids.extend(known)
-        return ids
+        parts = PART.findall(SPACE + text.replace(" ", SPACE)) if text else ()
+        return np.frombuffer(b"".join(map(self.words.__getitem__, parts)), np.int32)
 
     def decode(self, ids) -> str:
         """The text of a sequence of ids; a byte that isn't part of a character becomes U+FFFD."""
@@ -188,11 +191,9 @@ def piece_ids(spark: SparkSession, text: Column | str, model_file: str) -> Colum
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        tokens, ids, ends = load_model(model.value), array("i"), [0]
-        for text in texts:
-            ids.extend(tokens.encode(text.as_py()))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()))
+        tokens = load_model(model.value)
+        ids = [np.empty(0, np.int32), *(tokens.encode(text.as_py()) for text in texts)]
+        return pa.ListArray.from_arrays(np.cumsum([len(i) for i in ids], dtype=np.int32), np.concatenate(ids))
 
     return encode(text)
 
@@ -205,6 +206,6 @@ def piece_text(spark: SparkSession, ids: Column | str, model_file: str) -> Colum
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         tokens = load_model(model.value)
-        return pa.array([tokens.decode(row.values.to_numpy() if row.is_valid else ()) for row in rows], pa.string())
+        return pa.array([tokens.decode(row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else ()) for row in rows], pa.string())
 
     return decode(ids)
