@@ -290,28 +290,35 @@ def key_counts(df: DataFrame, key: list[str]) -> DataFrame:
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, key: list[str], how: str) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(key)], *[c for c in right.columns if c not in key])
-    cond = None
-    for i, k in enumerate(key):
-        part = left[k].eqNullSafe(renamed[f"_key_{i}"])
-        cond = part if cond is None else cond & part
-    out = left.join(renamed, cond, how)
-    return out.drop(*[f"_key_{i}" for i in range(len(key))]) if how not in ("left_semi", "left_anti") else out
+def row_digest(df: DataFrame, columns: list[str] | None = None) -> Column:
+    """SHA-256 of a row's values in ``columns`` (default: all): equal rows have equal digests, NULL equals NULL."""
+
+    def text(name: str) -> Column:
+        kind, col = df.schema[name].dataType, F.col(name)
+        if isinstance(kind, T.BinaryType):
+            return F.hex(col)
+        if isinstance(kind, (T.FloatType, T.DoubleType)):
+            return (col + F.lit(0.0)).cast("string")  # 0.0 and -0.0 are equal
+        if isinstance(kind, T.TimestampType):
+            return F.unix_micros(col).cast("string")
+        if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+            return F.to_json(col)
+        return col.cast("string")
+
+    return F.unhex(F.sha2(F.to_json(F.array(*[text(c) for c in columns or df.columns])), 256))
 
 
 def key_violations(df: DataFrame, key: list[str]) -> DataFrame:
     """Key values that are NULL or held by more than one row.
 
     ``rows`` counts every row of the group, ``distinct_rows`` the different
-    rows in it. Keys are counted first (a small shuffle after partial
-    aggregation); only the rows of violating keys are joined back to count
-    their distinct rows.
+    rows in it. The source is read once and each row shuffled as its key and a
+    digest, so wide columns stay where they are and the rows of a busy key are
+    counted by many tasks.
     """
-    bad = key_counts(df, key).where((F.col("rows") > 1) | any_null(key))
-    offending = _null_safe_join(df, bad.select(*key), key, "left_semi")
-    distinct_rows = offending.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return _null_safe_join(bad, distinct_rows, key, "inner").select(*key, "rows", "distinct_rows")
+    rows = df.select(*key, row_digest(df).alias("_row")).groupBy(*key, "_row").agg(F.count(F.lit(1)).alias("_n"))
+    groups = rows.groupBy(*key).agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    return groups.where((F.col("rows") > 1) | any_null(key))
 
 
 def key_violation_rows(df: DataFrame, key: list[str]) -> Column:

@@ -37,6 +37,7 @@ from loadwright.operators.contracts import (
     conformed_columns,
     key_counts,
     key_violation_rows,
+    row_digest,
 )
 
 VERSION_PROPERTY = "loadwright.version"
@@ -196,6 +197,14 @@ class Warehouse:
         )
 
 
+def _null_key_spread(df: DataFrame, key: list[str]) -> Column:
+    """A row hash where a key part is NULL, else NULL: a last partitioning column that deals such rows out to many tasks.
+
+    They violate the key whatever their number, so they needn't be counted together.
+    """
+    return F.when(any_null(key), F.xxhash64(*df.columns))
+
+
 def _write_checked(
     wh: Warehouse,
     df: DataFrame,
@@ -221,12 +230,13 @@ def _write_checked(
     if key:
         # Range partitioning on the key already clusters and sorts equal keys, so
         # the per-key count below adds no shuffle: it runs in the write's tasks.
-        out = out.repartitionByRange(*key).sortWithinPartitions(*key)
-        out = out.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+        parts = [*key, "_spread"]
+        out = out.withColumn("_spread", _null_key_spread(out, key)).repartitionByRange(*parts).sortWithinPartitions(*parts)
+        out = out.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*parts)))
         metrics.append(F.count_if((F.col("_key_rows") > 1) | any_null(key)).alias("key_violations"))
     else:
         metrics.append(F.lit(0).cast("long").alias("key_violations"))
-    out = out.observe(obs, *metrics).drop(*([violations] if violations else []), *(["_key_rows"] if key else []))
+    out = out.observe(obs, *metrics).drop(*([violations] if violations else []), *(["_key_rows", "_spread"] if key else []))
     path = wh.new_path(namespace, name, version)
     result = LoadResult(label, layer, "failed", 0)
     try:
@@ -399,9 +409,9 @@ def write_keyed(df: DataFrame, path: str, key: list[str]) -> DataFrame:
 
     Range partitioning gives each file a contiguous key range and the local
     sort orders rows within it, so Parquet min/max statistics skip files on
-    key lookups. NULL key parts sort first.
+    key lookups. NULL key parts sort first. Rows with equal keys may span files.
     """
-    df.repartitionByRange(*key).sortWithinPartitions(*key).write.mode("errorifexists").parquet(path)
+    df.repartitionByRange(*key, F.xxhash64(*df.columns)).sortWithinPartitions(*key).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path).orderBy(*key)
 
 
@@ -431,17 +441,17 @@ def quarantine_load(
     """
     key = spec.key
     raw = business_columns(source)
+    raw_cols = raw.columns
     if key:
         # One range shuffle on the key serves everything below: equal rows and
         # equal keys land in the same task, so dropping exact repeats, counting
         # the different rows of a key and the sorted write need no other shuffle.
-        raw = raw.repartitionByRange(*key)
+        raw = raw.withColumn("_spread", _null_key_spread(raw, key)).repartitionByRange(*key, "_spread")
     raw = raw.distinct()
-    raw_cols = raw.columns
     values, violations = conformed_columns(raw, spec)
-    classified = raw.select(*raw_cols, *[v.alias(f"_c{i}") for i, v in enumerate(values)], violations)
+    classified = raw.select("*", *[v.alias(f"_c{i}") for i, v in enumerate(values)], violations)
     if key:
-        classified = classified.withColumn("_rows_of_key", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+        classified = classified.withColumn("_rows_of_key", F.count(F.lit(1)).over(Window.partitionBy(*key, "_spread")))
         reason = (
             F.when(F.size("violations") > 0, F.lit("type"))
             .when(any_null(key), F.lit("null_key"))
@@ -511,23 +521,24 @@ def source_target_diff(source: DataFrame, target: DataFrame, spec: TableSpec) ->
 
     Source rows with a NULL key part are ignored and exact repeats count once;
     source values are conformed to the declared types before comparing, NULL
-    equals NULL and audit columns are ignored. Both sides are grouped by key in
-    one shuffle.
+    equals NULL and audit columns are ignored. Rows are shuffled as their key and
+    digests, so no wide column leaves its task.
     """
     key = spec.key
     others = [c.name for c in spec.columns if c.name not in key]
-    src = business_columns(source).where(~any_null(key)).distinct()
-    values, _ = conformed_columns(src, spec)
-    src = src.select(*values)
-    tgt = business_columns(target).select(*spec.column_names)
-    both = src.select(*key, F.struct(*others).alias("v"), F.lit(True).alias("_src")).unionByName(
-        tgt.select(*key, F.struct(*others).alias("v"), F.lit(False).alias("_src"))
-    )
+    raw = business_columns(source).where(~any_null(key))
+    values, _ = conformed_columns(raw, spec)
+    src = raw.select(*values, row_digest(raw).alias("_raw"))
+    tgt = target.select(*[F.col(c).cast(src.schema[c].dataType).alias(c) for c in spec.column_names])
+    both = src.select(*key, F.xxhash64(row_digest(src, others) if others else F.lit(0)).alias("_v"), "_raw").unionByName(
+        tgt.select(*key, F.xxhash64(row_digest(tgt, others) if others else F.lit(0)).alias("_v"), F.lit(None).cast("binary").alias("_raw"))
+    ).distinct()
+    from_source = F.col("_raw").isNotNull()
     per_key = both.groupBy(*key).agg(
-        F.count_if(F.col("_src")).alias("ns"),
-        F.count_if(~F.col("_src")).alias("nt"),
-        F.max(F.when(F.col("_src"), F.col("v"))).alias("sv"),
-        F.max(F.when(~F.col("_src"), F.col("v"))).alias("tv"),
+        F.count_if(from_source).alias("ns"),
+        F.count_if(~from_source).alias("nt"),
+        F.max(F.when(from_source, F.col("_v"))).alias("sv"),
+        F.max(F.when(~from_source, F.col("_v"))).alias("tv"),
     )
     change = (
         F.when(F.col("ns") > 1, F.lit("conflict"))

@@ -128,7 +128,7 @@ def error_messages_by_package_week(runs: DataFrame, messages: DataFrame, unique:
     )
 
 
-def messages_outside_run(runs: DataFrame, messages: DataFrame, unique: bool = False) -> DataFrame:
+def messages_outside_run(runs: DataFrame, messages: DataFrame, unique: bool = False, splits: int = 16) -> DataFrame:
     """Runs that logged messages before they started or after they ended.
 
     Such messages point to clock skew between hosts or to late delivery. Each
@@ -137,13 +137,15 @@ def messages_outside_run(runs: DataFrame, messages: DataFrame, unique: bool = Fa
     with at least one such message: ``execution_id, package_name,
     before_start, after_end, first_message_time, last_message_time``.
 
-    The join with the run log is on ``operation_id``; adaptive execution
-    splits the partition of a busy operation.
+    Each run is repeated ``splits`` times for the join, so that the messages of a
+    busy operation are dealt out to as many tasks.
     """
     timed = runs.where(F.col("start_time").isNotNull()).select(
-        F.col("execution_id").alias("operation_id"), "package_name", "start_time", "end_time"
+        F.col("execution_id").alias("operation_id"), "package_name", "start_time", "end_time",
+        F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("split"),
     )
-    joined = unique_messages(messages, "operation_id", "message_time", unique=unique).join(timed, "operation_id")
+    split = F.pmod(F.xxhash64("event_message_id"), F.lit(splits)).cast("int")
+    joined = unique_messages(messages, "operation_id", "message_time", unique=unique).withColumn("split", split).join(timed, ["operation_id", "split"])
     early = F.col("message_time") < F.col("start_time")
     late = F.col("end_time").isNotNull() & (F.col("message_time") > F.col("end_time"))
     return (

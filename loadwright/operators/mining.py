@@ -32,7 +32,7 @@ def _template_id(tokens: Column) -> Column:
     return F.xxhash64(F.array_join(tokens, " "))
 
 
-def _merge_round(templates: DataFrame, min_support: int) -> DataFrame:
+def _merge_round(templates: DataFrame, min_support: int, least_constant: float) -> DataFrame:
     """One merging round over ``(tid, tokens, messages)``: maps each template to its merged form.
 
     For every token position a template is generalized with a slot at that
@@ -48,9 +48,11 @@ def _merge_round(templates: DataFrame, min_support: int) -> DataFrame:
     hashed = templates.select(
         "tid", "tokens", F.transform("tokens", lambda t, i: F.xxhash64(i, t)).alias("h")
     ).withColumn("whole", F.aggregate("h", F.lit(0).cast("long"), lambda acc, x: acc.bitwiseXOR(x)))
+    constant = F.size(F.filter("tokens", lambda t: t != SLOT))
+    open_to_merge = F.col("constant") - 1 >= least_constant * F.col("n")
     positions = hashed.select(
-        "tid", F.size("tokens").alias("n"), "whole", F.posexplode(F.arrays_zip("tokens", "h")).alias("pos", "p")
-    ).where(F.col("p.tokens") != SLOT).select(
+        "tid", F.size("tokens").alias("n"), constant.alias("constant"), "whole", F.posexplode(F.arrays_zip("tokens", "h")).alias("pos", "p")
+    ).where(open_to_merge & (F.col("p.tokens") != SLOT)).select(
         "tid", "n", "pos", F.col("whole").bitwiseXOR(F.col("p.h")).alias("masked")
     )
     variant = ["n", "pos", "masked"]
@@ -72,12 +74,13 @@ def _merge_round(templates: DataFrame, min_support: int) -> DataFrame:
 
 
 def message_template_mining(
-    messages: DataFrame, rounds: int = 3, min_support: int = 2, unique: bool = False
+    messages: DataFrame, min_support: int = 2, least_constant: float = 0.5, unique: bool = False
 ) -> DataFrame:
     """Assign every message (once per id) a template of constant tokens and ``<*>`` slots.
 
-    Tokens with digits start as slots. Then, for ``rounds`` rounds, templates
-    that differ in one token position merge into one with a slot there. Rounds
+    Tokens with digits start as slots. Then templates that differ in one token
+    position merge into one with a slot there, round by round until none does; a
+    merge must leave at least ``least_constant`` of the tokens constant. Rounds
     run on the table of distinct templates, which is far smaller than the log,
     and each round's result is materialized so the plan does not grow with
     the rounds; the final map is joined back to every message by template id.
@@ -91,8 +94,10 @@ def message_template_mining(
         msgs.groupBy(F.col("origin").alias("tid")).agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("messages"))
     )
     mapping = current.select(F.col("tid").alias("origin"), "tid")
-    for _ in range(rounds):
-        step = cut_lineage(_merge_round(current, min_support))
+    while True:
+        step = cut_lineage(_merge_round(current, min_support, least_constant))
+        if step.where(F.col("before") != F.col("tid")).isEmpty():
+            break
         mapping = cut_lineage(
             mapping.join(step.select("before", F.col("tid").alias("next")), F.col("tid") == F.col("before")).select(
                 "origin", F.col("next").alias("tid")

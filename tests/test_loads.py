@@ -294,3 +294,23 @@ def test_write_keyed_puts_null_keys_first(spark, tmp_path):
     df = spark.createDataFrame(rows, "k1 long, k2 int, v string")
     out = loads.write_keyed(df, str(tmp_path / "keyed"), ["k1", "k2"]).collect()
     assert [(r.k1, r.k2) for r in out] == [(None, None), (None, 5), (1, None), (1, 2), (1, 2), (2, 1)]
+
+
+def test_rows_with_null_keys_are_written_by_many_tasks(spark, wh, tmp_path):
+    import pyarrow.parquet as pq
+
+    source = spark.range(8000).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("k"), F.col("id").alias("v"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        result = loads.stage_load(source, _spec(source, ["k"]), wh, dt.datetime(2024, 1, 1), raise_on_failure=False)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert (result.status, result.key_violations) == ("failed", 4000)
+    sizes = [pq.read_metadata(f).num_rows for f in (tmp_path / "wh").rglob("*.parquet")]
+    assert sum(sizes) == 8000 and max(sizes) < 3000
+
+
+def test_row_digest_tells_nulls_and_places_apart(spark):
+    rows = [(None, "a"), ("a", None), ("", "a"), ("a", "a"), ('a","a', ""), (None, None), ("null", None)]
+    df = spark.createDataFrame(rows + rows, "x string, y string")
+    assert df.select(contracts.row_digest(df)).distinct().count() == len(rows)

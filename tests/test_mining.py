@@ -39,6 +39,8 @@ def test_templates_cover_every_message_once(spark, sf001):
     assert out.count() == expected[0][0]
     assert out.select("event_message_id").distinct().count() == expected[0][0]
     assert out.select("template_id").distinct().count() < expected[0][0] / 5
+    constant = F.size(F.filter(F.split("template", " "), lambda t: t != "<*>"))
+    assert out.where((F.col("template") != "") & (constant == 0)).select("template").distinct().count() <= 1
 
 
 def test_templates_merge_varying_tokens(spark):

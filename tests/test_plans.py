@@ -90,3 +90,10 @@ def test_ingest_deduplicates_inside_the_write_shuffle(spark, sf001, monkeypatch,
     monkeypatch.setattr(DataFrameWriter, "parquet", real)
     table_plan = plan_text(written[0])
     assert sum(1 for line in table_plan.splitlines() if re.match(r"^\(\d+\) Exchange", line)) == 1
+
+
+@pytest.mark.parametrize("job", [loads.key_violations, loads.source_target_diff], ids=["key_violations", "source_target_diff"])
+def test_comparing_rows_shuffles_no_wide_column(spark, sf001, job):
+    text = plan_text(job(spark, sf001))
+    exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert exchanges and not any("memo" in e for e in exchanges)
