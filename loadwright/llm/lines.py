@@ -1,11 +1,13 @@
 """Duplicate and nearly duplicate lines: one occurrence stays in the corpus.
 
 Lines are compared by their words, so case, spacing and outer punctuation don't
-matter. Equal lines are merged first. The SimHashes of the remaining distinct
-lines meet in buckets of equal bit blocks; lines whose hashes are close there
-are fetched, and those with enough edit similarity are linked. Of every
-connected group, only the occurrence with the smallest document id and line
-number stays.
+matter. Equal lines are merged first. The remaining distinct lines are hashed by
+their joints: the few bytes around each space. A replaced word
+changes two joints and a typing error mostly one, while unrelated lines have few
+in common. Lines that agree in a band of min-hashes meet in a bucket; those whose
+other min-hashes are close there are fetched, and those with enough edit
+similarity are linked. Of every connected group, only the occurrence with the
+smallest document id and line number stays.
 """
 
 from __future__ import annotations
@@ -20,48 +22,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.graph import connected_components
-from loadwright.llm.simhash import BATCH_ROWS, block_keys, split_buckets
+from loadwright.llm.simhash import BATCH_ROWS, bucket_components, split_buckets
 from loadwright.llm.tables import broadcast_if_short
 from loadwright.llm.words import EDGES, words
 from loadwright.session import cut_lineage
 
-#: Lines that share two of four bit blocks are compared: all within 2 bits, and most that differ in few words.
-BLOCK_RADIUS = 2
-#: Compared lines whose SimHashes differ in more bits aren't fetched.
-MOST_BITS = 8
+#: Lines meet if all min-hashes of one band agree.
+BANDS, BAND_HASHES = 24, 3
+#: Of 64 bits, one from each min-hash; lines that differ in more aren't fetched. Unrelated lines differ in about 32.
+MOST_BITS = 22
+FACTORS = np.random.default_rng(5).integers(0, 1 << 31, BANDS * BAND_HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
+#: Letters hashed at a time, so that their joints stay in the processor's cache.
+HASHED_LETTERS = 200_000
 BUCKET_ROWS = 4096
 BROADCAST_DOCS = 300_000
 LEAST_WORDS = 2
 
 
-def line_prints(text: str | None) -> list[tuple[int, int, int]]:
-    """``(line number, hash of its words, SimHash of its distinct words)`` of all lines with two words or more."""
-    kept, digest = [], xxhash.xxh64_digest
-    for number, line in enumerate((text or "").lower().split("\n")):
-        own = [w for token in line.split() if (w := token.strip(EDGES))]
-        if len(own) >= LEAST_WORDS:
-            kept.append((number, xxhash.xxh3_64_intdigest(" ".join(own)) - (1 << 63), b"".join(map(digest, set(own)))))
-    if not kept:
-        return []
-    bits = np.unpackbits(np.frombuffer(b"".join(h for _, _, h in kept), np.uint8).reshape(-1, 8), axis=1)
-    sizes = np.array([len(h) // 8 for _, _, h in kept])
-    ones = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int32)
-    prints = np.packbits(2 * ones > sizes[:, None], axis=1).view(">i8").ravel().tolist()
-    return [(number, key, p) for (number, key, _), p in zip(kept, prints)]
+def _min_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Print and bands of each line, given as words with single spaces between."""
+    data = "".join([f"\n\n\n {line} \n\n\n\n" for line in lines]).encode("utf-8", "surrogatepass")
+    letters = np.frombuffer(data, np.uint8)
+    spaces = np.flatnonzero(letters == 32)
+    starts = np.flatnonzero(letters[spaces - 1] == 10)
+    joints = np.ndarray((len(data) - 7,), "<u8", buffer=data, strides=(1,))[spaces - 3] << np.uint64(8)  # three bytes on either side
+    joints = (joints ^ joints >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
+    joints = ((joints ^ joints >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.uint32)
+    least = np.stack([np.minimum.reduceat(joints * f, starts) for f in FACTORS], axis=1)
+    mixed = (least ^ least >> np.uint32(15)) * np.uint32(0x85EBCA6B)
+    prints = np.packbits((mixed[:, :64] >> np.uint32(31)).astype(np.uint8), axis=1).view(">i8").ravel().astype(np.int64)
+    bands = np.zeros((len(lines), BANDS), np.uint32)
+    for i in range(BAND_HASHES):
+        bands = (bands ^ mixed[:, i::BAND_HASHES]) * np.uint32(0xC2B2AE35)
+        bands ^= bands >> np.uint32(16)
+    return prints, bands.view(np.int32)
+
+
+def line_prints(texts: list[str | None]) -> tuple[list[int], list[int], list[int], np.ndarray, np.ndarray]:
+    """Of all lines with two words or more: how many there are up to each text's end, line numbers, hashes of the words, prints and bands."""
+    stops, numbers, keys, held, letters = [], [], [], [], 0
+    found = [(np.zeros(0, np.int64), np.zeros((0, BANDS), np.int32))]
+    for text in texts:
+        for number, line in enumerate((text or "").lower().split("\n")):
+            own = [w for token in line.split() if (w := token.strip(EDGES))]
+            if len(own) >= LEAST_WORDS:
+                held.append(" ".join(own))
+                numbers.append(number)
+                keys.append(xxhash.xxh3_64_intdigest(held[-1].encode("utf-8", "surrogatepass")) - (1 << 63))
+                letters += len(held[-1])
+                if letters >= HASHED_LETTERS:
+                    found.append(_min_hashes(held))
+                    held, letters = [], 0
+        stops.append(len(numbers))
+    if held:
+        found.append(_min_hashes(held))
+    prints, bands = zip(*found)
+    return stops, numbers, keys, np.concatenate(prints), np.concatenate(bands)
 
 
 def _prints(texts: pa.Array) -> pa.Array:
-    found, ends = [], [0]
-    for text in texts:
-        found += line_prints(text.as_py())
-        ends.append(len(found))
-    columns = zip(*found) if found else ((), (), ())
-    fields = [pa.array(c, kind) for c, kind in zip(columns, (pa.int32(), pa.int64(), pa.int64()))]
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["line", "key", "print"]))
+    stops, numbers, keys, prints, bands = line_prints(texts.to_pylist())
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(bands) + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))
+    fields = [pa.array(numbers, pa.int32()), pa.array(keys, pa.int64()), pa.array(prints), lists]
+    return pa.ListArray.from_arrays(pa.array([0, *stops], pa.int32()), pa.StructArray.from_arrays(fields, ["line", "key", "print", "bands"]))
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance; a whole column of the table is one pair of large integers."""
+def edit_distance(a: str, b: str, most: float = float("inf")) -> int:
+    """Levenshtein distance, or some number above ``most`` if it is larger; a whole column of the table is one pair of large integers."""
     start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
     a, b = a[start:], b[start:]
     end = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), min(len(a), len(b)))
@@ -73,11 +100,13 @@ def edit_distance(a: str, b: str) -> int:
         where[x] = where.get(x, 0) | 1 << i
     full, top, distance = (1 << len(a)) - 1, 1 << (len(a) - 1), len(a)
     rises, falls = full, 0  # where the column grows or shrinks by one from a row to the next
-    for y in b:
+    for left, y in zip(range(len(b) - 1, -1, -1), b):
         same = where.get(y, 0)
         level = (((same & rises) + rises) ^ rises) | same | falls
         up, down = falls | ~(level | rises) & full, rises & level
         distance += bool(up & top) - bool(down & top)
+        if distance - left > most:  # each row left takes off one at most
+            return distance - left
         up, down = (up << 1 | 1) & full, (down << 1) & full
         rises, falls = down | ~(level | up) & full, up & level
     return distance
@@ -86,7 +115,7 @@ def edit_distance(a: str, b: str) -> int:
 def alike(a: str, b: str, similarity: float) -> bool:
     """Whether the edit distance is at most ``1 - similarity`` of the longer text."""
     most = (1 - similarity) * max(len(a), len(b)) + 1e-9
-    return abs(len(a) - len(b)) <= most and edit_distance(a, b) <= most
+    return abs(len(a) - len(b)) <= most and edit_distance(a, b, most) <= most
 
 
 def _whole_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,11 +144,16 @@ def _close(prints: np.ndarray, bucket: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def _with_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Groups of close prints in each bucket, named by their members, so that a group met in several buckets is the same."""
     for rows in _whole_buckets(batches):
-        near = np.zeros(len(rows), bool)
-        for a, b in _close(rows["print"].to_numpy().view(np.uint64), rows["bucket"].to_numpy()):
-            near[a] = near[b] = True
-        yield rows[near]
+        prints = rows["print"].to_numpy()
+        group = bucket_components(rows["bucket"].to_numpy(), prints, MOST_BITS)
+        mixed = prints.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        names = np.zeros(len(rows), np.uint64)
+        np.add.at(names, group, mixed ^ mixed >> np.uint64(32))
+        near = np.bincount(group, minlength=len(rows))[group] > 1
+        yield pd.DataFrame({"bucket": names[group[near]].view(np.int64), "print": prints[near]})
 
 
 def _verified(similarity: float):
@@ -143,12 +177,15 @@ def _verified(similarity: float):
 
 
 def similar_lines(docs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Links ``(a, b)`` between keys of distinct lines; ``classes`` has ``key, print`` and where each occurs first."""
-    buckets = classes.select("print").distinct().select("print", F.explode(block_keys(F.col("print"), BLOCK_RADIUS)).alias("bucket"))
+    """Links ``(a, b)`` between keys of distinct lines; ``classes`` has ``key, print, bands`` and where each occurs first."""
+    shared = broadcast_if_short(classes.groupBy("print").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("one")).where(F.col("n") > 1).select("print", "one"))
+    single = classes.join(shared, "print", "left").where(F.col("one").isNull() | (F.col("one") == F.col("key")))
+    buckets = single.select("print", F.posexplode("bands").alias("band", "value"))
+    buckets = buckets.select((F.shiftleft(F.col("band").cast("long"), 32) + F.col("value")).alias("bucket"), "print")
     buckets = split_buckets(buckets, "bucket", "print", BUCKET_ROWS).select("bucket", "print")
     near = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_with_neighbours, "bucket long, print long")
-    near = cut_lineage(near)
-    alike_prints = classes.join(classes.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("print"), "print")
+    near = cut_lineage(near.distinct())
+    alike_prints = classes.select("print", "key").join(shared, "print")
     same = split_buckets(alike_prints.select(F.xxhash64("print").alias("bucket"), "key"), "bucket", "key", BUCKET_ROWS)
     met = cut_lineage(near.join(classes.select("print", "key"), "print").select("bucket", "key").unionByName(same.select("bucket", "key")))
     wanted = classes.join(broadcast_if_short(met.select("key").distinct(), BROADCAST_DOCS), "key").select("key", "print", "first.*")
@@ -187,10 +224,10 @@ def drop_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows with the same id count as one document, whose lines are numbered
     alike. A column already named ``removed_lines`` is replaced.
     """
-    prints = F.arrow_udf(_prints, "array<struct<line:int,key:long,print:long>>")
+    prints = F.arrow_udf(_prints, "array<struct<line:int,key:long,print:long,bands:array<int>>>")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = cut_lineage(texts.select("id", F.explode(prints("text")).alias("l")).select("id", "l.*"))
-    classes = cut_lineage(lines.groupBy("key", "print").agg(F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("n")))
+    classes = cut_lineage(lines.groupBy("key", "print").agg(F.min(F.struct("id", "line")).alias("first"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("n")))
     groups = connected_components(similar_lines(texts, classes, similarity)).withColumnRenamed("node", "key")
     linked = classes.join(groups, "key", "left")
     several = linked.where(F.col("component").isNull() & (F.col("n") > 1)).select("key", "print", F.col("first").alias("kept"))

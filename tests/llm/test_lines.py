@@ -20,25 +20,24 @@ def test_edit_distance_equals_the_plain_table():
         if rng.random() < 0.5:
             b = a[:10] + b[:3] + a[12:]
         assert lines.edit_distance(a, b) == plain_distance(a, b), (a, b)
+        assert (lines.edit_distance(a, b, 12) <= 12) == (plain_distance(a, b) <= 12), (a, b)
 
 
 def expected(rows, similarity=0.8):
-    """Remaining texts by comparing all pairs of lines the bit blocks let meet."""
-    found = [(i, n, k, p, " ".join(words(line))) for i, t in rows for (n, k, p) in lines.line_prints(t) for line in [t.split("\n")[n]]]
-    masks = [0xFFFF << 16 * i for i in range(4)]
-    group = list(range(len(found)))
-    for x in range(len(found)):
-        for y in range(x):
-            a, b = found[x], found[y]
-            differ = (a[3] ^ b[3]) & (2**64 - 1)
-            near = sum(not differ & m for m in masks) >= 2 and differ.bit_count() <= lines.MOST_BITS and plain_distance(a[4], b[4]) <= (1 - similarity) * max(len(a[4]), len(b[4])) + 1e-9
-            if (a[4] == b[4] or near) and group[x] != group[y]:
-                old, new = group[x], group[y]
-                group = [new if g == old else g for g in group]
+    """Remaining texts by the plain edit similarity of all pairs of lines with two words or more."""
+    found = [(i, n, " ".join(words(line))) for i, t in rows for n, line in enumerate((t or "").split("\n")) if len(words(line)) >= 2]
+    texts = sorted({text for _, _, text in found})
+    group = {text: text for text in texts}
+    for x, a in enumerate(texts):
+        for b in texts[:x]:
+            most = (1 - similarity) * max(len(a), len(b)) + 1e-9
+            if group[a] != group[b] and abs(len(a) - len(b)) <= most and plain_distance(a, b) <= most:
+                old, new = group[a], group[b]
+                group = {text: new if g == old else g for text, g in group.items()}
     first = {}
-    for g, (i, n, *_) in zip(group, found):
-        first[g] = min(first.get(g, (i, n)), (i, n))
-    gone = {(i, n) for g, (i, n, *_) in zip(group, found) if first[g] != (i, n)}
+    for i, n, text in found:
+        first[group[text]] = min(first.get(group[text], (i, n)), (i, n))
+    gone = {(i, n) for i, n, text in found if first[group[text]] != (i, n)}
     return {i: None if t is None else "\n".join(line for n, line in enumerate(t.split("\n")) if (i, n) not in gone) for i, t in rows}
 
 
@@ -57,3 +56,21 @@ def test_one_occurrence_of_each_line_stays(spark, monkeypatch):
     assert got == expected(rows)
     assert sum(a != b for a, b in zip(pool, near)) and any(got[i] != t for i, t in rows)
     assert lines.drop_duplicate_lines(df.limit(0)).count() == 0
+
+
+def test_lines_with_a_few_changed_words_meet(spark):
+    """Made-up lines, each with a copy in which one word of ten is replaced."""
+    rng = random.Random(7)
+    vocabulary = ["".join(rng.choices("abcdefghiklmnoprstu", k=rng.randint(2, 9))) for _ in range(2000)]
+    pairs = []
+    while len(pairs) < 300:
+        own = rng.choices(vocabulary, k=rng.choice([10, 20, 30, 50]))
+        other = list(own)
+        for at in rng.sample(range(len(own)), len(own) // 10):
+            other[at] = rng.choice(vocabulary)
+        a, b = " ".join(own), " ".join(other)
+        if a != b and plain_distance(a, b) <= 0.2 * max(len(a), len(b)):
+            pairs.append((a, b))
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(t for p in pairs for t in p)], "doc_id long, text string")
+    removed = {r.doc_id for r in lines.drop_duplicate_lines(df).where("removed_lines > 0").collect()}
+    assert all(i % 2 for i in removed) and len(removed) >= 0.98 * len(pairs)
