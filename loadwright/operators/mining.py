@@ -8,6 +8,11 @@ reduced tables.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +24,8 @@ from loadwright.session import cut_lineage
 from loadwright.sources.catalog import Catalog
 
 SLOT = "<*>"
+#: Larger buckets of column-name sets are compared in parts.
+BUCKET_SETS = 1000
 
 
 def message_tokens(col: Column | str) -> Column:
@@ -170,32 +177,54 @@ def _table_columns(catalog: Catalog) -> DataFrame:
     ).withColumn("tid", F.xxhash64(*DB, "object_id"))
 
 
+def _joining_links(similarity: float):
+    """For rows sorted by bucket: links between alike name sets of a bucket, only those that join two groups."""
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = ((b, t, frozenset(n)) for batch in batches for b, t, n in zip(batch["bucket"], batch["tid"], batch["names"]))
+        found = []
+        for _, members in groupby(rows, itemgetter(0)):
+            groups: list[list[tuple[int, frozenset]]] = []
+            for _, tid, names in members:
+                joined, apart = [(tid, names)], []
+                for group in groups:
+                    near = next((t for t, n in group if len(names & n) >= similarity * len(names | n)), None)
+                    if near is None:
+                        apart.append(group)
+                    else:
+                        found.append((tid, near))
+                        joined += group
+                groups = [*apart, joined]
+            if len(found) >= 10_000:
+                yield pd.DataFrame(found, columns=["tid", "root"], dtype="int64")
+                found = []
+        yield pd.DataFrame(found, columns=["tid", "root"], dtype="int64")
+
+    return links
+
+
 def _similar_links(tables: DataFrame, similarity: float, hashes: int, band_rows: int) -> DataFrame:
-    """Links ``(tid, root)`` between tables whose column-name sets are at least ``similarity`` alike.
+    """Links ``(tid, root)`` that connect tables whose column-name sets are at least ``similarity`` alike.
 
     MinHash signatures are cut into bands; tables sharing a band's values
-    share a bucket, and each bucket member is linked only to the bucket's
-    smallest id, so a bucket of n tables gives n - 1 links, never all pairs.
-    Each link is kept only if the exact Jaccard similarity of the two name
-    sets reaches ``similarity``.
+    share a bucket. All members of a bucket are compared by the exact Jaccard
+    similarity of their name sets. Buckets of over :data:`BUCKET_SETS` tables
+    are cut into parts that are paired up, so any two members still meet, and
+    only links that join groups are kept, never all pairs. Name sets should be
+    distinct.
     """
     names = tables.select("tid", F.explode("names").alias("name"))
     sig = names.groupBy("tid").agg(*[F.min(F.xxhash64(F.lit(i), "name")).alias(f"h{i}") for i in range(hashes)])
-    bands = sig.select(
-        "tid",
-        F.explode(F.array(*[
-            F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * band_rows + j}") for j in range(band_rows)]).alias("bucket"))
-            for b in range(hashes // band_rows)
-        ])).alias("b"),
-    ).select("tid", "b.band", "b.bucket")
-    roots = bands.groupBy("band", "bucket").agg(F.min("tid").alias("root"))
-    links = bands.join(roots, ["band", "bucket"]).where(F.col("tid") != F.col("root")).select("tid", "root").distinct()
-    a = tables.select(F.col("tid"), F.col("names").alias("a_names"))
-    b = tables.select(F.col("tid").alias("root"), F.col("names").alias("b_names"))
-    scored = links.join(a, "tid").join(b, "root").withColumn(
-        "jaccard", F.size(F.array_intersect("a_names", "b_names")) / F.size(F.array_union("a_names", "b_names"))
-    )
-    return scored.where(F.col("jaccard") >= similarity).select("tid", "root")
+    bands = sig.select("tid", F.explode(F.array(*[
+        F.xxhash64(F.lit(b), *[F.col(f"h{b * band_rows + j}") for j in range(band_rows)]) for b in range(hashes // band_rows)
+    ])).alias("bucket"))
+    shared = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    parts = F.when(F.col("n") <= BUCKET_SETS, 1).otherwise(F.ceil(F.col("n") / (BUCKET_SETS / 2))).cast("int")
+    part = F.pmod(F.xxhash64(F.lit(7), "tid"), parts).cast("int")
+    meet = F.transform(F.sequence(F.lit(0), parts - 1), lambda j: F.xxhash64("bucket", F.least(j, part), F.greatest(j, part)))
+    rows = bands.join(shared, "bucket").select("tid", F.explode(meet).alias("bucket")).join(tables.select("tid", "names"), "tid")
+    sorted_rows = rows.select("bucket", "tid", "names").repartition("bucket").sortWithinPartitions("bucket")
+    return sorted_rows.mapInPandas(_joining_links(similarity), "tid long, root long").distinct()
 
 
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -227,15 +256,18 @@ def catalog_column_clustering(
     tables, form a cluster: copies and replicas that gained or lost columns.
     Within a cluster, ``name_set`` separates exact column lists and
     ``copy_group`` tables whose names and types all agree; a cluster with
-    several copy groups holds drifted replicas. Each table's columns are
+    several copy groups holds drifted replicas. Pairs are found by MinHash: with
+    the default bands, about 0.3% of the pairs that are just 0.8 alike don't
+    meet, and fewer of those more alike. Each table's columns are
     gathered into one array, bounded by the table's width.
 
     One row per catalog object with at least one column.
     """
     tables = cut_lineage(_table_columns(catalog))
-    links = _similar_links(tables, similarity, hashes, band_rows)
-    comps = _components(tables.select("tid"), links)
-    labeled = tables.join(comps, "tid").select(
+    sets = cut_lineage(tables.groupBy("names").agg(F.min("tid").alias("tid")))
+    links = _similar_links(sets, similarity, hashes, band_rows)
+    comps = sets.join(_components(sets.select("tid"), links), "tid").select("names", "component")
+    labeled = tables.join(comps, "names").select(
         *DB, "object_id", "column_count",
         F.col("component").alias("cluster_id"),
         F.xxhash64(F.array_join("names", ",")).alias("name_set"),

@@ -91,3 +91,15 @@ def test_column_clustering_joins_drifted_replicas(spark):
     assert got["t1"].cluster_id == got["t2"].cluster_id != got["t3"].cluster_id
     assert got["t1"].name_set != got["t2"].name_set
     assert got["t1"].drifted and not got["t3"].drifted
+
+
+def test_all_tables_of_a_bucket_are_compared(spark, monkeypatch):
+    columns = spark.createDataFrame([(c,) for c in "abcdefghijklmnop"], "name string")
+    least, *rest = [r.name for r in columns.orderBy(F.xxhash64(F.lit(0), "name")).collect()]
+    # With one hash, all tables that hold the first column share a bucket; the smallest id is like no other table.
+    sets = [(1, [least, *rest[9:12]]), (2, [least, *rest[:4]]), (3, [least, *rest[:5]]), (4, [least, *rest[:6]]), (5, [least, *rest[12:]])]
+    tables = spark.createDataFrame(sets, "tid long, names array<string>")
+    for most in (1000, 2):
+        monkeypatch.setattr(mining, "BUCKET_SETS", most)
+        comps = mining._components(tables, mining._similar_links(tables, 0.8, 1, 1))
+        assert {r.tid: r.component for r in comps.collect()} == {1: 1, 2: 2, 3: 2, 4: 2, 5: 5}
