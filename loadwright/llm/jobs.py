@@ -12,7 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import decontamination, fingerprints, lines, passages, pieces, secrets, sharding, simhash, toxicity, url_filters
+from loadwright.llm import decontamination, fingerprints, lines, passages, pieces, secrets, sharding, simhash, token_files, toxicity, url_filters, word_tokens
+from loadwright.session import fresh_folder
 
 
 #: Host and path rules that always decide, by the longest that fits.
@@ -127,3 +128,14 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def token_files_read_back(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place, length and checksum in binary token files, written in order of the ids and read again."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        model = spark.sparkContext.broadcast(file.read())
+    path = fresh_folder(spark, "tokens")
+    token_files.write_tokens(documents(spark, tables), path, lambda: word_tokens.load_encoder(model.value).encode, end_id=2)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
+    )
