@@ -15,15 +15,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 #: Every how many ones of the high bits a place is noted.
 SELECT_STEP = 64
-#: A block ends with the document that reaches one of these.
-BLOCK_IDS = 1 << 20
-BLOCK_DOCS = 1 << 16
+#: A block holds about as many bytes of text, or one longer text.
+BLOCK_BYTES = 1 << 24
 
 
 class EliasFano:
@@ -66,50 +67,44 @@ class EliasFano:
         return (ones - np.arange(self.count) << self.low_bits) + low.sum(1)
 
 
-def _block_type(doc_id: str) -> str:
-    return (
-        f"part int, before bigint, n_ids bigint, doc_ids array<{doc_id}>, low_bits int, low binary, high binary, "
-        "places binary, id_bytes int, ids binary"
-    )
+def schema(doc_id: pa.DataType) -> pa.Schema:
+    """Columns of the files, for document ids of the given type."""
+    whole, wide, packed = pa.int32(), pa.int64(), pa.binary()
+    return pa.schema([
+        ("part", whole), ("before", wide), ("n_ids", wide), ("doc_ids", pa.list_(doc_id)), ("low_bits", whole), ("low", packed),
+        ("high", packed), ("places", packed), ("id_bytes", whole), ("ids", packed),
+    ])
 
 
-def write_tokens(docs: DataFrame, path: str, encoder: Callable[[], Callable[[str | None], bytes]], end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
+def write_tokens(docs: DataFrame, path: str, encoder: Callable[[], Callable[[pa.StringArray], pa.ListArray]], end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode every whole text and write the ids to ``path``, in ascending order of ``id_column``.
 
-    ``encoder()`` is called in each task and gives the function from a text to
-    its ids as little-endian 32-bit numbers. ``end_id`` closes every document.
+    ``encoder()`` is called in each task and gives the function from an array
+    of texts to lists of their ids. ``end_id`` closes every document.
     A NULL text counts as empty. Rows without an id come first; rows that share
     one stay separate. Other columns are ignored.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("tie"))
     rows = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
-    end = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, before = encoder(), TaskContext.get().partitionId(), 0
-        names, texts, size = [], [], 0
-
-        def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(texts), "<u4")
-            ends = EliasFano.encode(np.cumsum([len(t) // 4 for t in texts]))
-            id_bytes = 2 if ids.max() < 1 << 16 else 4
-            row = [part, before, len(ids), pa.concat_arrays(names), ends.low_bits, ends.low, ends.high, ends.places.tobytes(), id_bytes, ids.astype(f"<u{id_bytes}").tobytes()]
-            types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(row[3].type), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int32(), pa.binary()]
-            columns = [line.split(" ")[0] for line in _block_type("x").split(", ")]
-            return pa.record_batch([pa.array([value], kind) for value, kind in zip(row, types)], columns)
-
         for batch in batches:
-            for i, text in enumerate(batch["text"]):
-                names.append(batch["doc_id"].slice(i, 1))
-                texts.append(encode(text.as_py()) + end)
-                size += len(texts[-1]) // 4
-                if size >= BLOCK_IDS or len(texts) >= BLOCK_DOCS:
-                    yield block()
-                    before, names, texts, size = before + size, [], [], 0
-        if texts:
-            yield block()
-
-    rows.mapInArrow(blocks, _block_type(docs.schema[id_column].dataType.simpleString())).write.parquet(path)
+            reached = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // BLOCK_BYTES
+            bounds = [0, *(np.flatnonzero(np.diff(reached)) + 1).tolist(), len(batch)]
+            for start, end in zip(bounds, bounds[1:]):
+                found = encode(batch["text"].slice(start, end - start))
+                ids = np.insert(found.values.to_numpy(), found.offsets.to_numpy()[1:], end_id)
+                ends = EliasFano.encode(found.offsets.to_numpy()[1:] + np.arange(1, len(found) + 1))
+                id_bytes = 2 if ids.max() < 1 << 16 else 4
+                yield pa.RecordBatch.from_pylist([{
+                    "part": part, "before": before, "n_ids": len(ids), "doc_ids": batch["doc_id"].slice(start, end - start).to_pylist(),
+                    "low_bits": ends.low_bits, "low": ends.low, "high": ends.high, "places": ends.places.tobytes(),
+                    "id_bytes": id_bytes, "ids": ids.astype(f"<u{id_bytes}").tobytes(),
+                }], schema(batch.schema.field("doc_id").type))
+                before += len(ids)
+
+    rows.mapInArrow(blocks, from_arrow_schema(schema(to_arrow_type(docs.schema[id_column].dataType)))).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -9,44 +9,71 @@ words go through the library.
 from __future__ import annotations
 
 import json
+import re
+from array import array
 from functools import lru_cache
 from string import punctuation
-from unicodedata import normalize
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from loadwright.llm.words import TokenTable
 
 
+#: Letters below this one are single characters in every normal form, and UTF-8 gives them one or two bytes.
+LATIN_END = "\u0250"
+
+
+def byte_characters() -> dict[int, str]:
+    """The printable character that stands for each byte in the vocabulary of a byte-level tokenizer."""
+    printable = {b for b in range(256) if chr(b).isprintable() and b != 0x20}
+    hidden = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class WordEncoder:
     """Encodes as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
-    ``model`` is the JSON text of a tokenizer that drops white space and splits
-    letters and digits from punctuation. Special tokens written out in a text
-    get their own ids.
+    ``model`` is the JSON text of a byte-level BPE tokenizer that lower-cases,
+    drops white space and splits letters from punctuation. Special tokens
+    written out in a text get their own ids.
     """
 
     def __init__(self, model: str):
         self.library = Tokenizer.from_str(model)
-        self.marks = [token["content"] for token in json.loads(model).get("added_tokens", [])]
-        self.words = TokenTable(self._word)
-        self.cores = TokenTable(self._ids)
+        marks = [re.escape(token["content"]) for token in json.loads(model).get("added_tokens", [])]
+        self.marked = re.compile("|".join(marks) or "(?!)").search
+        self.characters = byte_characters()
+        self.known = TokenTable(self._ids, 1_000_000)
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if text.isalpha() and text.islower() and max(text) < LATIN_END:  # one run of letters: only the merges are left to do
+            plain = text if text.isascii() else text.encode().decode("latin-1").translate(self.characters)
+            return array("I", [token.id for token in self.library.model.tokenize(plain)]).tobytes()
+        return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, word: str) -> bytes:
+    def word(self, word: str) -> bytes:
+        """Ids of a word without white space, as 32-bit numbers."""
         core = word.rstrip(punctuation)
-        last = normalize("NFC", core[-1:].lower())  # some letters turn into a letter and a mark, which joins the punctuation
-        if not last[-1:].isalnum() or any(mark in word for mark in self.marks):
-            return self._ids(word)
-        found = self.cores[core.lower() if core.isascii() else core]
-        return found + self.cores[word[len(core):]] if len(core) < len(word) else found
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers; none for NULL or an empty text."""
-        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+        lower = core.lower()
+        if not lower.isalpha() or max(lower) >= LATIN_END or self.marked(word):
+            return self.known[word]
+        return self.known[lower] + self.known[word[len(core):]] if len(core) < len(word) else self.known[lower]
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """The ids of every text; none for NULL or an empty one. Each different word of the texts is looked up once."""
+        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        found = [*map(self.word, coded.dictionary.to_numpy(zero_copy_only=False))]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        word = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[word])])
+        shift = (np.cumsum(sizes) - sizes)[word] - ends[:-1]
+        ids = np.frombuffer(b"".join(found), np.uint32)[np.repeat(shift, sizes[word]) + np.arange(ends[-1])]
+        bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
+        return pa.ListArray.from_arrays(ends[bounds].astype(np.int32), ids)
 
 
 @lru_cache(maxsize=2)

@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -40,22 +41,24 @@ def test_word_by_word_ids_equal_the_library(sf001):
     texts = ["".join(rng.choices(alphabet, k=rng.randint(1, 60))) for _ in range(4000)]
     texts += ["", " ", "it's, we'll. DON'T!", "end<|endoftext|>, and <|startoftext|>.", "ΟΔΟΣ ΟΔΟΣ,", "é, å.", "x" * 5000]
     texts += pq.read_table(f"{sf001}/documents.parquet", columns=["text"])["text"].to_pylist()[:300]
-    for text in texts:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text[:80]
+    for text, found in zip(texts, encoder.encode(pa.array(texts)).to_pylist()):
+        assert found == library.encode(text, add_special_tokens=False).ids, text[:80]
+    assert encoder.encode(pa.array([None, "a", None, "b c"]).slice(1)).to_pylist() == [encoder.encode(pa.array(["a"]))[0].as_py(), [], encoder.encode(pa.array(["b c"]))[0].as_py()]
+    assert encoder.encode(pa.array([], pa.string())).to_pylist() == []
 
 
-def code_points(text):
+def code_points(texts):
     """A made-up encoding for the tests: one id for each character."""
-    return np.array([ord(c) for c in text or ""], "<u4").tobytes()
+    return pa.array([[ord(c) for c in text or ""] for text in texts.to_pylist()], pa.list_(pa.uint32()))
 
 
 def read_back(df):
     return [(r.doc_id, r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in df.orderBy("start").collect()]
 
 
-@pytest.mark.parametrize("block_ids", [7, 1 << 20])
-def test_documents_come_back_in_order_of_their_ids(spark, tmp_path, monkeypatch, block_ids):
-    monkeypatch.setattr(token_files, "BLOCK_IDS", block_ids)
+@pytest.mark.parametrize("block_bytes", [7, 1 << 24])
+def test_documents_come_back_in_order_of_their_ids(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(token_files, "BLOCK_BYTES", block_bytes)
     rng = random.Random(2)
     rows = [(i, "".join(rng.choices("ab🙂", k=rng.choice([0, 1, 5, 40]))) or rng.choice([None, ""]), 7) for i in rng.sample(range(10**12), 60)]
     rows += [(rows[0][0], "same id", 0), rows[1], (None, "no id", 1)]
