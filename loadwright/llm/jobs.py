@@ -6,13 +6,14 @@ page, whole texts included in the work, with digests in place of long values.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import decontamination, fingerprints, lines, passages, pieces, secrets, sharding, simhash, token_files, toxicity, url_filters, word_tokens
+from loadwright.llm import decontamination, fingerprints, lines, passages, pieces, secrets, sharding, simhash, token_files, toxicity, url_filters, vector_codes, word_tokens
 from loadwright.session import fresh_folder
 
 
@@ -139,3 +140,16 @@ def token_files_read_back(spark: SparkSession, tables: str) -> DataFrame:
     return token_files.read_tokens(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def vector_codes_and_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding as 16 bytes, with its squared error and that of all embeddings of its label."""
+    coded, books = vector_codes.compress(spark.read.parquet(f"{tables}/embeddings.parquet"), parts=16, entries=64, rounds=2)
+    folder = fresh_folder(spark, "vector-codes")
+    coded.write.parquet(folder)
+    coded = spark.read.parquet(folder)
+    labels = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    numbers = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(numbers).alias("codebooks_sha256"),
+    )
