@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 #: Every how many ones of the high bits a place is noted.
 SELECT_STEP = 64
 #: A block holds about as many bytes of text, or one longer text.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 
 
 class EliasFano:

@@ -46,7 +46,7 @@ class WordEncoder:
         marks = [re.escape(token["content"]) for token in json.loads(model).get("added_tokens", [])]
         self.marked = re.compile("|".join(marks) or "(?!)").search
         self.characters = byte_characters()
-        self.known = TokenTable(self._ids, 1_000_000)
+        self.known = TokenTable(self._ids, 600_000)
 
     def _ids(self, text: str) -> bytes:
         if text.isalpha() and text.islower() and max(text) < LATIN_END:  # one run of letters: only the merges are left to do
