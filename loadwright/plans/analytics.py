@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadwright.operators import diagnosis
 from loadwright.operators import messages as msg
 from loadwright.operators import run_analytics as ra
 from loadwright.plans.clock import log_clock
@@ -198,6 +199,34 @@ HAVING count(*) FILTER (WHERE m.message_time < e.start_time) > 0
     OR count(*) FILTER (WHERE e.end_time IS NOT NULL AND m.message_time > e.end_time) > 0
 """
 
+STEP_PROFILE_SQL = f"""
+WITH {_UNIQUE}, {_KEYED}, {_NAMES},
+e AS (SELECT operation_id, message_source_name AS step, message_time AS t, lower(rtrim(event_name, ' ')) = 'onpreexecute' AS starts,
+             lead(message_time) OVER w AS next_t, lead(lower(rtrim(event_name, ' '))) OVER w = 'onpostexecute' AS ended
+      FROM m WHERE lower(rtrim(event_name, ' ')) IN ('onpreexecute', 'onpostexecute')
+      WINDOW w AS (PARTITION BY operation_id, message_source_name ORDER BY message_time, event_message_id)),
+p AS (SELECT k.fk, k.pk, k.nk, e.step, CASE WHEN e.ended THEN epoch_us(e.next_t) - epoch_us(e.t) END AS us
+      FROM e JOIN k ON k.execution_id = e.operation_id WHERE e.starts),
+g AS (SELECT fk, pk, nk, step, count(*) AS passes, count(us) AS finished, sum(us) AS total, max(us) AS longest FROM p GROUP BY ALL)
+SELECT n.folder_name, n.project_name, n.package_name, step, passes, passes - finished AS unfinished, total / 1e6 AS total_s,
+       total / finished / 1e6 AS mean_s, longest / 1e6 AS max_s, total / nullif(sum(total) OVER (PARTITION BY fk, pk, nk), 0) AS share
+FROM g JOIN names n USING (fk, pk, nk)
+"""
+
+FAILURE_TRIAGE_SQL = f"""
+WITH {_UNIQUE}, {_KEYED},
+r AS (SELECT operation_id, message_source_name AS failed_step, message_time AS failed_at, message, {SIGNATURE_SQL} AS signature
+      FROM m WHERE lower(rtrim(event_name, ' ')) IN ('onerror', 'ontaskfailed') AND message IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY operation_id ORDER BY message_time, event_message_id) = 1),
+f AS (SELECT k.execution_id, k.package_name, fk, pk, nk, r.* EXCLUDE (operation_id)
+      FROM k LEFT JOIN r ON r.operation_id = k.execution_id WHERE k.status = 4)
+SELECT execution_id, package_name, failed_step, failed_at, message, signature,
+       (SELECT count(*) FROM f x WHERE x.signature = f.signature AND (x.fk, x.pk, x.nk) = (f.fk, f.pk, f.nk) AND x.execution_id < f.execution_id) AS earlier_failures,
+       (SELECT max(execution_id) FROM f x WHERE x.signature = f.signature AND (x.fk, x.pk, x.nk) = (f.fk, f.pk, f.nk) AND x.execution_id < f.execution_id) AS previous_exec_id,
+       (SELECT count(DISTINCT (fk, pk, nk)) FROM f x WHERE x.signature = f.signature) AS packages
+FROM f
+"""
+
 
 def _runs(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "executions")
@@ -283,3 +312,13 @@ def environment_failure_rates(spark: SparkSession, tables: str) -> DataFrame:
 def messages_outside_run(spark: SparkSession, tables: str) -> DataFrame:
     """Runs with messages logged before their start or after their end."""
     return msg.messages_outside_run(_runs(spark, tables), _messages(spark, tables))
+
+
+def step_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Where the time of every package goes, step by step."""
+    return diagnosis.step_profile(_runs(spark, tables), _messages(spark, tables))
+
+
+def failure_triage(spark: SparkSession, tables: str) -> DataFrame:
+    """The error behind every failed run, and whether it is new, recurring or shared."""
+    return diagnosis.failure_triage(_runs(spark, tables), _messages(spark, tables))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.operators import catalog as ops
-from loadwright.sources import load_catalog
+from loadwright.operators import drift
+from loadwright.sources import load_catalog, read_table
 
 # Column inventory in DuckDB, shared by the test statements below.
 _INVENTORY = """inv AS (
@@ -160,6 +161,37 @@ WHERE rtrim(o.type, ' ') = 'U'
 GROUP BY 1, 2 HAVING count(DISTINCT (o.server_name, o.database_id)) >= 2
 """
 
+SCHEMA_DRIFT_SQL = """
+WITH c AS (SELECT DISTINCT ON (capture_time, server_name, database_name, schema_name, table_name, lower(rtrim(column_name, ' '))) *,
+                  lower(rtrim(column_name, ' ')) AS key, lower(type_name) AS kind,
+                  CASE WHEN lower(type_name) = 'datetime2' THEN type_name || '(' || scale || ')'
+                       WHEN lower(type_name) IN ('decimal', 'numeric') THEN type_name || '(' || precision || ',' || scale || ')'
+                       WHEN lower(type_name) IN ('varchar', 'char', 'nvarchar', 'nchar') AND max_length = -1 THEN type_name || '(MAX)'
+                       WHEN lower(type_name) IN ('varchar', 'char') THEN type_name || '(' || max_length || ')'
+                       WHEN lower(type_name) IN ('nvarchar', 'nchar') THEN type_name || '(' || max_length // 2 || ')'
+                       ELSE type_name END || CASE WHEN is_nullable THEN ' NULL' ELSE ' NOT NULL' END AS declared
+           FROM column_captures ORDER BY column_ordinal),
+p AS (SELECT *, lag(capture_time) OVER (PARTITION BY server_name, database_name ORDER BY capture_time) AS before_time
+      FROM (SELECT DISTINCT server_name, database_name, capture_time FROM c)),
+n AS (SELECT c.*, p.before_time FROM c JOIN p USING (server_name, database_name, capture_time) WHERE p.before_time IS NOT NULL),
+o AS (SELECT c.* EXCLUDE (capture_time), p.capture_time, p.before_time
+      FROM c JOIN p ON p.server_name = c.server_name AND p.database_name = c.database_name AND p.before_time = c.capture_time),
+nt AS (SELECT DISTINCT server_name, database_name, schema_name, table_name, capture_time FROM n),
+ot AS (SELECT DISTINCT server_name, database_name, schema_name, table_name, capture_time FROM o),
+pairs AS (SELECT server_name, database_name, schema_name, table_name, capture_time, n.column_name AS new_name, o.column_name AS old_name,
+                 n.declared AS new_type, o.declared AS old_type,
+                 (n.kind, n.max_length, n.precision, n.scale, n.is_nullable) IS DISTINCT FROM (o.kind, o.max_length, o.precision, o.scale, o.is_nullable) AS differs
+          FROM n FULL JOIN o USING (server_name, database_name, schema_name, table_name, capture_time, key)
+          SEMI JOIN (FROM nt INTERSECT FROM ot) USING (server_name, database_name, schema_name, table_name, capture_time))
+SELECT server_name, database_name, schema_name, table_name, coalesce(new_name, old_name) AS column_name, capture_time AS captured_at,
+       CASE WHEN old_name IS NULL THEN 'column added' WHEN new_name IS NULL THEN 'column dropped' ELSE 'column changed' END AS change, old_type, new_type
+FROM pairs WHERE differs
+UNION ALL
+SELECT server_name, database_name, schema_name, table_name, NULL, capture_time, 'table added', NULL, NULL FROM (FROM nt EXCEPT FROM ot)
+UNION ALL
+SELECT server_name, database_name, schema_name, table_name, NULL, capture_time, 'table dropped', NULL, NULL FROM (FROM ot EXCEPT FROM nt)
+"""
+
 
 def select_databases(spark: SparkSession, tables: str) -> DataFrame:
     """Online user databases of every server."""
@@ -223,3 +255,8 @@ def widest_tables(spark: SparkSession, tables: str) -> DataFrame:
 def duplicate_table_names(spark: SparkSession, tables: str) -> DataFrame:
     """Schema-qualified table names present in several databases."""
     return ops.duplicate_table_names(load_catalog(spark, tables))
+
+
+def schema_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Tables and columns added, dropped or changed between captures of each database."""
+    return drift.schema_drift(read_table(spark, tables, "column_captures"))

@@ -19,6 +19,8 @@ CASES = [
     (jobs.package_run_gaps, jobs.PACKAGE_RUN_GAPS_SQL, False),
     (jobs.environment_failure_rates, jobs.ENVIRONMENT_FAILURE_RATES_SQL, False),
     (jobs.messages_outside_run, jobs.MESSAGES_OUTSIDE_RUN_SQL, False),
+    (jobs.step_profile, jobs.STEP_PROFILE_SQL, False),
+    (jobs.failure_triage, jobs.FAILURE_TRIAGE_SQL, False),
 ]
 
 
