@@ -9,7 +9,8 @@ see the old version, and a failed or stopped load leaves it untouched.
 
 Version ids derive from the load time, so rerunning a stopped load with the
 same load time recognizes work already published and resumes instead of
-loading twice. Old version folders are never deleted by a load.
+loading twice. A load deletes no old version; :meth:`Warehouse.drop_superseded`
+does, for those written through the same object.
 
 Within one load the data is read once: conforming, stamping, range
 partitioning on the key and writing are one job, and the row, type, NULL and
@@ -39,6 +40,7 @@ from loadwright.operators.contracts import (
     key_violation_rows,
     row_digest,
 )
+from loadwright.session import remove_folder
 
 VERSION_PROPERTY = "loadwright.version"
 PATH_PROPERTY = "loadwright.path"
@@ -100,6 +102,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = database_prefix
+        self.written: list[tuple[str, str, str]] = []
 
     def database(self, namespace: str) -> str:
         return re.sub(r"[^0-9a-z_]", "_", f"{self.prefix}{namespace}".lower())
@@ -136,7 +139,20 @@ class Warehouse:
 
     def new_path(self, namespace: str, name: str, version: str) -> str:
         safe = re.sub(r"[^0-9A-Za-z_.-]", "_", name)
-        return f"{self.root}/{namespace}/{safe}/{version}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{namespace}/{safe}/{version}-{uuid.uuid4().hex[:8]}"
+        self.written.append((namespace, name, path))
+        return path
+
+    def drop_superseded(self) -> None:
+        """Delete the versions written through this object that no table shows any more.
+
+        Call it when nothing reads them. Versions that other sessions wrote stay.
+        """
+        for entry in list(self.written):
+            namespace, name, path = entry
+            if self.properties(namespace, name).get(PATH_PROPERTY) != path:
+                remove_folder(self.spark, path)
+                self.written.remove(entry)
 
     def publish(self, namespace: str, name: str, path: str, version: str, rows: int) -> None:
         """Make the files at ``path`` the table's current version, in one catalog update."""

@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadwright.operators import clean, contracts, loads, replicate
+from loadwright.operators import clean, contracts, loads, nightly, replicate
 from loadwright.session import fresh_folder
 from loadwright.sources import load_catalog, read_table
 from loadwright.sources import read_source as scan_source
@@ -135,6 +135,11 @@ def replicate_tables(spark: SparkSession, tables: str) -> DataFrame:
     return replicate.replicate_tables(load_catalog(spark, tables), sources, wh, load_time=LOAD_TIME)
 
 
+def nightly_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the extracts of all tables into their stages and targets: what loaded, and why the rest didn't."""
+    return nightly.nightly_load(load_catalog(spark, tables), read_table(spark, tables, "table_extracts"), new_warehouse(spark), LOAD_TIME)
+
+
 def quarantine_load(spark: SparkSession, tables: str) -> DataFrame:
     """Stage the good rows of the raw extract and return the quarantined ones."""
     spec = journal_spec(spark, tables)

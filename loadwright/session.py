@@ -72,3 +72,9 @@ def cut_lineage(df):
     path = fresh_folder(spark, "lineage")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run, on whatever storage it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
