@@ -150,19 +150,19 @@ class Warehouse:
         """
         for entry in list(self.written):
             namespace, name, path = entry
-            if self.properties(namespace, name).get(PATH_PROPERTY) != path:
+            shown = self.properties(namespace, name).get(PATH_PROPERTY, "").split("\n")
+            if not any(part == path or part.startswith(f"{path}/") for part in shown):
                 remove_folder(self.spark, path)
                 self.written.remove(entry)
 
-    def publish(self, namespace: str, name: str, path: str, version: str, rows: int) -> None:
-        """Make the files at ``path`` the table's current version, in one catalog update."""
+    def publish(self, namespace: str, name: str, path: str | list[str], version: str, rows: int) -> None:
+        """Make the files at ``path`` the table's current version, in one catalog update; several paths are read one after the other."""
+        paths = [path] if isinstance(path, str) else path
         self.ensure_namespace(namespace)
-        props = {VERSION_PROPERTY: version, PATH_PROPERTY: path, ROWS_PROPERTY: str(rows)}
+        props = {VERSION_PROPERTY: version, PATH_PROPERTY: "\n".join(paths), ROWS_PROPERTY: str(rows)}
         text = ", ".join(f"'{k}'='{_sql_text(v)}'" for k, v in props.items())
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(namespace, name)} TBLPROPERTIES ({text}) "
-            f"AS SELECT * FROM parquet.`{path.replace('`', '``')}`"
-        )
+        files = " UNION ALL ".join(f"SELECT * FROM parquet.`{part.replace('`', '``')}`" for part in paths)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(namespace, name)} TBLPROPERTIES ({text}) AS {files}")
 
     def adopt(self, namespace: str, name: str, path: str, version: str = "adopted") -> None:
         """Register existing Parquet files as a table's current version, without copying."""

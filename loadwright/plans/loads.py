@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadwright.operators import clean, contracts, loads, nightly, replicate
+from loadwright.operators import clean, contracts, history, loads, nightly, replicate
 from loadwright.session import fresh_folder
 from loadwright.sources import load_catalog, read_table
 from loadwright.sources import read_source as scan_source
@@ -26,6 +26,8 @@ SOURCE_TABLE = "journal_lines"
 
 # Load time used by the jobs below, as the nightly run would stamp it.
 LOAD_TIME = dt.datetime(2026, 12, 31, 3, 4, 5, 678912)
+# Load time of the ledger's history, after the load that left the previous target.
+HISTORY_TIME = dt.datetime(2026, 12, 31, 2, 15)
 
 
 def journal_spec(spark: SparkSession, tables: str) -> contracts.TableSpec:
@@ -140,6 +142,14 @@ def nightly_load(spark: SparkSession, tables: str) -> DataFrame:
     return nightly.nightly_load(load_catalog(spark, tables), read_table(spark, tables, "table_extracts"), new_warehouse(spark), LOAD_TIME)
 
 
+def history_load(spark: SparkSession, tables: str) -> DataFrame:
+    """All versions of the ledger's rows after loading the raw extract over the previous target."""
+    spec, wh = journal_spec(spark, tables), new_warehouse(spark)
+    target = _target(spark, tables)
+    history.start_history(target, target["CreateETLDate"], spec, wh)
+    return history.history_load(_source(spark, tables), spec, wh, HISTORY_TIME)
+
+
 def quarantine_load(spark: SparkSession, tables: str) -> DataFrame:
     """Stage the good rows of the raw extract and return the quarantined ones."""
     spec = journal_spec(spark, tables)
@@ -319,6 +329,23 @@ r AS (
 SELECT * FROM r WHERE reason IS NOT NULL
 """
 
+_BUSINESS = [
+    "journal_id", "line_no", "posted_at", "amount", "quantity", "account_code", "description", "counterparty", "cost_center", "memo", "attachment_hash", "is_reversal",
+]
+_SAME_ROW = " AND ".join(f"o.{c} IS NOT DISTINCT FROM n.{c}" for c in _BUSINESS)
+HISTORY_LOAD_SQL = f"""
+WITH bad AS ({QUARANTINE_LOAD_SQL}),
+held AS (SELECT DISTINCT journal_id, line_no FROM bad WHERE NOT {_NULL_KEY}),
+n AS (SELECT {_CONFORMED} FROM (SELECT DISTINCT * FROM journal_lines) d ANTI JOIN held USING (journal_id, line_no) WHERE NOT {_NULL_KEY}),
+o AS (SELECT * FROM journal_lines_target),
+kept AS (SELECT o.* FROM o SEMI JOIN held USING (journal_id, line_no) UNION ALL SELECT o.* FROM o SEMI JOIN n ON {_SAME_ROW})
+SELECT {", ".join(_BUSINESS)}, CreateETLDate AS valid_from, NULL::TIMESTAMP AS valid_to FROM kept
+UNION ALL
+SELECT {", ".join(_BUSINESS)}, CreateETLDate, TIMESTAMP '2026-12-31 02:15:00' FROM o ANTI JOIN kept USING (journal_id, line_no)
+UNION ALL
+SELECT *, TIMESTAMP '2026-12-31 02:15:00', NULL FROM n WHERE NOT EXISTS (FROM o WHERE {_SAME_ROW})
+"""
+
 LOAD_RECONCILIATION_SQL = """
 WITH s AS (SELECT DISTINCT journal_id, line_no FROM journal_lines WHERE journal_id IS NOT NULL AND line_no IS NOT NULL),
 t AS (SELECT DISTINCT journal_id, line_no FROM journal_lines_target WHERE journal_id IS NOT NULL AND line_no IS NOT NULL)
