@@ -4,7 +4,7 @@ Everything here returns a ``pyspark.sql.Column`` built from Spark's built-in
 functions, so it stays inside whole-stage code generation.
 """
 
-from loadwright.functions.names import like, like_regex, name_key
+from loadwright.functions.names import like, like_regex, name_key, named
 from loadwright.functions.text import drop_final_comma, message_signature, trim_whitespace
 from loadwright.functions.time import (
     floor_time,
@@ -28,6 +28,7 @@ __all__ = [
     "minute_boundaries",
     "minute_index",
     "name_key",
+    "named",
     "seconds_between",
     "status_label",
     "trim_whitespace",

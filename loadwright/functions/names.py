@@ -11,6 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, whatever characters it holds; a dot doesn't reach into a struct."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def name_key(col: Column | str) -> Column:
     """Normalized name for grouping and matching: lower case, trailing spaces removed."""
     c = F.col(col) if isinstance(col, str) else col

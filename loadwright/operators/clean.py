@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadwright.functions import drop_final_comma, trim_whitespace, truncate_fraction, ts_literal
+from loadwright.functions import drop_final_comma, named, trim_whitespace, truncate_fraction, ts_literal
 from loadwright.operators.catalog import AUDIT_COLUMNS
 
 LOAD_DATE, LOAD_KEY = AUDIT_COLUMNS
@@ -17,7 +17,7 @@ LOAD_DATE, LOAD_KEY = AUDIT_COLUMNS
 def business_columns(df: DataFrame) -> DataFrame:
     """Every column except the two audit columns (matched ignoring case), in table order."""
     audit = {a.lower() for a in AUDIT_COLUMNS}
-    return df.select(*[F.col(c) for c in df.columns if c.lower() not in audit])
+    return df.select(*[named(c) for c in df.columns if c.lower() not in audit])
 
 
 def audit_values(load_time: dt.datetime) -> dict[str, Column]:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadwright.functions import name_key, truncate_fraction
+from loadwright.functions import name_key, named, truncate_fraction
 from loadwright.operators.catalog import AUDIT_COLUMNS, column_inventory_with_type
 from loadwright.sources.catalog import Catalog
 
@@ -247,7 +247,7 @@ def conformed_columns(
     values, flags = [], []
     for col in spec.columns:
         src = present.get(col.name.lower())
-        source = F.col(src) if src else F.lit(None).cast(col.spark_type(overrides))
+        source = named(src) if src else F.lit(None).cast(col.spark_type(overrides))
         value, fits = conform_column(source, col, overrides)
         values.append(value.alias(col.name))
         flags.append(F.when(~fits, F.lit(col.name)))
@@ -269,7 +269,7 @@ def null_columns(columns: list[str]) -> Column:
     """Names of the given columns that are NULL in this row, in order."""
     if not columns:
         return F.array().cast("array<string>")
-    return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])).cast("array<string>")
+    return F.array_compact(F.array(*[F.when(named(c).isNull(), F.lit(c)) for c in columns])).cast("array<string>")
 
 
 def null_violations(df: DataFrame, spec: TableSpec, force_nullable: bool = True) -> DataFrame:
@@ -281,20 +281,20 @@ def null_violations(df: DataFrame, spec: TableSpec, force_nullable: bool = True)
 def any_null(columns: list[str]) -> Column:
     cond = F.lit(False)
     for c in columns:
-        cond = cond | F.col(c).isNull()
+        cond = cond | named(c).isNull()
     return cond
 
 
 def key_counts(df: DataFrame, key: list[str]) -> DataFrame:
     """Rows per key value, NULL being a value. Partial aggregation makes a hot key cheap."""
-    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    return df.groupBy(*map(named, key)).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def row_digest(df: DataFrame, columns: list[str] | None = None) -> Column:
     """SHA-256 of a row's values in ``columns`` (default: all): equal rows have equal digests, NULL equals NULL."""
 
     def text(name: str) -> Column:
-        kind, col = df.schema[name].dataType, F.col(name)
+        kind, col = df.schema[name].dataType, named(name)
         if isinstance(kind, T.BinaryType):
             return F.hex(col)
         if isinstance(kind, (T.FloatType, T.DoubleType)):

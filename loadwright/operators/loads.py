@@ -12,11 +12,12 @@ same load time recognizes work already published and resumes instead of
 loading twice. A load deletes no old version; :meth:`Warehouse.drop_superseded`
 does, for those written through the same object.
 
-Within one load the data is read once: conforming, stamping, range
-partitioning on the key and writing are one job, and the row, type, NULL and
-repeated-key counts are collected from that same job with ``observe``. Range
-partitioning puts equal keys in one task, next to each other, so counting the
-rows per key needs no shuffle of its own.
+Within one load the source is read once: conforming, stamping, range
+partitioning on the key and writing are one job, and the row, type and NULL
+counts are collected from that same job with ``observe``. Keys are then counted
+from the written key columns alone, whose rows lie in key order, so most are
+counted before they are shuffled. A key that many rows share is written and
+counted by many tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadwright.functions import named
 from loadwright.operators.clean import audit_values, business_columns, stamp_audit
 from loadwright.operators.contracts import (
     TableSpec,
@@ -213,12 +215,14 @@ class Warehouse:
         )
 
 
-def _null_key_spread(df: DataFrame, key: list[str]) -> Column:
-    """A row hash where a key part is NULL, else NULL: a last partitioning column that deals such rows out to many tasks.
+def _row_hash(df: DataFrame) -> Column:
+    """A hash of every column that can be hashed: as last partitioning column it deals rows with equal keys out to many tasks."""
+    return F.xxhash64(*[named(f.name) for f in df.schema.fields if "map<" not in f.dataType.simpleString()])
 
-    They violate the key whatever their number, so they needn't be counted together.
-    """
-    return F.when(any_null(key), F.xxhash64(*df.columns))
+
+def _null_key_spread(df: DataFrame, key: list[str]) -> Column:
+    """The row hash where a key part is NULL, else NULL: such rows violate the key whatever their number, so they needn't meet."""
+    return F.when(any_null(key), _row_hash(df))
 
 
 def _write_checked(
@@ -244,15 +248,9 @@ def _write_checked(
     metrics.append((F.count_if(any_null(required)) if required else F.lit(0).cast("long")).alias("null_violations"))
     out = df
     if key:
-        # Range partitioning on the key already clusters and sorts equal keys, so
-        # the per-key count below adds no shuffle: it runs in the write's tasks.
-        parts = [*key, "_spread"]
-        out = out.withColumn("_spread", _null_key_spread(out, key)).repartitionByRange(*parts).sortWithinPartitions(*parts)
-        out = out.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*parts)))
-        metrics.append(F.count_if((F.col("_key_rows") > 1) | any_null(key)).alias("key_violations"))
-    else:
-        metrics.append(F.lit(0).cast("long").alias("key_violations"))
-    out = out.observe(obs, *metrics).drop(*([violations] if violations else []), *(["_key_rows", "_spread"] if key else []))
+        order = [named(k) for k in key]
+        out = out.withColumn("_spread", _row_hash(out)).repartitionByRange(*order, "_spread").sortWithinPartitions(*order)
+    out = out.observe(obs, *metrics).drop(*([violations] if violations else []), *(["_spread"] if key else []))
     path = wh.new_path(namespace, name, version)
     result = LoadResult(label, layer, "failed", 0)
     try:
@@ -260,7 +258,8 @@ def _write_checked(
         m = obs.get
         result.type_violations = int(m["type_violations"])
         result.null_violations = int(m["null_violations"])
-        result.key_violations = int(m["key_violations"])
+        if key:
+            result.key_violations = key_counts(wh.spark.read.parquet(path), key).agg(key_violation_rows(df, key)).first()[0]
         problems = [
             f"{n} {what}"
             for n, what in (
@@ -427,8 +426,9 @@ def write_keyed(df: DataFrame, path: str, key: list[str]) -> DataFrame:
     sort orders rows within it, so Parquet min/max statistics skip files on
     key lookups. NULL key parts sort first. Rows with equal keys may span files.
     """
-    df.repartitionByRange(*key, F.xxhash64(*df.columns)).sortWithinPartitions(*key).write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path).orderBy(*key)
+    order = [named(k) for k in key]
+    df.repartitionByRange(*order, _row_hash(df)).sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path).orderBy(*order)
 
 
 def results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:

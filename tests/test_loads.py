@@ -314,3 +314,31 @@ def test_row_digest_tells_nulls_and_places_apart(spark):
     rows = [(None, "a"), ("a", None), ("", "a"), ("a", "a"), ('a","a', ""), (None, None), ("null", None)]
     df = spark.createDataFrame(rows + rows, "x string, y string")
     assert df.select(contracts.row_digest(df)).distinct().count() == len(rows)
+
+
+def test_a_busy_key_is_written_by_many_tasks(spark, tmp_path):
+    # Made-up rows, a third of them under one key.
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 7, id + 100) AS k", "repeat(cast(id AS string), 20) AS note", "map('a', id) AS `m.x`", "id AS `a.b`")
+    spec = contracts.TableSpec("dbo", "busy", (contracts.ColumnSpec("k", "bigint", key_ordinal=1), contracts.ColumnSpec("note", "varchar", -1)))
+    wh = loads.Warehouse(spark, f"{tmp_path}/wh", f"b{uuid.uuid4().hex[:6]}_")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    result = loads.stage_load(rows, spec, wh, dt.datetime(2026, 1, 1), raise_on_failure=False)
+    loads.write_keyed(rows, f"{tmp_path}/keyed", ["a.b"])
+    loads.write_keyed(rows, f"{tmp_path}/busy", ["k"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert (result.status, result.key_violations) == ("failed", 10_000)
+    for path in (wh.written[0][2], f"{tmp_path}/busy"):
+        files = spark.read.parquet(path).where("k = 7").select(F.input_file_name()).distinct().count()
+        assert files > 1
+    keyed = spark.read.parquet(f"{tmp_path}/keyed")
+    assert keyed.count() == 30_000 and keyed.columns == rows.columns
+
+
+def test_columns_with_dots_and_maps_are_loaded(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "x", {"p": 1}), (2, None, {})], "`a.b` int, `c``d` string, m map<string,int>")
+    wh = loads.Warehouse(spark, f"{tmp_path}/wh", f"d{uuid.uuid4().hex[:6]}_")
+    result = loads.publish_load(rows, wh, "dbo", "dots", ["a.b"])
+    assert (result.status, result.row_count) == ("loaded", 2)
+    spec = contracts.TableSpec("dbo", "dots2", (contracts.ColumnSpec("a.b", "int", key_ordinal=1), contracts.ColumnSpec("c`d", "varchar", 3)))
+    assert loads.stage_load(rows, spec, wh, dt.datetime(2026, 1, 1)).status == "loaded"
+    assert [tuple(r)[:2] for r in wh.read("Stage", "dbo_dots2").orderBy("`a.b`").collect()] == [(1, "x"), (2, None)]
