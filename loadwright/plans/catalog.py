@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.operators import catalog as ops
-from loadwright.operators import drift
+from loadwright.operators import drift, keys
 from loadwright.sources import load_catalog, read_table
 
 # Column inventory in DuckDB, shared by the test statements below.
@@ -260,3 +260,8 @@ def duplicate_table_names(spark: SparkSession, tables: str) -> DataFrame:
 def schema_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Tables and columns added, dropped or changed between captures of each database."""
     return drift.schema_drift(read_table(spark, tables, "column_captures"))
+
+
+def discover_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Column sets that could be the primary key of each extracted table."""
+    return keys.discover_keys(read_table(spark, tables, "table_extracts"))
