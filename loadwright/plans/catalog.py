@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.operators import catalog as ops
-from loadwright.operators import drift, keys
+from loadwright.operators import drift, keys, references
 from loadwright.sources import load_catalog, read_table
 
+SALES_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
+
 # Column inventory in DuckDB, shared by the test statements below.
 _INVENTORY = """inv AS (
     SELECT c.server_name AS ServerName, c.database_id AS DatabaseId, d.name AS DbName, s.name AS SchemaName,
@@ -265,3 +267,8 @@ def schema_drift(spark: SparkSession, tables: str) -> DataFrame:
 def discover_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Column sets that could be the primary key of each extracted table."""
     return keys.discover_keys(read_table(spark, tables, "table_extracts"))
+
+
+def discover_references(spark: SparkSession, tables: str) -> DataFrame:
+    """Which columns of the sales tables refer to a key of another."""
+    return references.discover_references({name: read_table(spark, tables, name) for name in SALES_TABLES})
