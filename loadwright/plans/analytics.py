@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadwright.operators import diagnosis
+from loadwright.operators import change_points, diagnosis
 from loadwright.operators import messages as msg
 from loadwright.operators import run_analytics as ra
 from loadwright.plans.clock import log_clock
@@ -322,3 +322,8 @@ def step_profile(spark: SparkSession, tables: str) -> DataFrame:
 def failure_triage(spark: SparkSession, tables: str) -> DataFrame:
     """The error behind every failed run, and whether it is new, recurring or shared."""
     return diagnosis.failure_triage(_runs(spark, tables), _messages(spark, tables))
+
+
+def package_change_points(spark: SparkSession, tables: str) -> DataFrame:
+    """The runs from which packages began to take longer or shorter, or to fail more or less often."""
+    return change_points.package_change_points(_runs(spark, tables))
