@@ -19,17 +19,26 @@ from itertools import groupby
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.llm.words import ids_of_lists, runs_of_texts
+
 SPACE = "▁"
 NEVER = float("-inf")
 #: Entries kept in the tables of encoded words and of compatible pairs, which drop entries when full.
-#: Together they take up to some 300 MB in each worker.
-KEPT_WORDS, KEPT_PAIRS = 400_000, 2_000_000
+#: Together they take up to some 400 MB in each worker.
+KEPT_WORDS, KEPT_PAIRS = 1_000_000, 2_000_000
 #: Independent parts of a text: no vocabulary entry holds a space mark after another character or a line break.
 PART = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+#: A character that no text should hold; texts that do are encoded one by one.
+CUT = "\uffff"
+#: Texts encoded at once, in bytes.
+BATCH_BYTES = 1 << 23
+#: Runs of spaces from this length on are left to the library: many merges score the same there, and their order counts.
+LONG_RUN = 64
 
 
 class PartTable(dict):
@@ -53,7 +62,7 @@ class PieceModel:
     """Encoder and decoder for a SentencePiece BPE model with byte fallback and unchanged input text."""
 
     def __init__(self, model: bytes):
-        source = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.library = source = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(source.get_piece_size())
         self.pieces = [source.id_to_piece(i) for i in ids]
         self.score = {p: source.get_score(i) for i, p in enumerate(self.pieces) if not (source.is_byte(i) or source.is_control(i) or source.is_unknown(i) or source.is_unused(i))}
@@ -129,6 +138,8 @@ class PieceModel:
 
     def encode_part(self, part: str) -> list[int]:
         """Ids of one independent part."""
+        if part.startswith(SPACE * LONG_RUN):
+            return self.library.encode(part[1:])
         if part.startswith(SPACE * 2):  # runs of spaces have equal scores, so their merges depend on the order
             return [i for p in self.merged(part) for i in ([self.ids[p]] if p in self.ids else self._character(p))]
         last = [-1] * (len(part) + 1)  # -1: the prefix ends in a character that the vocabulary lacks
@@ -160,6 +171,14 @@ class PieceModel:
         parts = PART.findall(SPACE + text.replace(" ", SPACE)) if text else ()
         return np.frombuffer(b"".join(map(self.words.__getitem__, parts)), np.int32)
 
+    def encode_all(self, texts: pa.StringArray) -> pa.ListArray:
+        """The ids of every text, with each different part of the texts looked up once."""
+        if pc.any(pc.match_substring(texts, CUT)).as_py():
+            return pa.array([self.encode(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
+        marked = pc.replace_substring(texts.fill_null(""), " ", SPACE)
+        marked = pc.if_else(pc.equal(marked, ""), "", pc.binary_join_element_wise(SPACE, marked, ""))
+        return ids_of_lists(pc.split_pattern(pc.replace_substring_regex(marked, f"({PART.pattern})", rf"\1{CUT}"), CUT), lambda part: self.words[part] if part else b"")
+
     def decode(self, ids) -> str:
         """The text of a sequence of ids; a byte that isn't part of a character becomes U+FFFD."""
         ids = list(ids)
@@ -192,8 +211,8 @@ def piece_ids(spark: SparkSession, text: Column | str, model_file: str) -> Colum
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         tokens = load_model(model.value)
-        ids = [np.empty(0, np.int32), *(tokens.encode(text.as_py()) for text in texts)]
-        return pa.ListArray.from_arrays(np.cumsum([len(i) for i in ids], dtype=np.int32), np.concatenate(ids))
+        found = [tokens.encode_all(texts.slice(start, end - start)) for start, end in runs_of_texts(texts, BATCH_BYTES)]
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *found])
 
     return encode(text)
 

@@ -15,12 +15,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
+from loadwright.llm.words import runs_of_texts
+
 #: Every how many ones of the high bits a place is noted.
 SELECT_STEP = 64
 #: A block holds about as many bytes of text, or one longer text.
@@ -90,9 +91,7 @@ def write_tokens(docs: DataFrame, path: str, encoder: Callable[[], Callable[[pa.
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, before = encoder(), TaskContext.get().partitionId(), 0
         for batch in batches:
-            reached = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // BLOCK_BYTES
-            bounds = [0, *(np.flatnonzero(np.diff(reached)) + 1).tolist(), len(batch)]
-            for start, end in zip(bounds, bounds[1:]):
+            for start, end in runs_of_texts(batch["text"], BLOCK_BYTES):
                 found = encode(batch["text"].slice(start, end - start))
                 ids = np.insert(found.values.to_numpy(), found.offsets.to_numpy()[1:], end_id)
                 ends = EliasFano.encode(found.offsets.to_numpy()[1:] + np.arange(1, len(found) + 1))

@@ -14,12 +14,11 @@ from array import array
 from functools import lru_cache
 from string import punctuation
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from loadwright.llm.words import TokenTable
+from loadwright.llm.words import TokenTable, ids_of_lists
 
 
 #: Letters below this one are single characters in every normal form, and UTF-8 gives them one or two bytes.
@@ -65,15 +64,7 @@ class WordEncoder:
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of every text; none for NULL or an empty one. Each different word of the texts is looked up once."""
         words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
-        coded = words.flatten().dictionary_encode()
-        found = [*map(self.word, coded.dictionary.to_numpy(zero_copy_only=False))]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        word = coded.indices.to_numpy()
-        ends = np.concatenate([[0], np.cumsum(sizes[word])])
-        shift = (np.cumsum(sizes) - sizes)[word] - ends[:-1]
-        ids = np.frombuffer(b"".join(found), np.uint32)[np.repeat(shift, sizes[word]) + np.arange(ends[-1])]
-        bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
-        return pa.ListArray.from_arrays(ends[bounds].astype(np.int32), ids)
+        return ids_of_lists(words, self.word)
 
 
 @lru_cache(maxsize=2)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from string import punctuation
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 #: Punctuation taken off the ends of words.
 EDGES = punctuation + "¡¿«»‹›“”„‘’‚…–—·•。，、；：！？「」（）"
 
@@ -30,3 +34,23 @@ class TokenTable(dict):
             self.clear()
         value = self[token] = self.make(token)
         return value
+
+
+def runs_of_texts(texts: pa.StringArray, size: int) -> Iterator[tuple[int, int]]:
+    """Start and end of runs of texts that hold about ``size`` bytes each, or one longer text."""
+    reached = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // size
+    bounds = [0, *(np.flatnonzero(np.diff(reached)) + 1).tolist(), len(texts)] if len(texts) else [0]
+    return zip(bounds, bounds[1:])
+
+
+def ids_of_lists(words: pa.ListArray, ids: Callable[[str], bytes]) -> pa.ListArray:
+    """For each list of words, the ids of all its words in a row; ``ids`` gives 32-bit numbers and is asked once for each different word."""
+    coded = words.flatten().dictionary_encode()
+    found = [*map(ids, coded.dictionary.to_numpy(zero_copy_only=False))]
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    word = coded.indices.to_numpy()
+    ends = np.concatenate([[0], np.cumsum(sizes[word])])
+    shift = (np.cumsum(sizes) - sizes)[word] - ends[:-1]
+    joined = np.frombuffer(b"".join(found), np.int32)[np.repeat(shift, sizes[word]) + np.arange(ends[-1])]
+    bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
+    return pa.ListArray.from_arrays(ends[bounds].astype(np.int32), joined)

@@ -1,6 +1,8 @@
 import os
 import random
+import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
@@ -34,6 +36,23 @@ def test_ids_and_text_equal_the_library(library, model, sf001):
         assert model.decode(ids) == library.decode(ids), text
 
 
+def test_many_texts_at_once_equal_one_by_one(library, model, sf001):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("ab  ▁\n.é中🙂\x00\x1f", k=rng.randint(0, 30))) for _ in range(3000)]
+    texts += pq.read_table(f"{sf001}/documents.parquet", columns=["text"])["text"].to_pylist()[:200]
+    want = [library.encode(text or "") for text in texts]
+    assert model.encode_all(pa.array(texts)).to_pylist() == want
+    assert model.encode_all(pa.array(["x", None, *texts[:50], "a\uffff b"]).slice(1)).to_pylist() == [[], *want[:50], library.encode("a\uffff b")]
+    assert model.encode_all(pa.array([], pa.string())).to_pylist() == []
+
+
+def test_a_million_spaces_take_no_time(library, model):
+    for text in (" " * 10**6, "a" + " " * 10**6 + "word  b", "\n" + " " * 65, " " * 63, " " * 64 + "\n"):
+        start = time.perf_counter()
+        assert model.encode_all(pa.array([text])).to_pylist() == [library.encode(text)]
+        assert time.perf_counter() - start < 2
+
+
 def test_pairs_fit_if_merging_both_leaves_them(model):
     rng, ids = random.Random(3), list(model.ids.values())
     for _ in range(20_000):
