@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.graph import connected_components
 from loadwright.llm.simhash import BATCH_ROWS, bucket_components, split_buckets
-from loadwright.llm.tables import broadcast_if_short
+from loadwright.llm.tables import broadcast_if_short, stored
 from loadwright.llm.words import EDGES, words
 from loadwright.session import cut_lineage
 
@@ -226,8 +226,8 @@ def drop_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     prints = F.arrow_udf(_prints, "array<struct<line:int,key:long,print:long,bands:array<int>>>")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = cut_lineage(texts.select("id", F.explode(prints("text")).alias("l")).select("id", "l.*"))
-    classes = cut_lineage(lines.groupBy("key", "print").agg(F.min(F.struct("id", "line")).alias("first"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("n")))
+    lines = stored(texts.select("id", F.explode(prints("text")).alias("l")).select("id", "l.*"))
+    classes = stored(lines.groupBy("key", "print").agg(F.min(F.struct("id", "line")).alias("first"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("n")))
     groups = connected_components(similar_lines(texts, classes, similarity)).withColumnRenamed("node", "key")
     linked = classes.join(groups, "key", "left")
     several = linked.where(F.col("component").isNull() & (F.col("n") > 1)).select("key", "print", F.col("first").alias("kept"))
@@ -235,11 +235,12 @@ def drop_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     kept = near.groupBy("component").agg(F.min("first").alias("kept"))
     several = several.unionByName(near.join(kept, "component").select("key", "print", "kept"))
     gone = lines.join(several, ["key", "print"]).where(~F.struct("id", "line").eqNullSafe(F.col("kept")))
-    removed = gone.groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_gone"))
-    joined = docs.drop("removed_lines").join(removed, F.col(id_col).eqNullSafe(F.col("_id")), "left")
-    changed = F.col("_gone").isNotNull()
-    cut = F.arrow_udf(_drop_lines, "string")(F.when(changed, F.col(text_col)), "_gone")
-    return (
-        joined.withColumn("_cut", cut).withColumn(text_col, F.when(changed, F.col("_cut")).otherwise(F.col(text_col)))
-        .withColumn("removed_lines", F.coalesce(F.size("_gone"), F.lit(0)).cast("long")).drop("_id", "_gone", "_cut")
+    removed = gone.groupBy("id").agg(F.collect_set("line").alias("gone"))
+    row = F.col("row")  # the columns of docs stay apart, whatever their names
+    joined = docs.drop("removed_lines").select(F.struct("*").alias("row")).join(removed, row.getField(id_col).eqNullSafe(F.col("id")), "left")
+    changed, text = F.col("gone").isNotNull(), row.getField(text_col)
+    joined = joined.withColumn("cut", F.arrow_udf(_drop_lines, "string")(F.when(changed, text), "gone"))
+    return joined.select(
+        *[F.when(changed, F.col("cut")).otherwise(text).alias(c) if c == text_col else row.getField(c).alias(c) for c in docs.columns if c != "removed_lines"],
+        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("removed_lines"),
     )

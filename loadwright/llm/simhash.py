@@ -198,21 +198,38 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with a repeated id each keep their own fingerprint.
     """
     prints = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle_words).alias("print")))
+    classes = _linked_prints(prints, radius)
+    return prints.join(classes, "print").select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id")
+
+
+def _linked_prints(prints: DataFrame, radius: int) -> DataFrame:
+    """Each ``print`` with its ``component``, named by a fingerprint, and ``component_id``, the smallest id there."""
     nodes = prints.groupBy("print").agg(F.min("id").alias("first_id"))
     keyed = nodes.select("print", F.explode(block_keys(F.col("print"), radius)).alias("bucket"))
     rows = split_buckets(keyed, "bucket", "print", BUCKET_ROWS).select("bucket", "print")
     links = rows.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_link(radius), "a long, b long")
     members = nodes.join(connected_components(links).withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = members.join(smallest, "component").select("print", "component_id")
-    return prints.join(classes, "print").select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id")
+    return members.join(smallest, "component").select("print", "component", "component_id")
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", radius: int = 4, shingle_words: int = 4) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each linked group, the document with the smallest id stays.
+    """The rows of ``docs`` without near duplicates: one row of each linked group stays.
 
-    Rows without an id can't be told apart and all stay.
+    It is the one with the smallest id; rows without an id come last. Rows are
+    told apart by id and text, so of several texts under one id each is judged
+    on its own, and of equal rows one stays.
     """
-    linked = near_duplicates(docs, id_col, text_col, radius, shingle_words)
-    gone = linked.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(broadcast_if_short(gone), id_col, "left_anti")
+    prints = cut_lineage(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), fingerprint(text_col, shingle_words).alias("print")))
+    row = F.struct(F.col("id").isNull().alias("nameless"), "id", "text_hash")
+    rows = prints.join(_linked_prints(prints, radius), "print").groupBy("component", row.alias("row")).agg(F.count(F.lit(1)).alias("copies"))
+    best = rows.groupBy("component").agg(F.min("row").alias("best"))
+    judged = cut_lineage(rows.join(best, "component").where((F.col("row") != F.col("best")) | (F.col("copies") > 1)).select("row.*", (F.col("row") == F.col("best")).alias("stays")))
+
+    def matching(some: DataFrame, how: str) -> DataFrame:
+        some = broadcast_if_short(some.select("id", "text_hash"))
+        return docs.join(some, docs[id_col].eqNullSafe(some["id"]) & (F.xxhash64(docs[text_col]) == some["text_hash"]), how)
+
+    repeated = judged.where("stays")
+    kept = matching(judged, "left_anti")
+    return kept if repeated.isEmpty() else kept.unionAll(matching(repeated, "left_semi").dropDuplicates([id_col, text_col]))

@@ -49,9 +49,9 @@ def test_one_occurrence_of_each_line_stays(spark, monkeypatch):
     near = [" ".join(x + "s" if i == len(p) % 20 else x for i, x in enumerate(p.split())) for p in pool]
     rows = [(i, "\n".join(rng.choices([*pool, *near, "}", "", "End", *(p.upper() + "!" for p in pool)], k=rng.randint(1, 9)))) for i in range(50)]
     rows += [(90, None), (91, ""), (92, "\n\n"), (93, "Same line here\nsame  line, here.\nother one")]
-    df = spark.createDataFrame([(i, t, 5, "x") for i, t in rows], "doc_id long, text string, removed_lines int, key string")
+    df = spark.createDataFrame([(i, t, 5, "x", 1, 2, 3, 4) for i, t in rows], "doc_id long, text string, removed_lines int, key string, _id int, gone int, id int, row int")
     out = lines.drop_duplicate_lines(df)
-    assert out.columns == ["doc_id", "text", "key", "removed_lines"]
+    assert out.columns == ["doc_id", "text", "key", "_id", "gone", "id", "row", "removed_lines"]
     got = {r.doc_id: r.text for r in out.collect()}
     assert got == expected(rows)
     assert sum(a != b for a, b in zip(pool, near)) and any(got[i] != t for i, t in rows)

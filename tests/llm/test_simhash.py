@@ -74,6 +74,18 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert simhash.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_even_if_ids_repeat(spark):
+    long = " ".join(f"w{i}" for i in range(300))
+    rows = [
+        (5, long), (9, long + " more"), (9, "a text of its own under a shared id"), (7, "twice the same row here"), (7, "twice the same row here"),
+        (None, long), (None, "a text without any id at all"), (3, None), (4, ""), (8, "unique words stay in the corpus"),
+    ]
+    df = spark.createDataFrame([(i, t, 1, 2) for i, t in rows], "doc_id long, text string, id int, print int")
+    found = sorted(((r.doc_id, r.text) for r in simhash.one_of_each(df).collect()), key=str)
+    assert found == sorted([rows[0], rows[2], rows[3], rows[6], rows[7], rows[9]], key=str)
+    assert simhash.one_of_each(df.limit(0)).collect() == []
+
+
 def test_components_of_chains_stars_and_odd_edges(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, 100 + i) for i in range(1, 80)] + [(7, 7), (None, 3), (300, 200), (200, 300)]
     got = {r.node: r.component for r in graph.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
