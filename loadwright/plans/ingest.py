@@ -35,6 +35,11 @@ JOIN executions e ON e.execution_id = m.operation_id AND e.status = 4
 """
 
 
+def _arrivals(tables: str, name: str) -> str:
+    """A pattern for the log ``name``, one Parquet file or a folder of them; Spark streams a single file only by a pattern."""
+    return f"{tables.rstrip('/')}/{{{name}}}.parquet"
+
+
 def ingest_event_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest the message-log file into a new message table."""
     return ingest.ingest_event_messages(spark, [f"{tables.rstrip('/')}/event_messages.parquet"], new_warehouse(spark))
@@ -55,8 +60,7 @@ def stream_error_counts(spark: SparkSession, tables: str) -> DataFrame:
 def stream_error_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Alerts for error messages of failed runs, from streams over both log files."""
     return stream_messages.stream_error_alerts(
-        spark, tables, tables, fresh_folder(spark, "alerts"), fresh_folder(spark, "checkpoint"),
-        runs_glob="executions.parquet", messages_glob="event_messages.parquet",
+        spark, _arrivals(tables, "executions"), _arrivals(tables, "event_messages"), fresh_folder(spark, "alerts"), fresh_folder(spark, "checkpoint"),
     )
 
 

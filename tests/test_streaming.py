@@ -27,6 +27,16 @@ def test_job_matches_sql(spark, request, folder, job, sql):
     assert_matches(job(spark, tables), tables, sql)
 
 
+LOG_STREAMS = [(job, sql) for job, sql in CASES if job in (jobs.stream_error_alerts,)]
+
+
+@pytest.mark.parametrize("job,sql", LOG_STREAMS, ids=[c[0].__name__ for c in LOG_STREAMS])
+def test_stream_reads_logs_of_several_files(spark, sf0001, tmp_path, job, sql):
+    for log in ("executions", "event_messages"):
+        spark.read.parquet(f"{sf0001}/{log}.parquet").repartition(3).write.parquet(f"{tmp_path}/{log}.parquet")
+    assert_matches(job(spark, str(tmp_path)), sf0001, sql)
+
+
 @pytest.fixture()
 def wh(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "wh"), database_prefix=f"s{uuid.uuid4().hex[:6]}_")
