@@ -52,9 +52,7 @@ def ingest_executions(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_error_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly error and warning counts, maintained by a stream over the message-log file."""
-    return stream_messages.stream_error_counts(
-        spark, tables, new_warehouse(spark), fresh_folder(spark, "checkpoint"), file_glob="event_messages.parquet"
-    )
+    return stream_messages.stream_error_counts(spark, _arrivals(tables, "event_messages"), new_warehouse(spark), fresh_folder(spark, "checkpoint"))
 
 
 def stream_error_alerts(spark: SparkSession, tables: str) -> DataFrame:
