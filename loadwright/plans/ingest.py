@@ -64,6 +64,4 @@ def stream_error_alerts(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_run_status(spark: SparkSession, tables: str) -> DataFrame:
     """The master package status report, maintained by a stream over the run-log file."""
-    return stream_status.stream_run_status(
-        spark, tables, new_warehouse(spark), fresh_folder(spark, "checkpoint"), file_glob="executions.parquet"
-    )
+    return stream_status.stream_run_status(spark, _arrivals(tables, "executions"), new_warehouse(spark), fresh_folder(spark, "checkpoint"))

@@ -27,7 +27,7 @@ def test_job_matches_sql(spark, request, folder, job, sql):
     assert_matches(job(spark, tables), tables, sql)
 
 
-LOG_STREAMS = [(job, sql) for job, sql in CASES if job in (jobs.stream_error_alerts, jobs.stream_error_counts,)]
+LOG_STREAMS = [(job, sql) for job, sql in CASES if job in (jobs.stream_error_alerts, jobs.stream_error_counts, jobs.stream_run_status,)]
 
 
 @pytest.mark.parametrize("job,sql", LOG_STREAMS, ids=[c[0].__name__ for c in LOG_STREAMS])
