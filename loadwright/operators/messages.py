@@ -20,6 +20,8 @@ from loadwright.operators.run_analytics import package_names
 from loadwright.operators.runs import PACKAGE_COLUMNS, PACKAGE_KEY, with_package_key
 
 FAILURE_EVENTS = ("onerror", "ontaskfailed")
+#: Operations with more messages are dealt out to several tasks where messages meet their runs.
+BUSY_MESSAGES = 100_000
 
 
 def unique_messages(messages: DataFrame, *columns: str, unique: bool = False) -> DataFrame:
@@ -137,15 +139,18 @@ def messages_outside_run(runs: DataFrame, messages: DataFrame, unique: bool = Fa
     with at least one such message: ``execution_id, package_name,
     before_start, after_end, first_message_time, last_message_time``.
 
-    Each run is repeated ``splits`` times for the join, so that the messages of a
-    busy operation are dealt out to as many tasks.
+    The run of an operation with over :data:`BUSY_MESSAGES` messages is repeated
+    ``splits`` times for the join, so that they are dealt out to as many tasks.
     """
-    timed = runs.where(F.col("start_time").isNotNull()).select(
-        F.col("execution_id").alias("operation_id"), "package_name", "start_time", "end_time",
-        F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("split"),
-    )
-    split = F.pmod(F.xxhash64("event_message_id"), F.lit(splits)).cast("int")
-    joined = unique_messages(messages, "operation_id", "message_time", unique=unique).withColumn("split", split).join(timed, ["operation_id", "split"])
+    busy = messages.groupBy("operation_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BUSY_MESSAGES)
+    busy = F.broadcast(busy.select("operation_id", F.lit(splits).alias("splits")))
+    timed = runs.where(F.col("start_time").isNotNull()).select(F.col("execution_id").alias("operation_id"), "package_name", "start_time", "end_time")
+    last = F.coalesce("splits", F.lit(1)) - 1
+    timed = timed.join(busy, "operation_id", "left").withColumn("split", F.explode(F.sequence(F.lit(0), last))).drop("splits")
+    logged = unique_messages(messages, "operation_id", "message_time", unique=unique).join(busy, "operation_id", "left")
+    logged = logged.withColumn("split", F.pmod(F.xxhash64("event_message_id"), last + 1).cast("int")).drop("splits")
+    # Merged, never broadcast: Spark's estimate of the runs' size is that of their compressed file.
+    joined = logged.join(timed.hint("merge"), ["operation_id", "split"])
     early = F.col("message_time") < F.col("start_time")
     late = F.col("end_time").isNotNull() & (F.col("message_time") > F.col("end_time"))
     return (

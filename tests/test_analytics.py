@@ -81,3 +81,19 @@ def test_reports_over_ingested_messages_skip_deduplication(spark, sf001, tmp_pat
     assert "Deduplicate" not in plan.getvalue()
     assert sorted(rows_of(fast)) == sorted(rows_of(msg.messages_per_run(runs, raw)))
     assert rows_of(msg.top_error_messages(clean, unique=True)) == rows_of(msg.top_error_messages(raw))
+
+
+def test_repeated_runs_are_never_broadcast(spark, sf0001, monkeypatch):
+    import contextlib
+    import io
+
+    from loadwright.operators import messages as msg
+
+    monkeypatch.setattr(msg, "BUSY_MESSAGES", 5)
+    out = jobs.messages_outside_run(spark, sf0001)
+    assert_matches(out, sf0001, jobs.MESSAGES_OUTSIDE_RUN_SQL)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        out.explain()
+    joins = [line for line in plan.getvalue().splitlines() if "Join [" in line and "split#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
