@@ -12,7 +12,9 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from loadwright.sources.catalog import Catalog
 SLOT = "<*>"
 #: Larger buckets of column-name sets are compared in parts.
 BUCKET_SETS = 1000
+#: Min-hashes of a name set, and how many of them two sets must share to meet.
+HASHES, BAND_ROWS = 256, 8
 
 
 def message_tokens(col: Column | str) -> Column:
@@ -203,6 +207,36 @@ def _joining_links(similarity: float):
     return links
 
 
+def _bands(hashes: int, band_rows: int):
+    """For arrays of name hashes: one bucket for each band of ``band_rows`` of the ``hashes`` min-hashes."""
+    salts, factors = np.random.default_rng(7).integers(0, 1 << 63, (2, hashes), np.uint64) * np.uint64(2) + np.uint64(1)
+    salts[0], factors[0] = 0, 1  # the names' own hashes are the first
+
+    @F.arrow_udf("array<long>")
+    def of(names: pa.Array) -> pa.Array:
+        values, ends = names.flatten().to_numpy().view(np.uint64), np.cumsum(names.value_lengths().to_numpy())
+        if not len(names):
+            return pa.array([], pa.list_(pa.int64()))
+        starts, buckets = np.concatenate([[0], ends[:-1]]), []
+        for first in range(0, hashes - band_rows + 1, band_rows):
+            bucket = np.full(len(names), first, np.uint64)
+            for salt, factor in zip(salts[first:first + band_rows], factors[first:first + band_rows]):
+                least = np.minimum.reduceat(((values ^ salt) * factor).view(np.int64), starts)
+                bucket = (bucket ^ least.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+                bucket ^= bucket >> np.uint64(29)
+            buckets.append(bucket.view(np.int64))
+        flat = np.stack(buckets, axis=1)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1) * flat.shape[1], pa.int32()), pa.array(flat.ravel()))
+
+    return of
+
+
+def band_buckets(tables: DataFrame, hashes: int = HASHES, band_rows: int = BAND_ROWS) -> DataFrame:
+    """``(tid, bucket)``: the buckets in which each table's ``names`` meet similar ones."""
+    hashed = F.transform("names", lambda name: F.xxhash64(F.lit(0), name))
+    return tables.select("tid", F.explode(_bands(hashes, band_rows)(hashed)).alias("bucket"))
+
+
 def _similar_links(tables: DataFrame, similarity: float, hashes: int, band_rows: int) -> DataFrame:
     """Links ``(tid, root)`` that connect tables whose column-name sets are at least ``similarity`` alike.
 
@@ -213,11 +247,9 @@ def _similar_links(tables: DataFrame, similarity: float, hashes: int, band_rows:
     only links that join groups are kept, never all pairs. Name sets should be
     distinct.
     """
-    names = tables.select("tid", F.explode("names").alias("name"))
-    sig = names.groupBy("tid").agg(*[F.min(F.xxhash64(F.lit(i), "name")).alias(f"h{i}") for i in range(hashes)])
-    bands = sig.select("tid", F.explode(F.array(*[
-        F.xxhash64(F.lit(b), *[F.col(f"h{b * band_rows + j}") for j in range(band_rows)]) for b in range(hashes // band_rows)
-    ])).alias("bucket"))
+    # A set is at most as like another as it is to itself with one name more, so small sets are like no other.
+    able = tables.where((F.size("names") + 1) * similarity <= F.size("names"))
+    bands = cut_lineage(band_buckets(able, hashes, band_rows))
     shared = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     parts = F.when(F.col("n") <= BUCKET_SETS, 1).otherwise(F.ceil(F.col("n") / (BUCKET_SETS / 2))).cast("int")
     part = F.pmod(F.xxhash64(F.lit(7), "tid"), parts).cast("int")
@@ -247,7 +279,7 @@ def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def catalog_column_clustering(
-    catalog: Catalog, similarity: float = 0.8, hashes: int = 24, band_rows: int = 3
+    catalog: Catalog, similarity: float = 0.8, hashes: int = HASHES, band_rows: int = BAND_ROWS
 ) -> DataFrame:
     """Group similar tables across databases by their column names and types.
 
@@ -258,7 +290,8 @@ def catalog_column_clustering(
     ``copy_group`` tables whose names and types all agree; a cluster with
     several copy groups holds drifted replicas. Pairs are found by MinHash: with
     the default bands, about 0.3% of the pairs that are just 0.8 alike don't
-    meet, and fewer of those more alike. Each table's columns are
+    meet, and fewer of those more alike; of the pairs that are 0.4 alike, 2% do.
+    Each table's columns are
     gathered into one array, bounded by the table's width.
 
     One row per catalog object with at least one column.

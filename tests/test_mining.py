@@ -103,3 +103,13 @@ def test_all_tables_of_a_bucket_are_compared(spark, monkeypatch):
         monkeypatch.setattr(mining, "BUCKET_SETS", most)
         comps = mining._components(tables, mining._similar_links(tables, 0.8, 1, 1))
         assert {r.tid: r.component for r in comps.collect()} == {1: 1, 2: 2, 3: 2, 4: 2, 5: 5}
+
+
+def test_only_similar_tables_share_buckets(spark):
+    # Made-up pairs of column lists: with 16 of 20 columns in common they should be compared, with 8 of 20 hardly ever.
+    for common, least, most in ((16, 0.98, 1.0), (8, 0.0, 0.06)):
+        rows = [(pair, [f"{pair}_{c}" for c in [*range(common), *range(start, start + (20 - common) // 2)]]) for pair in range(1000) for start in (100, 200)]
+        names = spark.createDataFrame(rows, "pair int, names array<string>")
+        tables = names.select("pair", F.xxhash64("names").alias("tid"), "names")
+        met = mining.band_buckets(tables).join(tables.select("tid", "pair"), "tid").groupBy("pair", "bucket").count().where("count > 1")
+        assert least <= met.select("pair").distinct().count() / 1000 <= most
