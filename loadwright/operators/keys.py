@@ -9,6 +9,8 @@ When none fails any more, the sets left are exactly the minimal keys.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -55,6 +57,20 @@ def _covers(kept: dict[frozenset, None], columns: frozenset) -> bool:
     return columns in kept or any(_covers(kept, columns - {c}) for c in columns if len(columns) > 1)
 
 
+def value_groups(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each group of rows with equal values in the columns ``key`` of a ``set``: how many, and the least and greatest row hash.
+
+    Values meet by 128 bits of hashes, so that a task holds only a few numbers for
+    each row and set. They are shuffled as they are: values that many rows share
+    are rare, since a table's first rows rule out most sets that have them.
+    """
+    values = F.transform("key", lambda c: F.get("fields", c))
+    hashed = rows.join(sets, TABLE).select("set", F.xxhash64(values).alias("values"), F.xxhash64(F.lit(1), values).alias("more"), F.xxhash64("fields").alias("row"))
+    return hashed.repartition("set", "values", "more").groupBy("set", "values", "more").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("row").alias("one"), F.max("row").alias("other"),
+    )
+
+
 def discover_keys(extracts: DataFrame, max_columns: int = 3) -> DataFrame:
     """The minimal keys of every table of ``extracts`` (``server_name, database_id, object_id, fields``).
 
@@ -75,18 +91,17 @@ def discover_keys(extracts: DataFrame, max_columns: int = 3) -> DataFrame:
     filled = rows.select(*TABLE, F.posexplode("fields").alias("column", "value")).groupBy(*TABLE, "column").agg(F.count_if(F.col("value").isNull()).alias("nulls"))
     usable = filled.groupBy(*TABLE).agg(F.array_sort(F.collect_list(F.when(F.col("nulls") == 0, F.col("column")))).alias("usable"))
 
-    def compare(tables: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for table in tables.itertuples(index=False):
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for table in (table for batch in batches for table in batch.itertuples(index=False)):
             columns = [pd.factorize(np.array([row[c] for row in table.rows], object))[0] for c in table.usable]
             values = np.array(columns).T.reshape(len(table.rows), len(table.usable))
             a, b = np.triu_indices(len(values), 1)
             pairs = np.unique(np.packbits(values[a] == values[b], axis=1), axis=0)
-            found += [(*table[:3], list(table.usable), pair.tobytes()) for pair in pairs] or [(*table[:3], list(table.usable), None)]
-        return pd.DataFrame(found, columns=[*TABLE, "usable", "agree"])
+            found = [(*table[:3], table.usable, pair.tobytes()) for pair in pairs] or [(*table[:3], table.usable, None)]
+            yield pd.DataFrame(found, columns=[*TABLE, "usable", "agree"])
 
     pairs_schema = f"{TABLE_SCHEMA}, usable array<int>, agree binary"
-    known = first.join(usable, TABLE).select(*TABLE, "rows", "usable").mapInPandas(lambda batches: map(compare, batches), pairs_schema)
+    known = first.join(usable, TABLE).select(*TABLE, "rows", "usable").mapInPandas(compared, pairs_schema)
     known.write.parquet(f"{folder}/pairs/round=0")
 
     def propose(pairs: pd.DataFrame) -> pd.DataFrame:
@@ -101,12 +116,10 @@ def discover_keys(extracts: DataFrame, max_columns: int = 3) -> DataFrame:
         known = spark.read.schema(pairs_schema).parquet(*[f"{folder}/pairs/round={r}" for r in range(attempt)])
         known.groupBy(*TABLE).applyInPandas(propose, f"{TABLE_SCHEMA}, key array<int>, usable array<int>").write.parquet(f"{folder}/sets/round={attempt}")
         sets = spark.read.parquet(f"{folder}/sets/round={attempt}")
-        values = F.transform("key", lambda c: F.get("fields", c))
+        numbered = sets.select(*TABLE, "key", F.xxhash64(*TABLE, "key").alias("set"))
+        groups = value_groups(rows, numbered)
         # The least and the greatest row of those with equal values differ, as rows are distinct.
-        groups = rows.withColumn("row", F.xxhash64("fields")).join(sets.select(*TABLE, "key"), TABLE).groupBy(*TABLE, "key", values.alias("values")).agg(
-            F.count(F.lit(1)).alias("rows"), F.min("row").alias("one"), F.max("row").alias("other"),
-        )
-        clash = groups.where(F.col("rows") > 1).groupBy(*TABLE, "key").agg(F.max(F.struct("rows", "one", "other")).alias("clash"))
+        clash = groups.where(F.col("rows") > 1).groupBy("set").agg(F.max(F.struct("rows", "one", "other")).alias("clash")).join(numbered, "set")
         clash = clash.select(*TABLE, "key", F.explode(F.array("clash.one", "clash.other")).alias("row"))
         both = rows.withColumn("row", F.xxhash64("fields")).join(clash, [*TABLE, "row"]).groupBy(*TABLE, "key").agg(F.min("fields").alias("a"), F.max("fields").alias("b"))
 

@@ -54,3 +54,14 @@ def test_job_equals_trying_every_column_set(spark, sf001):
     for r in jobs.discover_keys(spark, sf001).collect():
         found.setdefault(r.object_id, set()).add(r.key_columns)
     assert found == {t: plain_keys(rows) for t, rows in tables}
+
+
+def test_rows_with_equal_values_meet_as_numbers(spark):
+    from loadwright.operators.keys import value_groups
+
+    # Made-up extracts: in the second column, two of three rows are equal.
+    rows = spark.createDataFrame([("s", 1, 1, ["a", "x" * 1000]), ("s", 1, 1, ["b", "x" * 1000]), ("s", 1, 1, ["c", "y"])], "server_name string, database_id int, object_id long, fields array<string>")
+    sets = spark.createDataFrame([("s", 1, 1, [0], 7), ("s", 1, 1, [1], 8)], "server_name string, database_id int, object_id long, key array<int>, set long")
+    groups = value_groups(rows, sets)
+    assert {kind for _, kind in groups.dtypes} == {"bigint"}
+    assert sorted((r.set, r.rows, r.one == r.other) for r in groups.collect()) == [(7, 1, True), (7, 1, True), (7, 1, True), (8, 1, True), (8, 2, False)]
