@@ -74,3 +74,13 @@ def test_lines_with_a_few_changed_words_meet(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(t for p in pairs for t in p)], "doc_id long, text string")
     removed = {r.doc_id for r in lines.drop_duplicate_lines(df).where("removed_lines > 0").collect()}
     assert all(i % 2 for i in removed) and len(removed) >= 0.98 * len(pairs)
+
+
+def test_long_lines_take_few_bands_and_still_meet():
+    """Made-up lines; what is stored and shuffled for a line grows with its bands."""
+    rng = random.Random(8)
+    own = ["".join(rng.choices("abcdefghiklmnoprstu", k=6)) for _ in range(40)]
+    rows = [" ".join(own), " ".join([*own[:20], "other", *own[21:]]), " ".join(own[:10]), " ".join(own[:3])]
+    _, counts, bands = lines._min_hashes(rows)
+    assert counts.tolist() == [12, 12, 36, 24] and len(bands) == 84
+    assert set(bands[:12].tolist()) & set(bands[12:24].tolist())
