@@ -1,6 +1,8 @@
 import hashlib
 import math
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -55,6 +57,13 @@ def test_no_vectors_give_no_codes(spark):
     assert coded.collect() == []
 
 
+def test_bounds_are_read_in_a_process_that_wrote_none():
+    state = "pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(bytes([0, 0, 0, 0, 5, 0, 0, 0])), pa.py_buffer(bytes(5))])"
+    code = f"import pyarrow as pa; from loadwright.llm import vector_codes as v; print([b[0].near.tolist() for _, b in v.unpack({state}, 1)])"
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True)
+    assert done.stdout.strip() == "[[[0]]]", done.stderr
+
+
 def test_most_parts_are_settled_by_their_bounds():
     rng = np.random.default_rng(5)
     book = rng.integers(-500, 500, (64, 4)).astype(float)
