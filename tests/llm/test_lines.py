@@ -1,5 +1,7 @@
 import random
 
+import pandas as pd
+
 from loadwright.llm import lines
 from loadwright.llm.words import words
 
@@ -84,3 +86,27 @@ def test_long_lines_take_few_bands_and_still_meet():
     _, counts, bands = lines._min_hashes(rows)
     assert counts.tolist() == [12, 12, 36, 24] and len(bands) == 84
     assert set(bands[:12].tolist()) & set(bands[12:24].tolist())
+
+
+def test_lines_that_share_several_groups_are_compared_once(monkeypatch):
+    compared = []
+    monkeypatch.setattr(lines, "alike", lambda a, b, similarity: compared.append((a, b)) or a[0] == b[0])
+    rows = pd.DataFrame({
+        "bucket": [1, 1, 1, 2, 2, 3, 3], "key": [10, 11, 12, 10, 12, 20, 21], "print": [1, 2, 4, 1, 4, 8, 8], "text": ["a b", "a c", "b c", "a b", "b c", "c d", "c e"],
+    })
+    rows["groups"] = [pd.Series(g).to_numpy() if g else None for g in ([1, 2], [1], [1, 2], [1, 2], [1, 2], None, None)]
+    links = pd.concat(lines._verified(0.8)(iter([rows])))
+    assert sorted(compared) == [("a b", "a c"), ("a b", "b c"), ("a c", "b c"), ("c d", "c e")]
+    assert links.to_numpy().tolist() == [[11, 10], [21, 20]]
+
+
+def test_lines_with_words_put_in_or_left_out_are_settled_by_their_words(monkeypatch):
+    rng = random.Random(4)
+    for _ in range(300):
+        a = [rng.choice(["on", "the", "stone", "river", "old"]) for _ in range(rng.randint(1, 25))]
+        b = [w for w in a if rng.random() < 0.9] + a[:rng.randint(0, 2)]
+        a, b = " ".join(a), " ".join(b)
+        assert lines.replaced_letters(a, b, 1000) >= plain_distance(a, b), (a, b)
+    monkeypatch.delattr(lines, "edit_distance")
+    line = "the river ran past the old mill and on to the sea that lay far below the hills"
+    assert lines.alike(line, line.replace("old ", "").replace("sea", "wide sea"), 0.8)
