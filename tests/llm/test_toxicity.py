@@ -1,6 +1,7 @@
 import os
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from loadwright.llm import inverted, jobs, toxicity
@@ -43,3 +44,15 @@ def test_evidence_names_the_shared_terms(spark):
     score = toxicity.toxicity_scorer(docs, docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic")), least_deviation=3.0)
     new = spark.createDataFrame([("A GOBLIN, vile!",), ("dear talk",)], "text string").select(score("text").alias("s")).collect()
     assert new[0].s.score > 0.9 and {"vile", "goblin"} <= set(new[0].s.evidence) and new[1].s.score < 0.1
+
+
+def test_few_scores_are_remembered():
+    terms = [f"term{i}" for i in range(100)]
+    examples = toxicity.Examples([(terms, 1, 2, 7)], dict.fromkeys(terms, 1.0), 5)
+    scores = {examples.score(f"{a} {b}")[0] for a in terms for b in terms}
+    assert len(examples.known) <= 4_000 and all(0 < s < 1 for s in scores)
+
+
+def test_terms_of_many_texts_keep_their_order():
+    texts = [None, "", *[f"word{i} b a" for i in range(250)]]
+    assert toxicity.terms_of_texts(pa.array(texts, pa.string())).to_pylist() == [sorted(toxicity.text_terms(t)) for t in texts]
