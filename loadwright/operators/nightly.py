@@ -13,15 +13,17 @@ import datetime as dt
 import logging
 import re
 import zlib
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadwright.operators.catalog import AUDIT_COLUMNS, DB, primary_key_columns
+from loadwright.operators.clean import stamp_audit
 from loadwright.operators.contracts import CHARACTER_TYPES, PADDED_TYPES, WIDE_TYPES, ColumnSpec, TableSpec
-from loadwright.operators.loads import STAGE, Warehouse, publish_load, stage_load
-from loadwright.session import fresh_folder, remove_folder
+from loadwright.operators.loads import STAGE, Warehouse, load_version, publish_load
+from loadwright.session import cut_lineage, remove_folder
 from loadwright.sources.catalog import Catalog
 
 log = logging.getLogger(__name__)
@@ -32,7 +34,7 @@ REASONS = ("unknown table", "unknown type", "field count", "type", "null key", "
 #: Smallest and largest value of each whole-number type.
 WHOLE_NUMBERS = {"bigint": (-(2**63), 2**63 - 1), "int": (-(2**31), 2**31 - 1), "smallint": (-(2**15), 2**15 - 1), "tinyint": (0, 255)}
 DECIMALS = ("decimal", "numeric")
-ROWS_PER_FILE = 1_000_000
+TARGET = "Target"
 RESULT_SCHEMA = (
     "server_name string, database_id int, object_id bigint, source_name string, source_rows bigint, status string, "
     "reason string, detail string, target_rows bigint"
@@ -101,7 +103,8 @@ def check_extracts(extracts: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per extracted table: ``source_rows``, and the first ``fault`` with its place in :data:`REASONS`, or NULL.
 
     Rows are counted per key before they are counted per table, so the key of
-    most rows, or a table without a key, costs no more than any other.
+    most rows, or a table without a key, costs no more than any other. Rows are
+    dealt out by their values, so a table that holds most rows is checked by all tasks.
     """
 
     def fault(reason: str, detail: Column) -> Column:
@@ -114,7 +117,7 @@ def check_extracts(extracts: DataFrame, layouts: DataFrame) -> DataFrame:
         lambda text: text.isNotNull(),
     )
     key_columns = F.filter(F.zip_with(fields, columns, lambda v, c: F.struct(c["key_ordinal"].alias("ordinal"), _key_text(v, c).alias("value"), c["name"].alias("name"))), lambda k: k["ordinal"].isNotNull())
-    checked = extracts.join(layouts.select(*TABLE, "columns"), TABLE).select(
+    checked = extracts.repartition(F.xxhash64("fields")).join(F.broadcast(layouts.select(*TABLE, "columns")), TABLE).select(
         *TABLE, "columns", "fields", F.when(columns.isNotNull() & (F.size(fields) == F.size(columns)), F.sort_array(key_columns)).alias("key"),
     )
     empty = F.filter("key", lambda k: k["value"].isNull())
@@ -150,10 +153,91 @@ def table_spec(table: Row) -> TableSpec:
     )
 
 
-def _typed(rows: DataFrame, table: Row) -> DataFrame:
-    """An extract's fields as columns. Whole numbers lose decimals, which are zeros here."""
-    fields = [(F.get("fields", F.lit(i)), c) for i, c in enumerate(table.columns)]
-    return rows.select(*[(F.substring_index(v, ".", 1) if c.kind in WHOLE_NUMBERS else v).alias(c.name) for v, c in fields])
+def _in_order(number: Column) -> Column:
+    """A plain number as text that sorts by value."""
+    text = F.concat(F.lpad(_digits(number), 38, "0"), F.rpad(_places(number), 38, "0"))
+    return F.when(number.startswith("-"), F.concat(F.lit("0"), F.translate(text, "0123456789", "9876543210"))).otherwise(F.concat(F.lit("1"), text))
+
+
+def _slot(kind: str, place: int) -> str:
+    return re.sub("[^a-z0-9]+", "_", f"{kind} {place}")
+
+
+class TableLoad:
+    """A sound table on its way into the warehouse, with the ``number`` it has in this load.
+
+    Tables that are written together share their stored columns: the first
+    ``int`` column of each is stored as ``int_0``, the second as ``int_1``.
+    """
+
+    def __init__(self, number: int, row: Row):
+        self.number, self.row, self.spec = number, row, table_spec(row)
+        columns = self.spec.columns
+        for c in columns:
+            if c.kind in DECIMALS and not 0 <= c.scale <= c.precision <= 38:
+                raise ValueError(f"{c.name} can't have {c.precision} digits, {c.scale} of them decimals")
+        self.types = [c.spark_type().simpleString() for c in columns]
+        fields = [i for i, c in enumerate(row.columns) if c.name.lower() not in [a.lower() for a in AUDIT_COLUMNS]]
+        by_type = sorted(range(len(columns)), key=lambda i: self.types[i])
+        self.fields = [fields[i] for i in by_type]
+        self.pads = [columns[i].limit if columns[i].kind in PADDED_TYPES else None for i in by_type]
+        keyed = sorted((c.key_ordinal, by_type.index(i), c.kind in (*WHOLE_NUMBERS, *DECIMALS)) for i, c in enumerate(columns) if c.key_ordinal is not None)
+        self.key = [(place, number) for _, place, number in keyed]
+
+    def columns(self) -> list[tuple[str, str]]:
+        """Each stored column and its name in the table."""
+        slots = [_slot(kind, self.types[:i].count(kind)) for i, kind in enumerate(self.types)]
+        return [*zip(slots, self.spec.column_names), *((a, a) for a in AUDIT_COLUMNS)]
+
+
+def typed_rows(extracts: DataFrame, loads: list[TableLoad]) -> DataFrame:
+    """The rows of all ``loads`` as typed columns, with the number of their ``table``.
+
+    They lie in key order, dealt out evenly: a large table is cut into key
+    ranges, and small ones lie together.
+    """
+    most: dict[str, int] = {}
+    for load in loads:
+        most |= {kind: max(most.get(kind, 0), load.types.count(kind)) for kind in load.types}
+    kinds = sorted(most)
+    numbers = extracts.sparkSession.createDataFrame(
+        [
+            (*(load.row[c] for c in TABLE), load.number, load.fields, load.pads, load.key, [sum(t < kind for t in load.types) for kind in kinds] + [len(load.types)])
+            for load in loads
+        ],
+        "server_name string, database_id int, object_id bigint, table int, places array<int>, pads array<int>, keyed array<struct<place:int,number:boolean>>, starts array<int>",
+    )
+    values = F.zip_with("places", "pads", lambda i, pad: F.when(pad.isNull(), F.get("fields", i)).otherwise(F.rpad(F.get("fields", i), pad, F.lit(" "))))
+    key = F.transform("keyed", lambda k: F.when(k["number"], _in_order(F.get("values", k["place"]))).otherwise(F.get("values", k["place"])))
+    rows = extracts.join(F.broadcast(numbers), TABLE).select("table", "starts", "keyed", values.alias("values"))
+    rows = rows.select("table", "starts", "values", key.alias("key"), F.xxhash64("values").alias("spread"))
+    rows = rows.repartitionByRange("table", "key", "spread").sortWithinPartitions("table", "key")
+
+    columns = []
+    for i, kind in enumerate(kinds):
+        for k in range(most[kind]):
+            place = F.get("starts", F.lit(i)) + k
+            value = F.when(place < F.get("starts", F.lit(i + 1)), F.get("values", place))
+            whole = kind in ("smallint", "int", "bigint")  # their decimals are zeros here
+            columns.append((F.substring_index(value, ".", 1) if whole else value).cast(kind).alias(_slot(kind, k)))
+    return rows.select("table", *columns)
+
+
+def _copied_rows(wh: Warehouse, path: str, loads: list[TableLoad]) -> DataFrame:
+    """The stored rows of ``loads``, in their order."""
+    rows = wh.spark.read.parquet(path).where(F.col("table").isin([load.number for load in loads]))
+    order = ["table", "_file", "_row"]
+    placed = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_file", "_row")
+
+
+def _write_tables(rows: DataFrame, path: str, loads: list[TableLoad]) -> None:
+    """Write each table's rows to a folder of its own below ``path``, all in one job, and check that they arrived."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("table").parquet(path)
+    counts = dict(rows.sparkSession.read.schema(rows.schema).parquet(path).groupBy("table").count().collect())
+    short = [load.row.source_name for load in loads if counts.get(load.number) != load.row.source_rows]
+    if short:
+        raise RuntimeError(f"rows are missing from {', '.join(short)}")
 
 
 def nightly_load(catalog: Catalog, extracts: DataFrame, wh: Warehouse, load_time: dt.datetime, parallel_tables: int = 8) -> DataFrame:
@@ -163,37 +247,83 @@ def nightly_load(catalog: Catalog, extracts: DataFrame, wh: Warehouse, load_time
     replaces its stage, stamped with ``load_time``, and then its target, each all
     or nothing. Another is left as it was, and the reason is returned and logged.
     Copies that this ``wh`` wrote before and that no table shows any more are
-    deleted. After a stop, a rerun with the same ``load_time`` goes on where it
-    stopped. The plan needs memory on the driver for the tables' column lists only.
+    deleted. After a stop, a rerun with the same ``load_time`` loads the tables
+    whose targets aren't done.
+
+    All tables are written by the same few jobs; only their entries in the
+    catalog are made one by one. The plan needs memory on the driver for the
+    tables' column lists only.
     """
-    spark = wh.spark
-    tables = table_layouts(catalog, extracts.select(*TABLE).distinct())
+    version = load_version(load_time)
+    tables = cut_lineage(table_layouts(catalog, extracts.select(*TABLE).distinct()))
     outcome = tables.join(check_extracts(extracts, tables), TABLE).collect()
-    good = [(number, row) for number, row in enumerate(outcome) if row.fault is None]
     errors: dict[int, str] = {}
     loaded: dict[int, int] = {}
-    folder = fresh_folder(spark, "extracts")
 
-    def load(number: int, row: Row) -> None:
+    def each(do: Callable[[int], object], numbers: list[int]) -> list:
+        """What ``do`` gives for tables side by side, without those for which it fails."""
+
+        def attempt(number: int) -> object:
+            try:
+                return do(number)
+            except Exception as error:
+                errors[number] = f"{type(error).__name__}: {error}"
+
+        with ThreadPoolExecutor(parallel_tables) as pool:
+            return [found for found in pool.map(attempt, numbers) if found is not None]
+
+    def pending(number: int) -> TableLoad | None:
+        load = TableLoad(number, outcome[number])
+        if wh.current_version(load.spec.schema, load.spec.name) != version:
+            return load
+        loaded[number] = wh.row_count(load.spec.schema, load.spec.name)
+        return None
+
+    def written(rows: Callable[[list[TableLoad]], DataFrame], layer: str, loads: list[TableLoad]) -> list[tuple[str, list[TableLoad]]]:
+        """Folders with the tables in each. If tables can't be written together, halves are tried, so that one holds up no other."""
+        if not loads:
+            return []
+        path = wh.new_shared_path(layer, version)
         try:
-            spec, rows = table_spec(row), spark.read.schema("fields array<string>").parquet(f"{folder}/number={number}")
-            stage_load(_typed(rows, row), spec, wh, load_time)
-            stage = wh.read(STAGE, spec.stage_name)
-            loaded[number] = publish_load(stage, wh, spec.schema, spec.name, spec.key, version=wh.current_version(STAGE, spec.stage_name)).row_count
+            _write_tables(rows(loads), path, loads)
+            return [(path, loads)]
         except Exception as error:
-            errors[number] = f"{type(error).__name__}: {error}"
-
-    if good:
-        # Each table's rows go to a folder of their own once, in files of like size, instead of a scan of all extracts per table.
-        numbers = spark.createDataFrame(
-            [(*(row[c] for c in TABLE), number, -(-row.source_rows // ROWS_PER_FILE)) for number, row in good],
-            "server_name string, database_id int, object_id bigint, number int, files bigint",
-        )
-        dealt = extracts.join(F.broadcast(numbers), TABLE).select("fields", "number", F.pmod(F.xxhash64("fields"), "files").alias("file"))
-        dealt.repartition("number", "file").drop("file").write.partitionBy("number").parquet(folder)
-        with ThreadPoolExecutor(parallel_tables) as pool:
-            list(pool.map(lambda table: load(*table), good))
-        remove_folder(spark, folder)
+            remove_folder(wh.spark, path)
+            if len(loads) == 1:
+                errors[loads[0].number] = f"{type(error).__name__}: {error}"
+                return []
+            half = len(loads) // 2
+            return written(rows, layer, loads[:half]) + written(rows, layer, loads[half:])
+
+    def publish(path: str, loads: list[TableLoad], place: Callable[[TableSpec], tuple[str, str]]) -> list[TableLoad]:
+        """Show the tables' new rows, each table's in one catalog update."""
+        by_number = {load.number: load for load in loads}
+
+        def one(number: int) -> TableLoad:
+            load, folder = by_number[number], f"{path}/table={number}"
+            wh.written.append((*place(load.spec), folder))
+            wh.publish(*place(load.spec), folder, version, load.row.source_rows, load.columns())
+            return load
+
+        return each(one, list(by_number))
+
+    def reshaped(load: TableLoad) -> bool:
+        """Whether the target exists with other columns, which it keeps."""
+        target, stage = (load.spec.schema, load.spec.name), (STAGE, load.spec.stage_name)
+        return wh.exists(*target) and wh.read(*target).dtypes != wh.read(*stage).dtypes
+
+    def publish_reshaped(number: int) -> None:
+        spec = table_spec(outcome[number])
+        loaded[number] = publish_load(wh.read(STAGE, spec.stage_name), wh, spec.schema, spec.name, spec.key, version=version).row_count
+
+    good = [number for number, row in enumerate(outcome) if row.fault is None]
+    for path, loads in written(lambda some: stamp_audit(typed_rows(extracts, some), load_time), STAGE, each(pending, good)):
+        staged = {load.number: load for load in publish(path, loads, lambda spec: (STAGE, spec.stage_name))}
+        other = each(lambda number: number if reshaped(staged[number]) else None, list(staged))
+        alike = [load for number, load in staged.items() if number not in other and number not in errors]
+        for copy, copied in written(lambda some: _copied_rows(wh, path, some), TARGET, alike):
+            loaded |= {load.number: load.row.source_rows for load in publish(copy, copied, lambda spec: (spec.schema, spec.name))}
+        each(publish_reshaped, other)
     wh.drop_superseded()
 
     results = []
@@ -203,4 +333,4 @@ def nightly_load(catalog: Catalog, extracts: DataFrame, wh: Warehouse, load_time
         if reason:
             log.error("%s isn't loaded: %s, %s", row.source_name or tuple(row[c] for c in TABLE), reason, detail)
         results.append((*(row[c] for c in TABLE), row.source_name, row.source_rows, "failed" if reason else "loaded", reason, detail, loaded.get(number, 0)))
-    return spark.createDataFrame(results, RESULT_SCHEMA)
+    return wh.spark.createDataFrame(results, RESULT_SCHEMA)

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loadwright.operators import nightly
 from loadwright.operators.loads import Warehouse
@@ -142,3 +143,44 @@ def test_every_reason_and_what_is_stored(spark, tmp_path):
     before = sorted(glob.glob(f"{tmp_path}/wh/*/*/*"))
     again = nightly.nightly_load(catalog, nightly_rows(spark, {8: [["7", "z", "1"]]}), wh, NIGHT + dt.timedelta(1))
     assert [(r.status, r.target_rows) for r in again.collect()] == [("loaded", 1)] and sorted(glob.glob(f"{tmp_path}/wh/*/*/*")) == before
+
+
+def spec_of(spark, catalog, table):
+    return nightly.table_spec(nightly.table_layouts(catalog, nightly_rows(spark, {table: [[]]}).select(*nightly.TABLE)).first())
+
+
+def test_tables_are_written_together_in_key_order(spark, tmp_path, monkeypatch):
+    """Made-up rows. More tables take no more writes, and a table that can't be written holds up no other."""
+    writes, parquet, write_tables = [], DataFrameWriter.parquet, nightly._write_tables
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *args, **kwargs: writes.append(path) or parquet(self, path, *args, **kwargs))
+    catalog, counts = made_up_catalog(spark), []
+    rows = [["10", "x", "1"], ["-2.5", "y", "2"], ["9.75", None, None], ["-20", "z", "3"]]
+    for tables in ([1], [1, 2, 3, 4, 5]):
+        wh = Warehouse(spark, f"{tmp_path}/wh{len(tables)}", f"n{uuid.uuid4().hex[:6]}_")
+        writes.clear()
+        found = nightly.nightly_load(catalog, nightly_rows(spark, {t: rows for t in tables}), wh, NIGHT).collect()
+        assert [r.target_rows for r in found] == [4] * len(tables)
+        counts.append(len(writes))
+    assert counts[0] == counts[1]
+    for t in tables:
+        stored = wh.read(spec_of(spark, catalog, t).schema, spec_of(spark, catalog, t).name)
+        assert [r[0] for r in stored.collect()] == [Decimal("-20.00"), Decimal("-2.50"), Decimal("9.75"), Decimal("10.00")]
+
+    def failing(rows, path, loads):
+        if any(load.row.object_id == 3 for load in loads):
+            raise OSError("made-up fault")
+        write_tables(rows, path, loads)
+
+    monkeypatch.setattr(nightly, "_write_tables", failing)
+    later = nightly.nightly_load(catalog, nightly_rows(spark, {t: rows[:1] for t in tables}), wh, NIGHT + dt.timedelta(1)).collect()
+    assert {r.object_id: (r.reason, r.target_rows) for r in later} == {t: ("load error", 0) if t == 3 else (None, 1) for t in tables}
+    assert wh.read(spec_of(spark, catalog, 3).schema, spec_of(spark, catalog, 3).name).count() == 4
+
+
+def test_a_target_keeps_its_own_columns(spark, tmp_path):
+    wh, catalog = Warehouse(spark, f"{tmp_path}/wh", f"n{uuid.uuid4().hex[:6]}_"), made_up_catalog(spark)
+    spec = spec_of(spark, catalog, 1)
+    wh.publish_empty(spec.schema, spec.name, spark.createDataFrame([], "c long, `a]` decimal(9,3), other string").schema)
+    found = nightly.nightly_load(catalog, nightly_rows(spark, {1: EXTRACTS[1], 8: EXTRACTS[8]}), wh, NIGHT).collect()
+    assert {r.object_id: (r.status, r.target_rows) for r in found} == {1: ("loaded", 3), 8: ("loaded", 2)}
+    assert sorted(map(tuple, wh.read(spec.schema, spec.name).collect()), key=lambda r: r[1]) == [(None, Decimal("-0.500"), None), (0, Decimal("1.000"), None), (255, Decimal("1.500"), None)]
