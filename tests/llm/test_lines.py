@@ -1,6 +1,8 @@
 import random
+import tracemalloc
 
 import pandas as pd
+import pyarrow as pa
 
 from loadwright.llm import lines
 from loadwright.llm.words import words
@@ -110,3 +112,19 @@ def test_lines_with_words_put_in_or_left_out_are_settled_by_their_words(monkeypa
     monkeypatch.delattr(lines, "edit_distance")
     line = "the river ran past the old mill and on to the sea that lay far below the hills"
     assert lines.alike(line, line.replace("old ", "").replace("sea", "wide sea"), 0.8)
+
+
+def test_texts_are_read_one_by_one():
+    """Made-up texts; a worker holds no second copy of a whole batch."""
+    texts = pa.array(["x" * 50_000] * 200 + ["One line,\n\nanother  line", None])
+    tracemalloc.start()
+    prints = lines._prints(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < texts.nbytes / 4 and [r["line"] for r in prints[200].as_py()] == [0, 2]
+
+    kind = pa.list_(pa.struct([("line", pa.int32()), ("key", pa.int64()), ("print", pa.int64())]))
+    wanted = pa.array([[], [{"line": 2, "key": 5, "print": 6}, {"line": 9, "key": 7, "print": 8}], [{"line": 0, "key": 1, "print": 2}]], kind)
+    picked = lines._picked_lines(texts[199:], wanted).to_pylist()
+    assert picked == [[], [{"key": 5, "print": 6, "text": "another line"}, {"key": 7, "print": 8, "text": ""}], [{"key": 1, "print": 2, "text": ""}]]
+    assert lines._picked_lines(texts[200:], wanted[1:]).to_pylist() == picked[1:]
